@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 COMPARE_DECIMALS = 6
 
 
-def deviation_ratio(actual: Column, expected: Column) -> Column:
-    """The larger of |e - r| / e and |e - r| / r; null when either side is 0."""
-    diff = F.abs(expected - actual)
-    return F.greatest(F.try_divide(diff, expected), F.try_divide(diff, actual))
-
-
 def tolerance_breach(actual: Column, expected: Column, tolerance: Column) -> Column:
     """True when the actual value strays too far from the (clamped) forecast.
 
@@ -30,5 +24,5 @@ def tolerance_breach(actual: Column, expected: Column, tolerance: Column) -> Col
         F.when(e.isNull() | r.isNull(), F.lit(None).cast("boolean"))
         .when((e == 0) & (r == 0), F.lit(False))
         .when((e == 0) | (r == 0), F.lit(True))
-        .otherwise((diff / e > tolerance) | (diff / r > tolerance))
+        .otherwise((F.try_divide(diff, e) > tolerance) | (F.try_divide(diff, r) > tolerance))
     )
