@@ -140,15 +140,16 @@ def tolerance_calibration(verdicts: DataFrame, budget: int = 3,
          .otherwise(n_alerting))
     fitted = verdicts.where(F.col("status").isin(FITTED)).select("kpi", k.alias("k"))
     histogram = fitted.groupBy("kpi", "k").agg(F.count("*").alias("n"))
-    per_candidate = histogram.select(
-        "kpi", "k", "n", F.explode(F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(c).alias("tolerance"))
-                                            for i, c in enumerate(cands)])).alias("_c")
-    ).select("kpi", "n", (F.col("k") >= F.col("_c.i")).alias("_alerts"), F.col("_c.i").alias("i"),
-             F.col("_c.tolerance").alias("tolerance")
-    ).groupBy("kpi", "i", "tolerance").agg(F.sum(F.when(F.col("_alerts"), F.col("n")).otherwise(0)).alias("alerts"))
+    current = verdicts.groupBy("kpi").agg(F.count(F.when(F.col("is_anomaly"), 1)).alias("current_alerts"))
+    # Every KPI of the window gets every candidate (a KPI without fitted
+    # verdicts has no alert under any of them); #KPIs x #candidates rows.
+    grid = current.select("kpi", F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("i"), F.lit(c).alias("tolerance")) for i, c in enumerate(cands)])).alias("_c")
+    ).select("kpi", F.col("_c.i").alias("i"), F.col("_c.tolerance").alias("tolerance"))
+    per_candidate = grid.join(histogram, "kpi", "left").groupBy("kpi", "i", "tolerance").agg(
+        F.sum(F.when(F.col("k") >= F.col("i"), F.col("n")).otherwise(0)).alias("alerts"))
     chosen = per_candidate.where(F.col("alerts") <= budget).groupBy("kpi").agg(
         F.min(F.struct("i", "tolerance", "alerts")).alias("_best"))
-    current = verdicts.groupBy("kpi").agg(F.count(F.when(F.col("is_anomaly"), 1)).alias("current_alerts"))
     return current.join(chosen, "kpi", "left").select(
         "kpi",
         F.col("_best.tolerance").alias("tolerance"),
