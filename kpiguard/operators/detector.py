@@ -127,50 +127,53 @@ def detection_grid(
 
     rows = select_kpis(history.select("kpi", "variation", "report_day", "dt_day", "value", "anomaly"),
                        selected, ignored)
-    cells = history_cells(rows, first_day, last_check)
-    cells = _attach_settings(cells, kpi_settings(params, settings), settings)
-    # The one shuffle of the detector: all later steps are keyed by the series.
-    cells = cells.repartition("kpi", "variation")
-
-    per_check = cells.select(
-        "*", F.explode(_check_days_of(F.col("report_day"), first_check, last_check, lookback)).alias("check_day")
-    ).select(
-        *SERIES, "report_day", "value",
-        (F.col("anomaly") & (F.col("dt_day") != F.col("check_day"))).alias("anomaly"),
-        "tolerance", "seasonality", "history_length",
-    )
-
     n_checks = (last_check - first_check).days + 1
+    # The axis comes from every selected row, silenced series included.
     axis = broadcast_if_bounded(day_axis(rows, first_check, last_check, lookback),
                                 row_bound=n_checks * (lookback + 1))
 
-    # Per check day a series has at most lookback + 1 cells, so they are
-    # gathered into a map keyed by report day; the aggregate keeps the series
-    # partitioning and the grid needs no join against the cells.
-    series = per_check.groupBy(*SERIES).agg(
-        F.max("tolerance").alias("tolerance"),
-        F.max("seasonality").alias("seasonality"),
-        F.max("history_length").alias("history_length"),
-        F.map_from_entries(F.collect_list(F.struct("report_day", F.struct("value", "anomaly")))).alias("_cells"),
-    )
+    cells = history_cells(rows, first_day, last_check)
+    cells = _attach_settings(cells, kpi_settings(params, settings), settings)
     pairs = list(silenced)
     if pairs:
         quiet = broadcast_if_bounded(_pairs_frame(spark, pairs), row_bound=len(pairs))
         if keep_silenced:
-            series = series.join(quiet.withColumn("silenced", F.lit(True)), ["kpi", "variation"], "left") \
+            cells = cells.join(quiet.withColumn("silenced", F.lit(True)), ["kpi", "variation"], "left") \
                 .withColumn("silenced", F.coalesce("silenced", F.lit(False)))
         else:
-            series = series.join(quiet, ["kpi", "variation"], "left_anti")
+            cells = cells.join(quiet, ["kpi", "variation"], "left_anti")
     elif keep_silenced:
-        series = series.withColumn("silenced", F.lit(False))
+        cells = cells.withColumn("silenced", F.lit(False))
+    carried = ["tolerance", "seasonality", "history_length"] + (["silenced"] if keep_silenced else [])
 
-    grid = series.join(axis, "check_day")
-    cell = F.try_element_at(F.col("_cells"), F.col("report_day"))
-    grid = grid.select(
-        *[c for c in grid.columns if c != "_cells"],
-        F.coalesce(cell["value"], F.lit(0).cast("bigint")).alias("value"),
-        F.coalesce(cell["anomaly"], F.lit(False)).alias("anomaly"),
+    # The one shuffle of the detector: all later steps are keyed by the series.
+    # Each cell fans out to up to lookback + 1 check days after this exchange,
+    # so its partition count is fixed at the session's shuffle partitions
+    # rather than left to adaptive coalescing, which sizes partitions by the
+    # bytes before the fan-out.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(partitions, "kpi", "variation")
+    real = cells.select(
+        "*", F.explode(_check_days_of(F.col("report_day"), first_check, last_check, lookback)).alias("check_day")
+    ).select(
+        *SERIES, "report_day", "value",
+        (F.col("anomaly") & (F.col("dt_day") != F.col("check_day"))).alias("anomaly"),
+        *carried, F.lit(None).cast("int").alias("axis_pos"), F.lit(1).alias("_real"),
     )
+    # One placeholder per series and axis day; the broadcast join keeps the
+    # series partitioning, and so does the union with the real cells.
+    series = real.groupBy(*SERIES).agg(*[F.max(c).alias(c) for c in carried])
+    placeholders = series.join(axis, "check_day").select(
+        *SERIES, "report_day", F.lit(0).cast("bigint").alias("value"), F.lit(False).alias("anomaly"),
+        *carried, "axis_pos", F.lit(0).alias("_real"))
+    # A real cell sorts just before its placeholder; the placeholder takes its values.
+    by_day = Window.partitionBy(*SERIES).orderBy("report_day", F.col("_real").desc())
+    twin = F.lag("report_day").over(by_day) == F.col("report_day")
+    grid = placeholders.unionByName(real).select(
+        *SERIES, "report_day", *carried, "axis_pos", "_real",
+        F.when(twin, F.lag("value").over(by_day)).otherwise(F.col("value")).alias("value"),
+        F.when(twin, F.lag("anomaly").over(by_day)).otherwise(F.col("anomaly")).alias("anomaly"),
+    ).where(F.col("_real") == 0).drop("_real")
 
     ordered = Window.partitionBy(*SERIES).orderBy("report_day")
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kpiguard.functions.verdicts import COMPARE_DECIMALS
 from kpiguard.operators.detector import SERIES, fit_forecasts
 from kpiguard.operators.sizing import broadcast_if_bounded
+from kpiguard.sinks.tables import stage
 
 FITTED = ["ok", "anomaly"]
 
@@ -37,14 +38,15 @@ def alert_ranking(verdicts: DataFrame, n_check_days: int) -> DataFrame:
     is computed without moving all series to one task: series are grouped by
     (silenced, times, first_alert_day), whose number is bounded by
     2 * n_check_days^2; the groups' offsets come from that small table and each
-    series adds its position within its group.
+    series adds its position within its group. The alert counts (one row per
+    alerting series) are staged once, so the detector behind them runs once.
     """
-    alerts = verdicts.where(F.col("is_anomaly")).groupBy("kpi", "variation").agg(
+    alerts = stage(verdicts.where(F.col("is_anomaly")).groupBy("kpi", "variation").agg(
         F.first("kpi_variation").alias("kpi_variation"),
         F.max("silenced").alias("silenced"),
         F.count("*").alias("times"),
         F.min("check_day").alias("first_alert_day"),
-    )
+    ))
     group_keys = ["silenced", "times", "first_alert_day"]
     groups = alerts.groupBy(*group_keys).agg(F.count("*").alias("_n"))
     before = Window.orderBy("silenced", F.col("times").desc(), "first_alert_day") \
@@ -132,15 +134,22 @@ def tolerance_calibration(verdicts: DataFrame, budget: int = 3,
     cands = sorted(float(c) for c in candidates)
     e = F.round(F.greatest(F.col("expected"), F.lit(0.0)), COMPARE_DECIMALS)
     r = F.col("actual").cast("double")
-    diff = F.abs(e - r)
-    ratio = F.greatest(F.try_divide(diff, e), F.try_divide(diff, r))
-    n_alerting = sum((F.when(ratio > F.lit(c), 1).otherwise(0) for c in cands), F.lit(0))
-    k = (F.when((e == 0) & (r == 0), F.lit(0))
-         .when((e == 0) | (r == 0), F.lit(len(cands)))
-         .otherwise(n_alerting))
-    fitted = verdicts.where(F.col("status").isin(FITTED)).select("kpi", k.alias("k"))
-    histogram = fitted.groupBy("kpi", "k").agg(F.count("*").alias("n"))
-    current = verdicts.groupBy("kpi").agg(F.count(F.when(F.col("is_anomaly"), 1)).alias("current_alerts"))
+    fitted = F.col("status").isin(FITTED)
+    rows = verdicts.select(
+        "kpi", "is_anomaly", fitted.alias("_fitted"), e.alias("_e"), r.alias("_r"),
+        F.greatest(F.try_divide(F.abs(e - r), e), F.try_divide(F.abs(e - r), r)).alias("_ratio"))
+    under = F.size(F.filter(F.array(*[F.lit(c) for c in cands]), lambda c: c < F.col("_ratio")))
+    k = (F.when(~F.col("_fitted"), F.lit(None).cast("int"))
+         .when((F.col("_e") == 0) & (F.col("_r") == 0), F.lit(0))
+         .when((F.col("_e") == 0) | (F.col("_r") == 0), F.lit(len(cands)))
+         .otherwise(under))
+    # One small table per KPI and candidate count, staged once: the detector
+    # behind it runs a single time.
+    counts = stage(rows.groupBy("kpi", k.alias("k")).agg(
+        F.count(F.when(F.col("_fitted"), 1)).alias("n"),
+        F.count(F.when(F.col("is_anomaly"), 1)).alias("n_alerting")))
+    histogram = counts.where(F.col("k").isNotNull()).select("kpi", "k", "n")
+    current = counts.groupBy("kpi").agg(F.sum("n_alerting").alias("current_alerts"))
     # Every KPI of the window gets every candidate (a KPI without fitted
     # verdicts has no alert under any of them); #KPIs x #candidates rows.
     grid = current.select("kpi", F.explode(F.array(*[
@@ -154,7 +163,7 @@ def tolerance_calibration(verdicts: DataFrame, budget: int = 3,
         "kpi",
         F.col("_best.tolerance").alias("tolerance"),
         F.col("_best.alerts").cast("bigint").alias("alerts"),
-        "current_alerts",
+        F.col("current_alerts").cast("bigint").alias("current_alerts"),
     )
 
 

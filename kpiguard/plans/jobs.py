@@ -24,6 +24,7 @@ from kpiguard.operators.history import history_window_scan as window_scan
 from kpiguard.operators.history import series_directory as directory
 from kpiguard.plans.job_runs_load import job_runs_in_range
 from kpiguard.plans.populate import recompute_drift
+from kpiguard.sinks.tables import stage
 from kpiguard.sources.tables import Tables
 
 Range = tuple[dt.date | None, dt.date | None]
@@ -190,7 +191,8 @@ def anomaly_report_series(spark: SparkSession, tables_dir: str, check_day: dt.da
     """Chart data of every alerting series: its window's daily values beside the forecast."""
     t = Tables(spark, tables_dir)
     day = _check_day(t, check_day)
-    grid = detection_grid(t.kpi_history, day, day, t.kpi_params, DEFAULTS, selected, None, silenced)
+    # The one-day grid is staged because both the verdicts and the chart rows read it.
+    grid = stage(detection_grid(t.kpi_history, day, day, t.kpi_params, DEFAULTS, selected, None, silenced))
     verdicts = verdict_rows(fit_forecasts(grid))
     return reports.anomaly_report_series(grid, verdicts)
 

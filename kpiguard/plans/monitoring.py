@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def write_verdict_history(history: DataFrame, params: DataFrame | None, first: dt.date, last: dt.date,
                           table_path: str, settings: DetectorSettings = DEFAULTS,
                           selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
-                          silenced: Iterable[tuple[str, str]] = (), chunk_days: int = 14,
+                          silenced: Iterable[tuple[str, str]] = (), chunk_days: int = 31,
                           resume: bool = False) -> DataFrame:
     """Persists detector verdicts for [first, last] into a table partitioned by check day.
 
