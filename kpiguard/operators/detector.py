@@ -9,8 +9,8 @@ slope * t`` by minimum-norm least squares on all but the last usable row and
 compares the clamped forecast with that row.
 
 Plan shape. The history is deduplicated by one aggregate (map-side combine),
-the per-KPI settings are joined by a broadcast of a counted, small table, and
-the cells are then hash-partitioned once by series ``(kpi, variation)``. Every
+the per-KPI settings (one row per KPI) are joined before any fan-out, and the
+cells are then hash-partitioned once by series ``(kpi, variation)``. Every
 later step is keyed by a superset of the series, so Spark reuses that
 partitioning: the up to 29-fold expansion of each cell to the check days whose
 window holds it happens inside the task and never crosses the network. The day
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from kpiguard.functions.columns import series_label
 from kpiguard.functions.verdicts import tolerance_breach
 from kpiguard.operators.history import LOOKBACK_DAYS, history_cells, select_kpis
-from kpiguard.operators.sizing import broadcast_if_bounded, broadcast_if_small
+from kpiguard.operators.sizing import broadcast_if_bounded
 
 SERIES = ["check_day", "kpi", "variation"]
 
@@ -50,10 +50,10 @@ DEFAULTS = DetectorSettings()
 
 
 def kpi_settings(params: DataFrame | None, settings: DetectorSettings) -> DataFrame | None:
-    """Per-KPI settings with a counted size, ready to broadcast."""
+    """Per-KPI settings (one row per KPI); Spark broadcasts them under the broadcast threshold."""
     if params is None:
         return None
-    return broadcast_if_small(params.select("kpi", "tolerance", "seasonality", "history_length"))
+    return params.select("kpi", "tolerance", "seasonality", "history_length")
 
 
 def _attach_settings(cells: DataFrame, params: DataFrame | None, settings: DetectorSettings) -> DataFrame:

@@ -24,7 +24,6 @@ from kpiguard.functions.columns import (
     natural_id,
     platform_name,
 )
-from kpiguard.operators.sizing import broadcast_if_small
 
 OUTPUT = ["kpi", "dt_day", "variation", "value"]
 
@@ -204,8 +203,8 @@ def approved_by_seller_class(ads: DataFrame, pro_sellers: DataFrame, first: dt.d
     multiply it); one without a match is private. Null keys never match. Ads
     are first counted per (day, platform, seller, category), so a seller that
     owns a large share of all ads reaches the join as a handful of rows, and the
-    professional table is pre-counted per key (its size is checked before it is
-    broadcast).
+    professional table is pre-counted per key; Spark broadcasts it when its
+    measured size is under the broadcast threshold.
 
     Returns ``dt_day, platform, new_ads_pri, new_ads_pro``.
     """
@@ -214,7 +213,7 @@ def approved_by_seller_class(ads: DataFrame, pro_sellers: DataFrame, first: dt.d
         .agg(F.count("*").alias("n_ads"))
     pro = pro_sellers.where(F.col("seller_id_fk").isNotNull() & F.col("category_id_fk").isNotNull()) \
         .groupBy("seller_id_fk", "category_id_fk").agg(F.count("*").alias("n_pro_rows"))
-    joined = approved.join(broadcast_if_small(pro), ["seller_id_fk", "category_id_fk"], "left")
+    joined = approved.join(pro, ["seller_id_fk", "category_id_fk"], "left")
     return joined.groupBy("dt_day", platform_name(F.col("platform_id_fk")).alias("platform")).agg(
         F.coalesce(F.sum(F.when(F.col("n_pro_rows").isNull(), F.col("n_ads"))), F.lit(0)).alias("new_ads_pri"),
         F.coalesce(F.sum(F.col("n_ads") * F.col("n_pro_rows")), F.lit(0)).alias("new_ads_pro"),
@@ -241,8 +240,8 @@ def bulk_listed_ads(ads: DataFrame, bulk_listings: DataFrame, first: dt.date | N
 
     A listing matches the ads whose natural id equals the integer read from its
     text. Listings are reduced to distinct (natural id, day) before the join,
-    so repeated listings add nothing and never skew it; the reduced side is
-    broadcast when its counted size allows. ``approximate`` uses HyperLogLog++
+    so repeated listings add nothing and never skew it; Spark broadcasts the
+    reduced side when its measured size is under the broadcast threshold. ``approximate`` uses HyperLogLog++
     with the given relative standard deviation instead of an exact distinct.
 
     Returns ``dt_day, platform, n_ads``.
@@ -251,7 +250,7 @@ def bulk_listed_ads(ads: DataFrame, bulk_listings: DataFrame, first: dt.date | N
         .select(natural_id(F.col("ad_id_nk")).alias("ad_id_nk"), F.to_date("list_time").alias("dt_day")) \
         .where(F.col("ad_id_nk").isNotNull()).distinct()
     main_ads = _main_platform_ads(ads).select("ad_id_nk", "ad_id_pk", "platform_id_fk")
-    joined = main_ads.join(broadcast_if_small(listings), "ad_id_nk")
+    joined = main_ads.join(listings, "ad_id_nk")
     distinct_ads = F.approx_count_distinct("ad_id_pk", relative_sd) if approximate \
         else F.count_distinct("ad_id_pk")
     return joined.groupBy("dt_day", platform_name(F.col("platform_id_fk")).alias("platform")) \

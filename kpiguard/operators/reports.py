@@ -169,6 +169,8 @@ def tolerance_calibration(verdicts: DataFrame, budget: int = 3,
 
 # Candidate seasonalities compared by seasonality_selection.
 CANDIDATE_SEASONALITIES = [1, 7, 14, 28]
+# Relative difference under which two mean errors count as a tie.
+TIE_TOLERANCE = 1e-9
 
 
 def seasonality_selection(grid: DataFrame, candidates: Sequence[int] = CANDIDATE_SEASONALITIES) -> DataFrame:
@@ -187,6 +189,12 @@ def seasonality_selection(grid: DataFrame, candidates: Sequence[int] = CANDIDATE
         F.avg(F.abs(F.col("actual") - F.col("expected"))).alias("mae"),
         F.count("*").alias("n_checks"),
     )
-    best = mae.groupBy("kpi", "variation").agg(F.min(F.struct("mae", "candidate", "n_checks")).alias("_b"))
+    # Candidates whose fits coincide (short histories) tie up to float noise in
+    # the order of summation; errors within TIE_TOLERANCE of the least count as
+    # equal and the smallest seasonality among them wins.
+    least = mae.groupBy("kpi", "variation").agg(F.min("mae").alias("_least"))
+    near = mae.join(least, ["kpi", "variation"]).where(
+        F.col("mae") <= F.col("_least") * (1 + TIE_TOLERANCE) + TIE_TOLERANCE)
+    best = near.groupBy("kpi", "variation").agg(F.min(F.struct("candidate", "mae", "n_checks")).alias("_b"))
     return best.select("kpi", "variation", F.col("_b.candidate").cast("int").alias("seasonality"),
                        F.col("_b.mae").alias("mae"), F.col("_b.n_checks").alias("n_checks"))

@@ -287,10 +287,15 @@ SEASONALITY_SELECTION_SQL = detector_ctes("SELECT * FROM kpi_history", ALL_REPOR
 errors AS (
   SELECT kpi, variation, cand, avg(abs(actual - expected)) AS mae, CAST(count(*) AS BIGINT) AS n_checks
   FROM verdicts WHERE status IN ('ok', 'anomaly') GROUP BY kpi, variation, cand
+),
+near AS (
+  SELECT e.* FROM errors e JOIN (SELECT kpi, variation, min(mae) AS least FROM errors GROUP BY kpi, variation) m
+    ON m.kpi = e.kpi AND m.variation = e.variation
+  WHERE e.mae <= m.least * (1 + 1e-9) + 1e-9
 )
-SELECT kpi, variation, CAST(arg_min(cand, (mae, cand)) AS INTEGER) AS seasonality, min(mae) AS mae,
-  arg_min(n_checks, (mae, cand)) AS n_checks
-FROM errors GROUP BY kpi, variation"""
+SELECT kpi, variation, CAST(min(cand) AS INTEGER) AS seasonality, arg_min(mae, cand) AS mae,
+  arg_min(n_checks, cand) AS n_checks
+FROM near GROUP BY kpi, variation"""
 
 FAILURE_HISTORY = """SELECT CAST(date_started AS DATE) AS dt_day, 'JOB_FAILURES' AS kpi, project_name AS variation,
   CAST(count(*) FILTER (WHERE status IN ('failed', 'timedout', 'failed-with-retry')) AS BIGINT) AS value,

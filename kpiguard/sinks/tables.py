@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,22 +27,34 @@ from pyspark.sql.types import StructType
 from kpiguard.session import checkpoint_root
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet dataset can be read at ``path``."""
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when there is none yet."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:  # Spark raises AnalysisException for a missing path
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return False
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet dataset can be read at ``path``."""
+    return read_table(spark, path) is not None
+
+
 def read_days(spark: SparkSession, path: str, schema: StructType, day_col: str) -> DataFrame:
     """The table at ``path``, or an empty frame of the schema when it does not exist yet."""
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    stored = read_table(spark, path)
+    return stored if stored is not None else spark.createDataFrame([], schema)
+
+
+def stored_days(spark: SparkSession, path: str, day_col: str, days: Iterable[dt.date]) -> set[dt.date]:
+    """The given days that have a partition in the table at ``path`` (one pruned listing)."""
+    wanted = sorted(set(days))
+    stored = read_table(spark, path)
+    if stored is None or not wanted:
+        return set()
+    return {r[0] for r in stored.where(F.col(day_col).isin(wanted)).select(day_col).distinct().collect()}
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -78,10 +91,8 @@ def replace_days(new_rows: DataFrame, path: str, day_col: str, days: Iterable[dt
      .parquet(path))
     present = {r[0] for r in staged.select(day_col).distinct().collect()}
     empty_schema = StructType([f for f in staged.schema.fields if f.name != day_col])
-    for day in wanted:
-        if day not in present and table_exists(spark, f"{path}/{day_col}={day.isoformat()}"):
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                f"{path}/{day_col}={day.isoformat()}")
+    for day in sorted(stored_days(spark, path, day_col, [d for d in wanted if d not in present])):
+        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/{day_col}={day.isoformat()}")
     return staged
 
 
