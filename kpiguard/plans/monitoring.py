@@ -13,7 +13,7 @@ from kpiguard.operators.detector import DEFAULTS, DetectorSettings, detect_anoma
 from kpiguard.operators.reports import alert_digest
 from kpiguard.plans.populate import populate_kpi_day
 from kpiguard.schemas import VERDICT_COLUMNS
-from kpiguard.sinks.tables import day_range, replace_days, table_exists
+from kpiguard.sinks.tables import day_range, replace_days, stage, table_exists
 from kpiguard.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def write_verdict_history(history: DataFrame, params: DataFrame | None, first: dt.date, last: dt.date,
                           table_path: str, settings: DetectorSettings = DEFAULTS,
                           selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
-                          silenced: Iterable[tuple[str, str]] = (), chunk_days: int = 31,
+                          silenced: Iterable[tuple[str, str]] = (), chunk_days: int = 60,
                           resume: bool = False) -> DataFrame:
     """Persists detector verdicts for [first, last] into a table partitioned by check day.
 
@@ -69,5 +69,7 @@ def daily_monitor_run(tables: Tables, history_path: str, run_date: dt.date | Non
     history = spark.read.parquet(history_path)
     verdicts = detect_anomalies(history, day, params, settings, selected, ignored, silenced)
     if digest_path is not None:
+        # One row per series: staged so the digest and the caller share one detector run.
+        verdicts = stage(verdicts)
         alert_digest(verdicts).write.mode("overwrite").parquet(digest_path)
     return verdicts
