@@ -11,12 +11,14 @@ compares the clamped forecast with that row.
 Plan shape. The history is deduplicated by one aggregate (map-side combine),
 the per-KPI settings (one row per KPI) are joined before any fan-out, and the
 cells are then hash-partitioned once by series ``(kpi, variation)``. Every
-later step is keyed by a superset of the series, so Spark reuses that
+later step is keyed by a superset of the series, so Spark keeps that
 partitioning: the up to 29-fold expansion of each cell to the check days whose
-window holds it happens inside the task and never crosses the network. The day
-axis is tiny (at most 29 rows per check day, bounded arithmetically) and is
-broadcast. The regression is two aggregates: per season, then per series
-(see ``fit_forecasts``).
+window holds it happens inside the task and never crosses the network. The
+grid is filled from the cells themselves (each cell covers the calendar days
+since its predecessor, kept where a broadcast of the day axis has them), so
+there is no second branch over the history. The day axis has at most 29 rows
+per check day, a bound known from the parameters. The regression is two
+aggregates: per season, then per series (see ``fit_forecasts``).
 """
 
 from __future__ import annotations
@@ -158,22 +160,28 @@ def detection_grid(
     ).select(
         *SERIES, "report_day", "value",
         (F.col("anomaly") & (F.col("dt_day") != F.col("check_day"))).alias("anomaly"),
-        *carried, F.lit(None).cast("int").alias("axis_pos"), F.lit(1).alias("_real"),
+        *carried,
     )
-    # One placeholder per series and axis day; the broadcast join keeps the
-    # series partitioning, and so does the union with the real cells.
-    series = real.groupBy(*SERIES).agg(*[F.max(c).alias(c) for c in carried])
-    placeholders = series.join(axis, "check_day").select(
-        *SERIES, "report_day", F.lit(0).cast("bigint").alias("value"), F.lit(False).alias("anomaly"),
-        *carried, "axis_pos", F.lit(0).alias("_real"))
-    # A real cell sorts just before its placeholder; the placeholder takes its values.
-    by_day = Window.partitionBy(*SERIES).orderBy("report_day", F.col("_real").desc())
-    twin = F.lag("report_day").over(by_day) == F.col("report_day")
-    grid = placeholders.unionByName(real).select(
-        *SERIES, "report_day", *carried, "axis_pos", "_real",
-        F.when(twin, F.lag("value").over(by_day)).otherwise(F.col("value")).alias("value"),
-        F.when(twin, F.lag("anomaly").over(by_day)).otherwise(F.col("anomaly")).alias("anomaly"),
-    ).where(F.col("_real") == 0).drop("_real")
+    # Fill the grid from the cells themselves: each cell stands for the
+    # calendar days since the previous cell of its series (from the window
+    # start for the first one) and, for the last cell, the days after it up to
+    # the check day. A broadcast join with the axis keeps the axis days; the
+    # ones that are not the cell's own day are zero rows. The join and the
+    # windows keep the series partitioning, so no row is shuffled again.
+    by_day = Window.partitionBy(*SERIES).orderBy("report_day")
+    window_start = F.date_sub("check_day", lookback)
+    span_start = F.coalesce(F.date_add(F.lag("report_day").over(by_day), 1), window_start)
+    span_end = F.when(F.lead("report_day").over(by_day).isNull(), F.col("check_day")) \
+        .otherwise(F.col("report_day"))
+    spans = real.select("*", span_start.alias("_from"), span_end.alias("_to")) \
+        .select("*", F.explode(F.sequence("_from", "_to")).alias("_day"))
+    own = F.col("_day") == F.col("report_day")
+    axis_days = axis.select("check_day", F.col("report_day").alias("_day"), "axis_pos")
+    grid = spans.join(axis_days, ["check_day", "_day"])
+    grid = grid.select(*SERIES, *carried, F.col("_day").alias("report_day"),
+                       F.when(own, F.col("value")).otherwise(F.lit(0).cast("bigint")).alias("value"),
+                       F.when(own, F.col("anomaly")).otherwise(F.lit(False)).alias("anomaly"),
+                       "axis_pos")
 
     ordered = Window.partitionBy(*SERIES).orderBy("report_day")
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -235,14 +235,16 @@ def ads_class_counts(ads: DataFrame, pro_sellers: DataFrame, first: dt.date | No
 
 
 def bulk_listed_ads(ads: DataFrame, bulk_listings: DataFrame, first: dt.date | None, last: dt.date | None,
-                    approximate: bool = False, relative_sd: float = 0.01) -> DataFrame:
+                    approximate: bool = False, sketch_log_k: int = 14) -> DataFrame:
     """Distinct ads bulk-listed per listing day and platform.
 
     A listing matches the ads whose natural id equals the integer read from its
     text. Listings are reduced to distinct (natural id, day) before the join,
     so repeated listings add nothing and never skew it; Spark broadcasts the
-    reduced side when its measured size is under the broadcast threshold. ``approximate`` uses HyperLogLog++
-    with the given relative standard deviation instead of an exact distinct.
+    reduced side when its measured size is under the broadcast threshold.
+    ``approximate`` replaces the exact distinct with a mergeable HLL sketch of
+    2^sketch_log_k buckets: exact at small counts, about 0.8% relative
+    standard error at the default beyond them.
 
     Returns ``dt_day, platform, n_ads``.
     """
@@ -251,7 +253,7 @@ def bulk_listed_ads(ads: DataFrame, bulk_listings: DataFrame, first: dt.date | N
         .where(F.col("ad_id_nk").isNotNull()).distinct()
     main_ads = _main_platform_ads(ads).select("ad_id_nk", "ad_id_pk", "platform_id_fk")
     joined = main_ads.join(listings, "ad_id_nk")
-    distinct_ads = F.approx_count_distinct("ad_id_pk", relative_sd) if approximate \
+    distinct_ads = F.hll_sketch_estimate(F.hll_sketch_agg("ad_id_pk", sketch_log_k)) if approximate \
         else F.count_distinct("ad_id_pk")
     return joined.groupBy("dt_day", platform_name(F.col("platform_id_fk")).alias("platform")) \
         .agg(distinct_ads.alias("n_ads"))
