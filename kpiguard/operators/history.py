@@ -180,3 +180,22 @@ def history_matrix(history: DataFrame, check_day: dt.date, column: str = "value"
     fill = 0 if column == "value" else False
     return matrix.select("report_day", *[F.coalesce(F.col(f"`{k}`"), F.lit(fill)).alias(n)
                                          for k, n in zip(keys, names)]).orderBy("report_day")
+
+
+def missing_report_days(history: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Report days inside each KPI's active span on which nothing was stored for it.
+
+    The detector cannot see such a day: a day without any row drops out of the
+    day axis. For each KPI the span runs from its first to its last report day
+    (clipped to the given range); the expected days are generated per KPI, so
+    the work grows with KPIs x days, not with rows.
+    """
+    rows = history
+    if first is not None:
+        rows = rows.where(F.col("report_day") >= F.lit(first))
+    if last is not None:
+        rows = rows.where(F.col("report_day") <= F.lit(last))
+    present = rows.select("kpi", "report_day").distinct()
+    spans = present.groupBy("kpi").agg(F.min("report_day").alias("_first"), F.max("report_day").alias("_last"))
+    expected = spans.select("kpi", F.explode(F.sequence("_first", "_last")).alias("report_day"))
+    return expected.join(present, ["kpi", "report_day"], "left_anti")

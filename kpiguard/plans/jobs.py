@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from kpiguard.functions.columns import calendar_columns as add_calendar_columns
 from kpiguard.operators import catalog, job_runs as runs, kpis, reports, text_tables
 from kpiguard.operators.detector import DEFAULTS, detect_range, detection_grid, fit_forecasts, verdict_rows
-from kpiguard.operators.history import history_matrix, history_problems, stale_series
+from kpiguard.operators.history import history_matrix, history_problems, missing_report_days as missing_days
+from kpiguard.operators.history import stale_series
 from kpiguard.operators.history import history_window_scan as window_scan
 from kpiguard.operators.history import series_directory as directory
 from kpiguard.plans.job_runs_load import job_runs_in_range
@@ -268,6 +269,12 @@ def stale_series_report(spark: SparkSession, tables_dir: str, check_day: dt.date
     return stale_series(t.kpi_history, _check_day(t, check_day), selected)
 
 
+def missing_report_days(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
+                        last: dt.date | None = None):
+    """Report days inside each KPI's active span on which nothing was stored for it."""
+    return missing_days(Tables(spark, tables_dir).kpi_history, first, last)
+
+
 def kpi_history_validation(spark: SparkSession, tables_dir: str):
     """Audit of the history: repeated rows, conflicts, negative values, date mismatches, missing times."""
     return history_problems(Tables(spark, tables_dir).kpi_history)

@@ -345,6 +345,14 @@ SELECT report_day, kpi, variation, problem, CAST(n_rows AS BIGINT) AS n_rows FRO
   INTO NAME problem VALUE n_rows
 ) WHERE n_rows > 0"""
 
+MISSING_REPORT_DAYS_SQL = """WITH present AS (SELECT DISTINCT kpi, report_day FROM kpi_history),
+spans AS (SELECT kpi, min(report_day) AS lo, max(report_day) AS hi FROM present GROUP BY kpi),
+expected AS (
+  SELECT kpi, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS report_day FROM spans
+)
+SELECT e.kpi, e.report_day FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.kpi = e.kpi AND p.report_day = e.report_day)"""
+
 CALENDAR_COLUMNS_SQL = """SELECT report_day, strftime(report_day, '%Y') AS year, strftime(report_day, '%m') AS month,
   strftime(report_day, '%d') AS day, lpad(CAST(year(report_day) - 1 AS VARCHAR), 4, '0') AS last_year,
   strftime(report_day, '%Y-%m-%d') AS shifted,
@@ -490,6 +498,7 @@ REFERENCE_SQL = {
     "stale_series_report": STALE_SERIES_REPORT_SQL,
     "kpi_history_validation": KPI_HISTORY_VALIDATION_SQL,
     "calendar_columns": CALENDAR_COLUMNS_SQL,
+    "missing_report_days": MISSING_REPORT_DAYS_SQL,
     "load_job_runs": LOAD_JOB_RUNS_SQL,
     "streaming_job_runs": STREAMING_JOB_RUNS_SQL,
     "job_runs_latest": JOB_RUNS_LATEST_SQL,
