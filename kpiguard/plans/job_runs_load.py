@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kpiguard.operators.job_runs import distinct_records, flatten_runs, started_in_range
 from kpiguard.schemas import JOB_RUNS_COLUMNS
-from kpiguard.sinks.tables import day_range, replace_days
+from kpiguard.sinks.tables import append_jdbc, append_rows, day_range, replace_days
 
 PARTITION_COLUMN = "start_day"
 
@@ -41,3 +41,17 @@ def load_job_runs(records: DataFrame, table_path: str, first: dt.date | None = N
     replace_days(runs, table_path, PARTITION_COLUMN, day_range(first, last))
     stored = records.sparkSession.read.parquet(table_path)
     return stored.where(F.col(PARTITION_COLUMN).between(F.lit(first), F.lit(last))).select(*JOB_RUNS_COLUMNS)
+
+
+def append_job_runs(runs: DataFrame, table_path: str | None = None, jdbc_url: str | None = None,
+                    jdbc_table: str = "job_runs", properties: dict[str, str] | None = None) -> None:
+    """Appends flat job runs to the Parquet table (partitioned by start day) or to a relational table.
+
+    Unlike ``load_job_runs`` nothing is replaced; use it for a table that only
+    ever receives new executions.
+    """
+    flat = runs.select(*JOB_RUNS_COLUMNS)
+    if table_path is not None:
+        append_rows(flat.withColumn(PARTITION_COLUMN, F.to_date("date_init")), table_path, PARTITION_COLUMN)
+    if jdbc_url is not None:
+        append_jdbc(flat, jdbc_url, jdbc_table, properties)

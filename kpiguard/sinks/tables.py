@@ -115,3 +115,17 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 def export_text(lines: DataFrame, folder: str) -> None:
     """Writes a single string column as text files, one line per row."""
     lines.write.mode("overwrite").text(folder)
+
+
+# Rows per INSERT batch when appending to a relational table.
+JDBC_BATCH_ROWS = 10_000
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                batch_rows: int = JDBC_BATCH_ROWS) -> None:
+    """Appends rows to a relational table in batches of ``batch_rows`` rows per INSERT round trip."""
+    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table) \
+        .option("batchsize", batch_rows).mode("append")
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

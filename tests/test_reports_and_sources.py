@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from kpiguard.operators.reports import alert_digest, alert_ranking, ok_digest
+from kpiguard.plans.job_runs_load import append_job_runs
 from kpiguard.sources.external import jdbc_query_source, sql_kpi_source
 
 DAY = dt.date(2025, 4, 1)
@@ -89,3 +90,19 @@ def test_jdbc_source_reads_a_query(spark):
         .write.format("jdbc").option("url", url).option("dbtable", "params").save()
     rows = jdbc_query_source(spark, url, 'SELECT "kpi", "tolerance" FROM params WHERE "tolerance" IS NOT NULL')
     assert [tuple(r) for r in rows.collect()] == [("A", 0.5)]
+
+
+def test_job_runs_append_to_parquet_and_jdbc(spark, tmp_path):
+    # Made-up runs.
+    runs = spark.createDataFrame(
+        [("p", "succeeded", "j", dt.datetime(2025, 4, 1, 1), dt.datetime(2025, 4, 1, 2), "s", 1, "l", 3600.0),
+         ("p", "failed", "j", dt.datetime(2025, 4, 2, 1), None, None, 2, None, None)],
+        "project_name string, status string, job_name string, date_init timestamp_ntz, date_end timestamp_ntz, "
+        "summary string, id_execution bigint, permalink string, time_execution double")
+    url = f"jdbc:derby:memory:kpiguard_{uuid.uuid4().hex};create=true"
+    path = str(tmp_path / "runs")
+    append_job_runs(runs, table_path=path, jdbc_url=url)
+    append_job_runs(runs, table_path=path)
+    assert spark.read.parquet(path).count() == 4
+    back = jdbc_query_source(spark, url, 'SELECT "id_execution" FROM job_runs')
+    assert sorted(r[0] for r in back.collect()) == [1, 2]
