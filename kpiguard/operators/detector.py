@@ -51,7 +51,7 @@ class DetectorSettings:
 DEFAULTS = DetectorSettings()
 
 
-def kpi_settings(params: DataFrame | None, settings: DetectorSettings) -> DataFrame | None:
+def kpi_settings(params: DataFrame | None) -> DataFrame | None:
     """Per-KPI settings (one row per KPI); Spark broadcasts them under the broadcast threshold."""
     if params is None:
         return None
@@ -135,7 +135,7 @@ def detection_grid(
                                 row_bound=n_checks * (lookback + 1))
 
     cells = history_cells(rows, first_day, last_check)
-    cells = _attach_settings(cells, kpi_settings(params, settings), settings)
+    cells = _attach_settings(cells, kpi_settings(params), settings)
     pairs = list(silenced)
     if pairs:
         quiet = broadcast_if_bounded(_pairs_frame(spark, pairs), row_bound=len(pairs))

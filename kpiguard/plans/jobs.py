@@ -28,9 +28,6 @@ from kpiguard.plans.populate import recompute_drift
 from kpiguard.sinks.tables import stage
 from kpiguard.sources.tables import Tables
 
-Range = tuple[dt.date | None, dt.date | None]
-
-
 def _latest_day(df: DataFrame, column: str) -> dt.date:
     day = df.agg(F.max(F.to_date(column))).first()[0]
     if day is None:
@@ -247,6 +244,18 @@ def job_failure_anomalies(spark: SparkSession, tables_dir: str, check_day: dt.da
     return detect_range(history, day, day, t.kpi_params)
 
 
+def job_failure_backtest(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
+                         last: dt.date | None = None):
+    """Failed-run counts replayed through the detector for every day of the job history, projects ranked
+    by how often they would have alerted."""
+    t = Tables(spark, tables_dir)
+    records = runs.distinct_records(t.job_history)
+    lo, hi = _span(records, "date_started")
+    lo, hi = first or lo, last or hi
+    verdicts = detect_range(runs.failure_history(records), lo, hi, t.kpi_params, keep_silenced=True)
+    return reports.alert_ranking(verdicts, (hi - lo).days + 1)
+
+
 # History table queries.
 
 def history_window_scan(spark: SparkSession, tables_dir: str, check_day: dt.date | None = None,

@@ -305,6 +305,17 @@ FROM (SELECT DISTINCT * FROM job_history) GROUP BY project_name, CAST(date_start
 JOB_FAILURE_ANOMALIES_SQL = detector_ctes(
     FAILURE_HISTORY, "SELECT max(CAST(date_started AS DATE)) AS check_day FROM job_history") + VERDICT_SELECT
 
+JOB_FAILURE_BACKTEST_SQL = detector_ctes(
+    FAILURE_HISTORY, "SELECT CAST(unnest(generate_series(min(CAST(date_started AS DATE)), "
+    "max(CAST(date_started AS DATE)), INTERVAL 1 DAY)) AS DATE) AS check_day FROM job_history") + """,
+counts AS (
+  SELECT kpi, variation, any_value(kpi_variation) AS kpi_variation, false AS silenced,
+    CAST(count(*) AS BIGINT) AS times, min(check_day) AS first_alert_day
+  FROM verdicts WHERE status = 'anomaly' GROUP BY kpi, variation
+)
+SELECT CAST(row_number() OVER (ORDER BY silenced, times DESC, first_alert_day, kpi, variation) AS INTEGER) AS position,
+  kpi, variation, kpi_variation, silenced, times, first_alert_day FROM counts"""
+
 HISTORY_WINDOW_SCAN_SQL = f"""SELECT dt_day, report_day, kpi, variation, kpi || '-' || variation AS kpi_variation, value,
   CASE WHEN dt_day = d.day THEN false ELSE anomaly END AS anomaly
 FROM kpi_history, (SELECT {LATEST_REPORT_DAY} AS day) d
@@ -492,6 +503,7 @@ REFERENCE_SQL = {
     "tolerance_calibration": TOLERANCE_CALIBRATION_SQL,
     "seasonality_selection": SEASONALITY_SELECTION_SQL,
     "job_failure_anomalies": JOB_FAILURE_ANOMALIES_SQL,
+    "job_failure_backtest": JOB_FAILURE_BACKTEST_SQL,
     "history_window_scan": HISTORY_WINDOW_SCAN_SQL,
     "history_window_export": HISTORY_WINDOW_EXPORT_SQL,
     "series_directory": SERIES_DIRECTORY_SQL,

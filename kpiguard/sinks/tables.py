@@ -42,7 +42,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return read_table(spark, path) is not None
 
 
-def read_days(spark: SparkSession, path: str, schema: StructType, day_col: str) -> DataFrame:
+def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of the schema when it does not exist yet."""
     stored = read_table(spark, path)
     return stored if stored is not None else spark.createDataFrame([], schema)
