@@ -192,8 +192,10 @@ def seasonality_selection(grid: DataFrame, candidates: Sequence[int] = CANDIDATE
     # Candidates whose fits coincide (short histories) tie up to float noise in
     # the order of summation; errors within TIE_TOLERANCE of the least count as
     # equal and the smallest seasonality among them wins.
-    least = mae.groupBy("kpi", "variation").agg(F.min("mae").alias("_least"))
-    near = mae.join(least, ["kpi", "variation"]).where(
+    # A window over the series (already the partitioning) rather than a join
+    # with a separate minimum, so the backtest behind ``mae`` runs once.
+    least = F.min("mae").over(Window.partitionBy("kpi", "variation"))
+    near = mae.withColumn("_least", least).where(
         F.col("mae") <= F.col("_least") * (1 + TIE_TOLERANCE) + TIE_TOLERANCE)
     best = near.groupBy("kpi", "variation").agg(F.min(F.struct("candidate", "mae", "n_checks")).alias("_b"))
     return best.select("kpi", "variation", F.col("_b.candidate").cast("int").alias("seasonality"),
