@@ -155,23 +155,28 @@ def detection_grid(
     # bytes before the fan-out.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cells = cells.repartition(partitions, "kpi", "variation")
+    # Neighbouring cells of the same series, found once per cell before the
+    # fan-out (a window over the cells, in the same partitioning).
+    by_series = Window.partitionBy("kpi", "variation").orderBy("report_day")
+    cells = cells.select("*", F.lag("report_day").over(by_series).alias("_previous"),
+                         F.lead("report_day").over(by_series).alias("_next"))
     real = cells.select(
         "*", F.explode(_check_days_of(F.col("report_day"), first_check, last_check, lookback)).alias("check_day")
     ).select(
         *SERIES, "report_day", "value",
         (F.col("anomaly") & (F.col("dt_day") != F.col("check_day"))).alias("anomaly"),
-        *carried,
+        *carried, "_previous", "_next",
     )
     # Fill the grid from the cells themselves: each cell stands for the
-    # calendar days since the previous cell of its series (from the window
-    # start for the first one) and, for the last cell, the days after it up to
-    # the check day. A broadcast join with the axis keeps the axis days; the
-    # ones that are not the cell's own day are zero rows. The join and the
-    # windows keep the series partitioning, so no row is shuffled again.
-    by_day = Window.partitionBy(*SERIES).orderBy("report_day")
+    # calendar days since the previous cell of its series in the window (from
+    # the window start for the first one) and, for the last cell of the
+    # window, the days after it up to the check day. A broadcast join with the
+    # axis keeps the axis days; the ones that are not the cell's own day are
+    # zero rows. The join keeps the series partitioning, so no row is shuffled
+    # again.
     window_start = F.date_sub("check_day", lookback)
-    span_start = F.coalesce(F.date_add(F.lag("report_day").over(by_day), 1), window_start)
-    span_end = F.when(F.lead("report_day").over(by_day).isNull(), F.col("check_day")) \
+    span_start = F.greatest(F.coalesce(F.date_add("_previous", 1), window_start), window_start)
+    span_end = F.when(F.col("_next").isNull() | (F.col("_next") > F.col("check_day")), F.col("check_day")) \
         .otherwise(F.col("report_day"))
     spans = real.select("*", span_start.alias("_from"), span_end.alias("_to")) \
         .select("*", F.explode(F.sequence("_from", "_to")).alias("_day"))
