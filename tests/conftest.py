@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -17,8 +16,3 @@ def spark():
         session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
-
-
-@pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
