@@ -33,14 +33,13 @@ def load_job_runs(records: DataFrame, table_path: str, first: dt.date | None = N
                   last: dt.date | None = None) -> DataFrame:
     """Loads the records started within [first, last] (default yesterday) into the table.
 
-    Returns the stored runs of the range, read back from the table.
+    Returns the runs written for the range.
     """
     first = first or yesterday()
     last = last or first
     runs = job_runs_in_range(records, first, last).withColumn(PARTITION_COLUMN, F.to_date("date_init"))
-    replace_days(runs, table_path, PARTITION_COLUMN, day_range(first, last))
-    stored = records.sparkSession.read.parquet(table_path)
-    return stored.where(F.col(PARTITION_COLUMN).between(F.lit(first), F.lit(last))).select(*JOB_RUNS_COLUMNS)
+    written = replace_days(runs, table_path, PARTITION_COLUMN, day_range(first, last))
+    return written.select(*JOB_RUNS_COLUMNS)
 
 
 def append_job_runs(runs: DataFrame, table_path: str | None = None, jdbc_url: str | None = None,
