@@ -136,3 +136,19 @@ def test_backtest_equals_its_daily_checks(spark):
         daily += detect_anomalies(h, day, settings=WEEKLESS).collect()
         day += dt.timedelta(days=1)
     assert backtest == sorted(daily)
+
+
+def test_row_order_and_partition_count_change_nothing(spark):
+    series = {("A", "x"): [5, 7, None, 9, 12, 0, 14, 15, "30*", 17, 18, 25],
+              ("B", "y"): [1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144]}
+    h = history(spark, series)
+    first, last = D - dt.timedelta(days=6), D
+    want = sorted(detect_range(h, first, last, settings=WEEKLESS).collect())
+    shuffled = h.orderBy(F.rand(11)).repartition(5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        got = sorted(detect_range(shuffled, first, last, settings=WEEKLESS).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == want
