@@ -9,6 +9,7 @@ import pytest
 from kpiguard.functions.columns import calendar_columns
 from kpiguard.operators.history import history_matrix
 from kpiguard.plans import monitoring, populate
+from kpiguard.plans.exports import export_history_window
 from kpiguard.schemas import KPI_HISTORY
 from kpiguard.sources.tables import Tables
 
@@ -84,3 +85,20 @@ def test_calendar_columns(spark, delta, shifted, start):
     row = calendar_columns(spark.createDataFrame([(dt.date(2024, 3, 1),)], "report_day date"), delta=delta).first()
     assert (row.year, row.month, row.day, row.last_year) == ("2024", "03", "01", "2023")
     assert (row.shifted, row.last_year_start) == (shifted, start)
+
+
+def test_window_export_round_trips_awkward_text(spark, tmp_path):
+    # Made-up labels with a comma, quotes, a trailing space and a line break;
+    # the check day's row and one earlier row are flagged.
+    labels = ['a,b', 'say "hi"', 'Mobile v2 ', 'two\nlines']
+    rows = [(day(i), "K", label, i, i in (0, 1), T0, day(i)) for i, label in enumerate(labels)]
+    history = spark.createDataFrame(rows, KPI_HISTORY)
+    folder = str(tmp_path / "export")
+    back = [tuple(r) for r in export_history_window(history, D, folder).collect()]
+    # The flag on the check day reads false; the earlier one is kept.
+    want = sorted(((day(i), day(i), "K", f"K-{label}", label, i, i == 1) for i, label in enumerate(labels)),
+                  key=lambda r: (r[0], r[1], r[2], r[4]))
+    assert back == want
+    # A second export replaces the first.
+    export_history_window(history.where("value < 2"), D, folder)
+    assert spark.read.option("header", True).option("multiLine", True).csv(folder).count() == 2
