@@ -22,15 +22,21 @@ from kpiguard.sinks.tables import append_rows, table_exists
 def merge_new_runs(batch: DataFrame, table_path: str) -> None:
     """Appends the batch's executions that the table does not hold yet, one row per execution id."""
     spark = batch.sparkSession
+    # The batch is read twice below (its start days, then its rows), so it is
+    # kept for the duration of this call only.
     runs = flatten_runs(batch).dropDuplicates(["id_execution"]) \
-        .withColumn(PARTITION_COLUMN, F.to_date("date_init"))
-    if table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select(PARTITION_COLUMN, "id_execution")
-        days = runs.select(PARTITION_COLUMN).distinct()
-        # Only the start days present in the batch are read back (partition pruning).
-        known = stored.join(F.broadcast(days), PARTITION_COLUMN, "left_semi")
-        runs = runs.join(known, [PARTITION_COLUMN, "id_execution"], "left_anti")
-    append_rows(runs, table_path, PARTITION_COLUMN)
+        .withColumn(PARTITION_COLUMN, F.to_date("date_init")).persist()
+    try:
+        new = runs
+        if table_exists(spark, table_path):
+            stored = spark.read.parquet(table_path).select(PARTITION_COLUMN, "id_execution")
+            days = runs.select(PARTITION_COLUMN).distinct()
+            # Only the start days present in the batch are read back (partition pruning).
+            known = stored.join(F.broadcast(days), PARTITION_COLUMN, "left_semi")
+            new = runs.join(known, [PARTITION_COLUMN, "id_execution"], "left_anti")
+        append_rows(new, table_path, PARTITION_COLUMN)
+    finally:
+        runs.unpersist()
 
 
 def start_job_runs_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
