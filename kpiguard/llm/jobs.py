@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from kpiguard.llm.fingerprints import fingerprint_edits
 from kpiguard.llm.inner_products import quantised, top_inner_products
+from kpiguard.llm.mixing import mix_sources, source_sizes, tempered_weights
+from kpiguard.llm.packing import pack_documents
+from kpiguard.llm.sharding import shard_documents
 from kpiguard.llm.url_rules import judge_urls
 
 URL_RULES = [
@@ -38,3 +41,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents before and after overwriting their second half."""
     return fingerprint_edits(_read(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of all documents' token pieces in training sequences of 4096 tokens."""
+    return pack_documents(_read(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of equal row counts, equal texts together."""
+    return shard_documents(_read(spark, tables_dir, "documents")).withColumns(
+        {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
+    )
+
+
+def balanced_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents repeated until each source weighs the square root of its size, in random order."""
+    docs = _read(spark, tables_dir, "documents")
+    sizes = source_sizes(docs)
+    return mix_sources(docs, sizes, tempered_weights(sizes, 0.5))
