@@ -18,6 +18,8 @@ _INVERSE = pow(BASE, -1, 2**64)
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = SPACES.copy()  # white space and ASCII signs other than letters and digits
+PUNCTUATION[[b for b in range(0x20, 0x7F) if not chr(b).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -85,10 +87,13 @@ def text_blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.
         first = last
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a block, A-Z lower-cased, and where each document's words start."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a block, A-Z lower-cased, and where each document's words start.
+
+    Words are maximal runs of bytes that separators (a table of 256 flags) does not hold.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACES[data], out=inside[1:-1])
+    np.logical_not(separators[data], out=inside[1:-1])
     cut = np.zeros(len(data) + 1, bool)  # a document ends before this byte
     cut[starts] = True
     begin = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))

@@ -10,6 +10,7 @@ from kpiguard.llm.inner_products import quantised, top_inner_products
 from kpiguard.llm.mixing import mix_sources, source_sizes, tempered_weights
 from kpiguard.llm.packing import pack_documents
 from kpiguard.llm.sharding import shard_documents
+from kpiguard.llm.toxicity import fit_toxicity, fold, score_toxicity
 from kpiguard.llm.url_rules import judge_urls
 
 URL_RULES = [
@@ -20,6 +21,9 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+TOXIC_SCORE = 0.3
+HELD_OUT_FOLD = 2
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -60,3 +64,13 @@ def balanced_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents")
     sizes = source_sizes(docs)
     return mix_sources(docs, sizes, tempered_weights(sizes, 0.5))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, learnt from labels outside the held-out fold."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _read(spark, tables_dir, "labels"), HELD_OUT_FOLD)
+    return score_toxicity(docs, model).select(
+        "doc_id", (F.coalesce(fold("doc_id"), F.lit(-1)) == HELD_OUT_FOLD).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
