@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kpiguard.llm.fingerprints import fingerprint_edits
 from kpiguard.llm.inner_products import quantised, top_inner_products
 from kpiguard.llm.mixing import mix_sources, source_sizes, tempered_weights
+from kpiguard.llm.near_duplicates import near_duplicate_groups
 from kpiguard.llm.packing import pack_documents
 from kpiguard.llm.sharding import shard_documents
 from kpiguard.llm.toxicity import fit_toxicity, fold, score_toxicity
@@ -74,3 +75,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.coalesce(fold("doc_id"), F.lit(-1)) == HELD_OUT_FOLD).alias("held_out"), "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by five-word shingles with a similarity of 0.75 or more."""
+    return near_duplicate_groups(_read(spark, tables_dir, "documents"))
