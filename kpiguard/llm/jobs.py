@@ -10,6 +10,7 @@ from kpiguard.llm.inner_products import quantised, top_inner_products
 from kpiguard.llm.mixing import mix_sources, source_sizes, tempered_weights
 from kpiguard.llm.near_duplicates import near_duplicate_groups
 from kpiguard.llm.packing import pack_documents
+from kpiguard.llm.repeated_spans import remove_repeated_spans
 from kpiguard.llm.sharding import shard_documents
 from kpiguard.llm.toxicity import fit_toxicity, fold, score_toxicity
 from kpiguard.llm.url_rules import judge_urls
@@ -80,3 +81,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by five-word shingles with a similarity of 0.75 or more."""
     return near_duplicate_groups(_read(spark, tables_dir, "documents"))
+
+
+def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur more than once, and a digest of the rest."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_spans(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
