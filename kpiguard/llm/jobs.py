@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kpiguard.llm.fingerprints import fingerprint_edits
 from kpiguard.llm.inner_products import quantised, top_inner_products
+from kpiguard.llm.licenses import find_licenses, fit_licenses
 from kpiguard.llm.mixing import mix_sources, source_sizes, tempered_weights
 from kpiguard.llm.near_duplicates import near_duplicate_groups
 from kpiguard.llm.packing import pack_documents
@@ -87,3 +88,9 @@ def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur more than once, and a digest of the rest."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeated_spans(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of the documents that names a licence, with the licence's family."""
+    docs = _read(spark, tables_dir, "documents")
+    return find_licenses(docs, fit_licenses(docs))
