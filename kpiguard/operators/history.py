@@ -78,13 +78,13 @@ def history_cells(history: DataFrame, first_report_day: dt.date, last_report_day
     message = F.concat(
         F.lit("conflicting KPI history rows for kpi="), F.col("kpi"), F.lit(", variation="),
         F.col("variation"), F.lit(", report_day="), F.col("report_day").cast("string"))
+    # Checked in both columns, because a reader may take only one of them.
     return cells.select(
         "kpi",
         "variation",
         "report_day",
         "dt_day",
-        F.when(conflict, F.raise_error(message)).otherwise(F.col("value")).alias("value"),
-        "anomaly",
+        *[F.when(conflict, F.raise_error(message)).otherwise(F.col(c)).alias(c) for c in ("value", "anomaly")],
     )
 
 
@@ -149,37 +149,24 @@ def history_problems(history: DataFrame) -> DataFrame:
 
 
 def history_matrix(history: DataFrame, check_day: dt.date, column: str = "value",
-                   selected: Iterable[str] | None = None, max_series: int = 10_000,
-                   lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The detection window as a day-by-series matrix of values or of flags, for display.
-
-    One row per report day present in the window and one column per series,
-    named by its ``kpi-variation`` label (a label shared by two series gets a
-    `` #2`` suffix, so distinct series never merge). Missing values are 0 and
-    missing flags false; flags on the check day read false. Repeats of a cell
-    that differ fail the job. A matrix is for reading: more than ``max_series``
-    columns is an error rather than a truncated matrix.
+                   selected: Iterable[str] | None = None, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The detection window as a series-by-day matrix of values or of flags.
+
+    One row per series (kpi, variation) and one column per day of the window,
+    named by its date. Missing values are 0 and missing flags false; flags on
+    the check day read false. Repeats of a cell that differ fail the job. The
+    number of columns follows from the window, so there may be any number of
+    series.
     """
     if column not in ("value", "anomaly"):
         raise ValueError("column must be 'value' or 'anomaly'")
-    first = check_day - dt.timedelta(days=lookback_days)
-    cells = history_cells(select_kpis(history, selected), first, check_day)
+    days = [check_day - dt.timedelta(days=n) for n in range(lookback_days, -1, -1)]
+    cells = history_cells(select_kpis(history, selected), days[0], check_day)
     cells = cells.withColumn("anomaly", F.col("anomaly") & (F.col("dt_day") != F.lit(check_day)))
-    series = cells.select("kpi", "variation").distinct().orderBy("kpi", "variation") \
-        .limit(max_series + 1).collect()
-    if len(series) > max_series:
-        raise ValueError(f"more than {max_series} series; narrow the KPI selection")
-    keys, names, seen = [], [], {}
-    for kpi, variation in series:
-        label = f"{kpi}-{variation}"
-        seen[label] = seen.get(label, 0) + 1
-        keys.append(f"{kpi}\u0001{variation}")
-        names.append(label if seen[label] == 1 else f"{label} #{seen[label]}")
-    keyed = cells.withColumn("_key", F.concat(F.col("kpi"), F.lit("\u0001"), F.col("variation")))
-    matrix = keyed.groupBy("report_day").pivot("_key", keys).agg(F.first(column))
-    fill = 0 if column == "value" else False
-    return matrix.select("report_day", *[F.coalesce(F.col(f"`{k}`"), F.lit(fill)).alias(n)
-                                         for k, n in zip(keys, names)]).orderBy("report_day")
+    fill = F.lit(0 if column == "value" else False)
+    return cells.groupBy("kpi", "variation").agg(*[
+        F.coalesce(F.max(F.when(F.col("report_day") == F.lit(d), F.col(column))), fill).alias(d.isoformat())
+        for d in days])
 
 
 def missing_report_days(history: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:

@@ -12,8 +12,7 @@ Two cases:
   ``spark.sql.autoBroadcastJoinThreshold``; with adaptive execution the
   decision is re-made on the measured size of the materialised shuffle, and a
   side over the limit is joined by sort-merge. This costs no extra job, unlike
-  counting the side first (``broadcast_if_small``, kept for callers that want
-  an explicit row limit).
+  counting the side first.
 """
 
 from __future__ import annotations
@@ -26,12 +25,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast when it has at most ``max_rows`` rows (counted, one extra job)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_if_bounded(df: DataFrame, row_bound: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Marks ``df`` for broadcast when a known upper bound on its rows is small enough."""
     return F.broadcast(df) if row_bound <= max_rows else df

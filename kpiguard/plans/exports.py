@@ -48,6 +48,7 @@ def export_job_runs_text(runs: DataFrame, folder: str, strip_backslashes: bool =
 
 def quarantine_history_problems(history: DataFrame, path: str) -> DataFrame:
     """Writes the history audit's problem rows to a quarantine table and reads them back."""
-    history_problems(history).write.mode("overwrite").partitionBy("problem").parquet(path)
-    back = history.sparkSession.read.parquet(path)
-    return back.select("report_day", "kpi", "variation", "problem", "n_rows")
+    problems = history_problems(history)
+    problems.write.mode("overwrite").partitionBy("problem").parquet(path)
+    # The schema is given, so a clean history reads back as an empty table.
+    return history.sparkSession.read.schema(problems.schema).parquet(path).select(problems.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kpiguard.operators.detector import DEFAULTS, DetectorSettings, detect_anomalies, detect_range
 from kpiguard.operators.reports import alert_digest
-from kpiguard.plans.populate import populate_kpi_day
+from kpiguard.plans.populate import populate_kpi_day, read_history
 from kpiguard.schemas import VERDICT_COLUMNS
 from kpiguard.sinks.tables import day_range, replace_days, stage, table_exists
 from kpiguard.sources.tables import Tables
@@ -44,8 +44,9 @@ def write_verdict_history(history: DataFrame, params: DataFrame | None, first: d
         chunk = todo[start:start + chunk_days]
         verdicts = detect_range(history, chunk[0], chunk[-1], params, settings, selected, ignored, silenced)
         replace_days(verdicts.where(F.col("check_day").isin(chunk)), table_path, "check_day", chunk)
-    return spark.read.parquet(table_path).where(F.col("check_day").between(F.lit(first), F.lit(last))) \
-        .select(*VERDICT_COLUMNS)
+    # The schema is given, so a range without any verdict reads back as an empty table.
+    schema = detect_range(history, first, first, params, settings).select(*VERDICT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(table_path).where(F.col("check_day").between(F.lit(first), F.lit(last)))
 
 
 def daily_monitor_run(tables: Tables, history_path: str, run_date: dt.date | None = None,
@@ -66,7 +67,7 @@ def daily_monitor_run(tables: Tables, history_path: str, run_date: dt.date | Non
         populate_kpi_day(tables, history_path, day, selected, ignored)
     except Exception as err:  # the check still runs on the stored history
         log.error("populating %s failed, checking the stored history: %s", day, err)
-    history = spark.read.parquet(history_path)
+    history = read_history(spark, history_path)
     verdicts = detect_anomalies(history, day, params, settings, selected, ignored, silenced)
     if digest_path is not None:
         # One row per series: staged so the digest and the caller share one detector run.

@@ -42,12 +42,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return read_table(spark, path) is not None
 
 
-def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, or an empty frame of the schema when it does not exist yet."""
-    stored = read_table(spark, path)
-    return stored if stored is not None else spark.createDataFrame([], schema)
-
-
 def stored_days(spark: SparkSession, path: str, day_col: str, days: Iterable[dt.date]) -> set[dt.date]:
     """The given days that have a partition in the table at ``path`` (one pruned listing)."""
     wanted = sorted(set(days))
@@ -96,10 +90,31 @@ def replace_days(new_rows: DataFrame, path: str, day_col: str, days: Iterable[dt
     return staged
 
 
-def append_rows(rows: DataFrame, path: str, day_col: str) -> None:
-    """Appends rows to a day-partitioned table without touching stored rows."""
-    data_columns = [c for c in rows.columns if c != day_col]
-    rows.select(*data_columns, day_col).write.mode("append").partitionBy(day_col).parquet(path)
+def replace_slices(new_rows: DataFrame, path: str, keys: list[str], slices: list[tuple[dt.date, str]]) -> DataFrame:
+    """Replaces the given (day, name) slices of a table partitioned by the two keys.
+
+    Only partitions of the given slices are written: those with new rows are
+    overwritten in one job, those without any are emptied. A rerun after a stop
+    therefore completes the same table. Returns the staged rows.
+    """
+    spark = new_rows.sparkSession
+    staged = stage(new_rows)
+    (staged.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+    filled = {tuple(r) for r in staged.select(*keys).distinct().collect()}
+    days, names = ({s[i] for s in slices} for i in (0, 1))
+    stored = spark.read.schema(staged.schema).parquet(path).where(F.col(keys[0]).isin(*days) & F.col(keys[1]).isin(*names))
+    stale = {tuple(r) for r in stored.select(*keys).distinct().collect()} & set(slices) - filled
+    empty = spark.createDataFrame([], StructType([f for f in staged.schema.fields if f.name not in keys]))
+    escaped = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for day, name in sorted(stale):
+        empty.write.mode("overwrite").parquet(f"{path}/{keys[0]}={day.isoformat()}/{keys[1]}={escaped(name)}")
+    return staged
+
+
+def append_rows(rows: DataFrame, path: str, keys: str | list[str]) -> None:
+    """Appends rows to a table partitioned by the given columns without touching stored rows."""
+    rows.write.mode("append").partitionBy(*([keys] if isinstance(keys, str) else keys)).parquet(path)
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:

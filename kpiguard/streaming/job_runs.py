@@ -30,9 +30,9 @@ def merge_new_runs(batch: DataFrame, table_path: str) -> None:
         new = runs
         if table_exists(spark, table_path):
             stored = spark.read.parquet(table_path).select(PARTITION_COLUMN, "id_execution")
-            days = runs.select(PARTITION_COLUMN).distinct()
-            # Only the start days present in the batch are read back (partition pruning).
-            known = stored.join(F.broadcast(days), PARTITION_COLUMN, "left_semi")
+            # Only the partitions of the batch's start days are read back.
+            days = [r[0] for r in runs.select(PARTITION_COLUMN).distinct().collect()]
+            known = stored.where(F.col(PARTITION_COLUMN).isin(days))
             new = runs.join(known, [PARTITION_COLUMN, "id_execution"], "left_anti")
         append_rows(new, table_path, PARTITION_COLUMN)
     finally:
@@ -40,13 +40,15 @@ def merge_new_runs(batch: DataFrame, table_path: str) -> None:
 
 
 def start_job_runs_stream(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                          files_per_batch: int = 1,
+                          files_per_batch: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Starts the streaming load from exported records (Parquet) under ``source_path``.
 
     ``source_path`` is a folder of files or a glob pattern matching files.
     """
-    reader = spark.readStream.schema(JOB_HISTORY).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(JOB_HISTORY)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_path)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path) \
         .foreachBatch(lambda batch, batch_id: merge_new_runs(batch, table_path))

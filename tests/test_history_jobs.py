@@ -24,18 +24,45 @@ def day(offset: int) -> dt.date:
     return D - dt.timedelta(days=offset)
 
 
-def test_matrix_keeps_colliding_labels_apart(spark):
+def test_matrix_has_a_row_per_series_and_a_column_per_day(spark):
     # Two series whose labels coincide: ("E-A", "x") and ("E", "A-x").
     rows = [(day(1), "E-A", "x", 3, True, T0, day(1)), (day(0), "E-A", "x", 4, True, T0, D),
             (day(0), "E", "A-x", 7, False, T0, D), (day(2), "K", "v", 1, False, T0, day(2))]
     history = spark.createDataFrame(rows, KPI_HISTORY)
-    values = history_matrix(history, D)
-    assert values.columns == ["report_day", "E-A-x", "E-A-x #2", "K-v"]
-    got = [tuple(r) for r in values.collect()]
-    assert got == [(day(2), 0, 0, 1), (day(1), 0, 3, 0), (day(0), 7, 4, 0)]
-    flags = [tuple(r) for r in history_matrix(history, D, column="anomaly").collect()]
+    values = history_matrix(history, D, lookback_days=2)
+    assert values.columns == ["kpi", "variation", "2025-04-08", "2025-04-09", "2025-04-10"]
+    assert sorted(map(tuple, values.collect())) == [("E", "A-x", 0, 0, 7), ("E-A", "x", 0, 3, 4), ("K", "v", 1, 0, 0)]
+    flags = history_matrix(history, D, column="anomaly", lookback_days=2).collect()
     # The flag on the check day itself reads false.
-    assert flags == [(day(2), False, False, False), (day(1), False, True, False), (day(0), False, False, False)]
+    assert sorted(map(tuple, flags)) == [
+        ("E", "A-x", False, False, False), ("E-A", "x", False, True, False), ("K", "v", False, False, False)]
+
+
+@pytest.mark.parametrize("column", ["value", "anomaly"])
+def test_matrix_fails_on_conflicting_rows(spark, column):
+    rows = [(day(1), "K", "v", value, False, T0, day(1)) for value in (1, 2)]
+    with pytest.raises(Exception, match="conflicting KPI history rows"):
+        history_matrix(spark.createDataFrame(rows, KPI_HISTORY), D, column).collect()
+
+
+def test_a_rerun_completes_a_stopped_backfill(spark, tmp_path):
+    t = make_tables(spark, str(tmp_path), [content(day(1), "Desktop", 5), content(day(0), "Desktop", 9)])
+    path = str(tmp_path / "history")
+    other = [(day(n), "OTHER", "v", 1, False, T0, day(n)) for n in (0, 1)]
+    gone = [(day(1), "SELLERS_BY_PLATFORM", "old", 1, False, T0, day(1))]
+    spark.createDataFrame(other + gone, KPI_HISTORY).write.partitionBy("report_day", "kpi").parquet(path)
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "history").rglob("kpi=OTHER/*.parquet")}
+    run = lambda: populate.backfill_kpi_period(t, path, day(1), D, ["NAA_BY_PLATFORM", "SELLERS_BY_PLATFORM"], run_time=T0)
+    read = lambda: sorted(map(tuple, populate.read_history(spark, path).collect()))
+    run()
+    clean = read()
+    assert len(clean) == 6 and all(row[2] != "old" for row in clean)
+    # A stop between the removal of a slice and its replacement leaves the slice without files.
+    for f in (tmp_path / "history" / f"report_day={D}" / "kpi=NAA_BY_PLATFORM").iterdir():
+        f.unlink()
+    run()
+    assert read() == clean
+    assert files == {f: f.stat().st_mtime_ns for f in (tmp_path / "history").rglob("kpi=OTHER/*.parquet")}
 
 
 def make_tables(spark, folder, rows):
@@ -71,7 +98,7 @@ def test_daily_run_checks_the_stored_history_when_populating_fails(spark, tmp_pa
     stored = [(day(i), "NAA_BY_PLATFORM", "NAA - Desktop", 10 + i, False, T0, day(i)) for i in range(1, 12)]
     stored.append((D, "NAA_BY_PLATFORM", "NAA - Desktop", 40, False, T0, D))
     path = str(tmp_path / "history")
-    spark.createDataFrame(stored, KPI_HISTORY).write.partitionBy("report_day").parquet(path)
+    spark.createDataFrame(stored, KPI_HISTORY).write.partitionBy("report_day", "kpi").parquet(path)
     before = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     verdicts = monitoring.daily_monitor_run(t, path, D + dt.timedelta(days=1), selected=["NAA_BY_PLATFORM"],
                                             digest_path=str(tmp_path / "digest")).collect()
