@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kpiguard.llm.hashing import PUNCTUATION, mix, text_blocks, word_hashes
 
-SLOTS = 1 << 21  # words share this many hash slots, which bounds the model's size
+SLOTS = 1 << 19  # words share this many hash slots, which bounds the size of the model
 DISCOUNT = 2.0  # a word seen in one or two contexts says nothing about a class
 EXPRESSION_WORDS = 3
 
@@ -72,7 +72,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2, most_lab
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("fold", fold("doc_id"))
     calibrating = (held_out + 1) % 4
     contexts = known.where(F.col("fold") != calibrating).select("text", F.col("toxic").cast("int")).mapInArrow(_contexts, "slot int, before int, toxic int")
-    counts = contexts.distinct().groupBy("slot").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")).toPandas()
+    counts = contexts.distinct().groupBy("slot").agg(F.count_if(F.col("toxic") == 1).cast("int").alias("toxic"), F.count_if(F.col("toxic") == 0).cast("int").alias("ordinary")).toPandas()
     shared = docs.select("text").mapInArrow(_document_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
 
     backoff = np.ones(SLOTS)
