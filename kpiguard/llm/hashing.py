@@ -69,6 +69,11 @@ class PrefixHashes:
         return low
 
 
+def stable_order(bucket: np.ndarray) -> np.ndarray:
+    """Order by small bucket numbers that keeps the order inside each bucket."""
+    return np.argsort(bucket.astype(np.uint16 if bucket.max(initial=0) < 1 << 16 else np.int64), kind="stable")
+
+
 def text_blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into blocks of whole documents of about size bytes.
 
@@ -112,8 +117,9 @@ def shingles(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndar
     first = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count) + starts[doc]
     last = np.minimum(first + width, starts[doc + 1])
     values = PrefixHashes(words).spans(first, last)
-    order = np.lexsort((values, doc))
-    doc, values = doc[order], values[order]
+    ends = np.cumsum(count)
+    for a, b in zip((ends - count).tolist(), ends.tolist(), strict=True):
+        values[a:b].sort()
     keep = np.ones(len(doc), bool)
     keep[1:] = (doc[1:] != doc[:-1]) | (values[1:] != values[:-1])
     doc, values = doc[keep], values[keep]

@@ -19,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiguard.llm.components import connected_components
-from kpiguard.llm.hashing import mix, shingles, text_blocks, word_hashes
+from kpiguard.llm.hashing import mix, shingles, stable_order, text_blocks, word_hashes
 
 BAND_RATIO = 3
 SHORT_SET = 26  # bands up to this size use one-deletion neighbourhoods
 BUCKET_TEXT_BYTES = 16 << 20
 FLUSHED_SIGNATURES = 1 << 21
 CHUNK_MEMBERS = 2_000
-PROFILE_PARTS = 64
+PROFILE_PARTS = 256
 TOKEN_BYTES = 5
+FILTER_BITS = 1 << 26
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -47,23 +48,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_TEXT_BYTES + 1
-    table = docs.mapInArrow(_each_block(width, _nodes), "doc_id long, n_shingles long, node long").checkpoint()
-
+    table = docs.mapInArrow(_each_block(width, _nodes), "doc_id long, n_shingles long, node long, profile binary").checkpoint()
+    nodes = table.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("profile").alias("profile")).checkpoint()
     groups = (
-        docs.mapInArrow(_signatures(width, percent, buckets), "bucket int, nodes binary, sizes binary, counts binary, signatures binary")
+        docs.mapInArrow(_signatures(width, percent, buckets), "bucket int, nodes binary, counts binary, signatures binary")
         .groupBy("bucket").applyInArrow(_equal_segments, "group_id long, leader long, node long, times long")
         .groupBy("group_id", "leader", "node").agg(F.sum("times").alias("times")).checkpoint()
     )
-    needed = groups.select("node").distinct().join(table.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    sets = (
-        docs.mapInArrow(_each_block(width, _sets), "doc_id long, node long, n long, tokens binary, profile binary")
-        .join(needed.hint("shuffle_hash"), ["node", "doc_id"]).select("node", "n", "tokens", "profile").checkpoint()
-    )
-    first = groups.where("leader != node").groupBy("node", "leader").agg(F.sum("times").alias("times"))
-    first = first.groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
-    links = _verified(first.select(F.col("leader").alias("a"), F.col("node").alias("b")), sets, percent).checkpoint()
-    rest = _open_pairs(groups, connected_components(links), sets, percent)
-    links = links.union(_verified(rest, sets, percent))
+    pairs = groups.where("leader != node").groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.sum("times").alias("times"))
+    pairs = _possible(pairs, nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
+    links = _verified(docs, pairs.select("a", "b"), width, percent)
+    rest = _open_pairs(groups, connected_components(links), nodes, percent)
+    links = links.union(_verified(docs, rest, width, percent))
 
     found = connected_components(links)
     rows = table.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -83,11 +79,10 @@ def _each_block(width: int, make: Callable[..., dict]) -> Callable:
     """Apply make to the shingle sets of every block of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set = set()
         for batch in batches:
             for first, data, starts in text_blocks(batch[1]):
                 values, at = shingles(*word_hashes(data, starts), width)
-                yield pa.RecordBatch.from_pydict(make(batch[0].slice(first, len(at) - 1), values, at, seen))
+                yield pa.RecordBatch.from_pydict(make(batch[0].slice(first, len(at) - 1), values, at))
 
     return run
 
@@ -98,19 +93,12 @@ def _node_ids(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64)).astype(np.int64)
 
 
-def _nodes(ids: pa.Array, values: np.ndarray, at: np.ndarray, seen: set) -> dict:
-    return {"doc_id": ids, "n_shingles": np.diff(at), "node": _node_ids(values, at)}
-
-
-def _sets(ids: pa.Array, values: np.ndarray, at: np.ndarray, seen: set) -> dict:
-    """Sets as ascending 40-bit hashes, and how many shingles lie in each of 64 parts of the universe."""
-    short = values >> np.uint64(24)
-    packed = short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+def _nodes(ids: pa.Array, values: np.ndarray, at: np.ndarray) -> dict:
+    """Size and id of each set, and how many of its shingles lie in each of 256 parts of the universe."""
     part = np.repeat(np.arange(len(at) - 1), np.diff(at)) * PROFILE_PARTS + (values % np.uint64(PROFILE_PARTS)).astype(np.int64)
     profile = np.minimum(np.bincount(part, minlength=(len(at) - 1) * PROFILE_PARTS), 255).astype(np.uint8).reshape(-1, PROFILE_PARTS)
     return {
-        "doc_id": ids, "node": _node_ids(values, at), "n": np.diff(at),
-        "tokens": pa.array([packed[TOKEN_BYTES * a : TOKEN_BYTES * b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
+        "doc_id": ids, "n_shingles": np.diff(at), "node": _node_ids(values, at),
         "profile": pa.array([p.tobytes() for p in profile], pa.binary()),
     }
 
@@ -118,18 +106,18 @@ def _sets(ids: pa.Array, values: np.ndarray, at: np.ndarray, seen: set) -> dict:
 def _signatures(width: int, percent: int, buckets: int) -> Callable:
     """Published segments of each distinct set of a partition, packed by bucket of the signature."""
 
-    def pack(nodes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
+    def pack(nodes: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
         bucket = (signatures >> np.uint64(32)) % np.uint64(buckets)
-        order = np.lexsort((nodes, bucket))
-        nodes, sizes, signatures, bucket = nodes[order], sizes[order], signatures[order].astype(np.uint32), bucket[order]
+        order = stable_order(bucket)
+        nodes, signatures, bucket = nodes[order], signatures[order].astype(np.uint32), bucket[order]
         new = np.flatnonzero(np.r_[True, (nodes[1:] != nodes[:-1]) | (bucket[1:] != bucket[:-1])])
         counts = np.diff(np.r_[new, len(nodes)]).astype(np.uint32)
         cut = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
         ends, parts = np.r_[cut[1:], len(nodes)], np.searchsorted(new, np.r_[cut, len(nodes)])
         part = lambda x: [x[a:b].tobytes() for a, b in zip(parts[:-1], parts[1:], strict=True)]
         return pa.RecordBatch.from_pydict({
-            "bucket": bucket[cut].astype(np.int32), "nodes": part(nodes[new]), "sizes": part(sizes[new].astype(np.uint32)),
-            "counts": part(counts), "signatures": [signatures[a:b].tobytes() for a, b in zip(cut, ends, strict=True)],
+            "bucket": bucket[cut].astype(np.int32), "nodes": part(nodes[new]), "counts": part(counts),
+            "signatures": [signatures[a:b].tobytes() for a, b in zip(cut, ends, strict=True)],
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +133,7 @@ def _signatures(width: int, percent: int, buckets: int) -> Callable:
                         seen.add(node)
                         fresh[i] = True
                 doc, signatures = published_segments(values, at, fresh, percent)
-                waiting.append((nodes[doc], np.diff(at)[doc], signatures))
+                waiting.append((nodes[doc], signatures))
                 if sum(len(w[0]) for w in waiting) >= FLUSHED_SIGNATURES:
                     yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
                     waiting = []
@@ -200,9 +188,12 @@ def _segments(values, at, sets, segments, band, differ, short) -> tuple[np.ndarr
     if short:
         return sets[np.r_[owner, row]], mix(np.r_[content, content[place] - weight] ^ np.r_[name, name[place]])
     signature = mix(content ^ name)
-    order = np.lexsort((signature, -held, owner))  # most shingles first: the same order for all sets
-    rank = np.arange(len(owner)) - first[owner]
-    keep = order[rank <= differ[owner]]
+    cost = (np.uint64(255) - np.minimum(held, 255).astype(np.uint64) << np.uint64(56)) | signature >> np.uint64(8)
+    dearest = np.array([  # most shingles first, then by signature: the same order for all sets
+        np.partition(cost[a : a + n], d)[d] if d < n else np.iinfo(np.uint64).max
+        for a, n, d in zip(first.tolist(), segments.tolist(), differ.tolist(), strict=True)
+    ], np.uint64)
+    keep = cost <= dearest[owner]
     return sets[owner[keep]], signature[keep]
 
 
@@ -210,13 +201,19 @@ def _equal_segments(table: pa.Table) -> pa.Table:
     """Sets that published the same segment: one row per member, with the smallest member as leader."""
     join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     counts = join("counts", np.uint32)
-    nodes, sizes = np.repeat(join("nodes", np.int64), counts), np.repeat(join("sizes", np.uint32), counts)
-    signatures = join("signatures", np.uint32)
+    nodes = np.repeat(join("nodes", np.int64), counts)
+    ranked = join("signatures", np.uint32).astype(np.uint64) << np.uint64(32) | np.arange(len(nodes), dtype=np.uint64)
+    ranked.sort()
+    signatures, nodes = ranked >> np.uint64(32), nodes[(ranked & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+    same = np.r_[False, signatures[1:] == signatures[:-1], False]
+    shared = same[1:] | same[:-1]
+    signatures, nodes = signatures[shared], nodes[shared]
     order = np.lexsort((nodes, signatures))
-    nodes, sizes, signatures = nodes[order], sizes[order], signatures[order]
-    keep = np.r_[True, (signatures[1:] != signatures[:-1]) | (nodes[1:] != nodes[:-1])]
-    nodes, signatures = nodes[keep], signatures[keep]
-    first = np.flatnonzero(np.r_[True, signatures[1:] != signatures[:-1]])
+    signatures, nodes = signatures[order], nodes[order]
+    if len(nodes):
+        keep = np.r_[True, (signatures[1:] != signatures[:-1]) | (nodes[1:] != nodes[:-1])]
+        nodes, signatures = nodes[keep], signatures[keep]
+    first = np.flatnonzero(np.r_[True, signatures[1:] != signatures[:-1]][: len(nodes)])
     count = np.diff(np.r_[first, len(nodes)])
     first, count = first[count > 1], count[count > 1]
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(nodes.astype(np.uint64)))])
@@ -227,7 +224,7 @@ def _equal_segments(table: pa.Table) -> pa.Table:
     return pa.table({"group_id": group.astype(np.int64)[row], "leader": nodes[first][row], "node": nodes[member], "times": times.astype(np.int64)[row]})
 
 
-def _open_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(groups: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of group members in different components that size and profile do not rule out.
 
     Large groups are cut into chunks, and each pair of chunks is one task's work.
@@ -238,7 +235,7 @@ def _open_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, perce
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     other = F.sequence(F.lit(0), F.col("chunks") - 1)
     rows = (
-        members.join(mixed.select("group_id", "chunks"), "group_id").join(sets.select("node", "n", "profile"), "node")
+        members.join(mixed.select("group_id", "chunks"), "group_id").join(nodes.select("node", "n", "profile"), "node")
         .withColumn("chunk", chunk).withColumn("other", F.explode(other))
         .select("group_id", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "node", "component", "n", "profile")
     )
@@ -246,13 +243,15 @@ def _open_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, perce
     def compare(table: pa.Table) -> pa.Table:
         node, component, n, chunk = (table[c].to_numpy() for c in ("node", "component", "n", "chunk"))
         profile = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE_PARTS).astype(np.int16)
+        coarse = profile.reshape(len(profile), -1, 8).sum(axis=2, dtype=np.int16)
         left = np.flatnonzero(chunk == table["i"][0].as_py())
         right = np.flatnonzero(chunk == table["j"][0].as_py())
         found = []
         for x in left:
             y = right[(component[right] != component[x]) & (100 * np.minimum(n[right], n[x]) >= percent * np.maximum(n[right], n[x]))]
-            apart = np.abs(profile[y] - profile[x]).sum(axis=1)
-            y = y[(100 + percent) * apart <= (100 - percent) * (n[y] + n[x])]
+            for counts in (coarse, profile):
+                apart = np.abs(counts[y] - counts[x]).sum(axis=1)
+                y = y[(100 + percent) * apart <= (100 - percent) * (n[y] + n[x])]
             found.append(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])]))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -260,22 +259,63 @@ def _open_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, perce
     return rows.groupBy("group_id", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, times) that size and profile do not rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch[c].to_numpy() for c in ("n", "m"))
+            p, q = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, PROFILE_PARTS).astype(np.int16) for c in ("p", "q"))
+            apart = np.abs(p - q).sum(axis=1)
+            close = (100 + percent) * apart <= (100 - percent) * (n + m)
+            yield batch.select([0, 1, 2]).filter(pa.array(close & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))))
+
+    a = nodes.select(F.col("node").alias("a"), "n", F.col("profile").alias("p"))
+    b = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("profile").alias("q"))
+    rows = pairs.join(a, "a").join(b, "b").select("a", "b", "times", "n", "m", "p", "q")
+    return rows.mapInArrow(compare, "a long, b long, times long")
+
+
+def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Shingle sets of the given nodes, and a few others, as ascending 40-bit hashes.
+
+    A Bloom filter of fixed size keeps most other sets from being shuffled.
+    """
+    slot = F.pmod("node", F.lit(FILTER_BITS))
+    words = nodes.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int))")).alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"]] = words["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def pick(ids: pa.Array, values: np.ndarray, at: np.ndarray) -> dict:
+        node = _node_ids(values, at)
+        place = node % FILTER_BITS
+        use = np.flatnonzero(shared.value[place >> 6] >> (place & 63) & 1)
+        packed = (values >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+        tokens = [packed[TOKEN_BYTES * a : TOKEN_BYTES * b] for a, b in zip(at[use].tolist(), at[use + 1].tolist(), strict=True)]
+        return {"node": node[use], "tokens": pa.array(tokens, pa.binary())}
+
+    return docs.mapInArrow(_each_block(width, pick), "node long, tokens binary").dropDuplicates(["node"])
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by exact intersection."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch[2], batch[3], strict=True):
-                x, y = _unpacked(x.as_buffer()), _unpacked(y.as_buffer())
-                both = np.sort(np.concatenate([x, y]))
+                both = np.concatenate([_unpacked(x.as_buffer()), _unpacked(y.as_buffer())])
+                both.sort()
                 same = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * same >= percent * (len(both) - same))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.checkpoint()
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), width)  # both joins read one shuffle
     a = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     b = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
 
 
 def _unpacked(tokens: pa.Buffer) -> np.ndarray:
