@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiguard.llm.hashing import PrefixHashes
+from kpiguard.llm.hashing import PrefixHashes, stable_order
 
 SAMPLE_BUCKET_BYTES = 100 << 20
 STRING_BUCKET_BYTES = 40 << 20
@@ -155,7 +155,7 @@ def _repeated(texts: DataFrame, hashes_of, buckets: int) -> DataFrame:
         hashes = np.concatenate(found)
         owner = np.repeat(np.arange(len(owners)), counts)
         bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
+        order = stable_order(bucket)
         bucket, owner = bucket[order], owner[order]
         rest = (hashes[order] // np.uint64(buckets)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
         new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])])
@@ -202,12 +202,30 @@ def _repeated(texts: DataFrame, hashes_of, buckets: int) -> DataFrame:
         repeated[order[:-1][same]] = True
         total = np.r_[0, np.cumsum(repeated)]
         hit = np.flatnonzero(total[first + counts] > total[first])
-        bits = [np.packbits(repeated[a : a + n]).tobytes() for a, n in zip(first[hit], counts[hit], strict=True)]
-        return pa.table({"owner": owners[hit], "bucket": pa.array(np.full(len(hit), table["bucket"][0].as_py(), np.int32)), "bits": pa.array(bits, pa.binary())})
+        hit = hit[stable_order(owners[hit] % buckets)]
+        parts = owners[hit] % buckets
+        cut = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]][: len(parts)])
+        bits = [np.packbits(repeated[a : a + n]).tobytes() for a, n in zip(first[hit].tolist(), counts[hit].tolist(), strict=True)]
+        answers = pa.StructArray.from_arrays([pa.array(owners[hit]), pa.array(bits, pa.binary())], ["owner", "bits"])
+        return pa.table({
+            "part": parts[cut], "bucket": np.full(len(cut), table["bucket"][0].as_py(), np.int32),
+            "answers": pa.ListArray.from_arrays(pa.array(np.r_[cut, len(hit)], pa.int32()), answers),
+        })
+
+    def gather(table: pa.Table) -> pa.Table:
+        answers = table["answers"].combine_chunks()
+        bucket = np.repeat(table["bucket"].to_numpy(), answers.value_lengths().to_numpy())
+        owner, bits = answers.flatten().flatten()
+        order = np.argsort(owner.to_numpy(), kind="stable")
+        owner = owner.to_numpy()[order]
+        new = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        found = pa.StructArray.from_arrays([pa.array(bucket[order]), bits.take(pa.array(order))], ["bucket", "bits"])
+        return pa.table({"owner": owner[new], "found": pa.ListArray.from_arrays(pa.array(np.r_[new, len(owner)], pa.int32()), found)})
 
     return (
-        texts.mapInArrow(emit, PACKED).groupBy("bucket").applyInArrow(match, "owner long, bucket int, bits binary")
-        .groupBy("owner").agg(F.collect_list(F.struct("bucket", "bits")).alias("found"))
+        texts.mapInArrow(emit, PACKED)
+        .groupBy("bucket").applyInArrow(match, "part long, bucket int, answers array<struct<owner: long, bits: binary>>")
+        .groupBy("part").applyInArrow(gather, "owner long, found array<struct<bucket: int, bits: binary>>")
     )
 
 
@@ -215,7 +233,7 @@ def _flags(hashes: np.ndarray, found: list | None, buckets: int) -> np.ndarray:
     """Which hashes of a text are repeated, from the bits kept per bucket."""
     flags = np.zeros(len(hashes), bool)
     bucket = hashes % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = stable_order(bucket)
     ranked = bucket[order]
     for entry in found or ():
         a, b = np.searchsorted(ranked, [entry["bucket"], entry["bucket"] + 1])
