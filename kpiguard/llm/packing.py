@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Letters, digits and signs up to U+024F without separators U+001C-U+001F, U+0085 and U+00A0 and without U+0130:
 # here lower() and split() do what the tokenizer's own normaliser and splitter do.
 PLAIN = re.compile("[\t-\r -~¡-įı-ɏ]*")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 900_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -28,30 +28,33 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.between = "<|endoftext|>"
-        self.end = self.tokenizer.token_to_id(self.between)
         self.words: dict[str, bytes] = {}
+        self.spelled: dict[str, str] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers."""
-        split = [t.lower().split() if self.between not in t and PLAIN.fullmatch(t) else None for t in texts]
-        new = {w for words in split if words for w in words} - self.words.keys()
-        if len(self.words) + len(new) > CACHED_WORDS:
+        split = [t.lower().split() if "<|" not in t and PLAIN.fullmatch(t) else None for t in texts]
+        if len(self.words) > CACHED_WORDS:
             self.words = {}
-            new = {w for words in split if words for w in words}
-        if new:
-            self._learn(list(new))
+        for word in {w for words in split if words for w in words} - self.words.keys():
+            self.words[word] = self._word(word)
         return [self._whole(t) if words is None else b"".join(map(self.words.__getitem__, words)) for t, words in zip(texts, split, strict=True)]
 
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            ids = np.array(self.tokenizer.encode(self.between.join(part), add_special_tokens=False).ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.end).tolist(), len(ids)]
-            first = 0
-            for word, last in zip(part, ends, strict=True):
-                self.words[word] = ids[first:last].tobytes()
-                first = last + 1
+    def _word(self, word: str) -> bytes:
+        """Ids of a word without white space; letters and the signs after them are separate pieces to the tokenizer."""
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha():
+            return self._whole(word)
+        if len(letters) < len(word):
+            ids = self.words.get(letters) or self.words.setdefault(letters, self._word(letters))
+            signs = word[len(letters) :]
+            return ids + (self.words.get(signs) or self.words.setdefault(signs, self._whole(signs)))
+        if not word.isascii():  # the model reads each byte as one character
+            word = "".join(self.spelled.get(c) or self.spelled.setdefault(c, self._spell(c)) for c in word)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+
+    def _spell(self, letter: str) -> str:
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
