@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiguard.functions.columns import series_label
+from kpiguard.schemas import HISTORY_COLUMNS
 
 # The detector looks back this many days before the check day (29 days in all).
 LOOKBACK_DAYS = 28
@@ -186,3 +187,24 @@ def missing_report_days(history: DataFrame, first: dt.date | None = None, last:
     spans = present.groupBy("kpi").agg(F.min("report_day").alias("_first"), F.max("report_day").alias("_last"))
     expected = spans.select("kpi", F.explode(F.sequence("_first", "_last")).alias("report_day"))
     return expected.join(present, ["kpi", "report_day"], "left_anti")
+
+
+def best_rows(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits a history with repeated or conflicting rows into the rows to keep and the others.
+
+    Rows of one (report_day, kpi, variation) compete: the latest insert_time
+    wins (null is earliest), because a rerun replaces what an earlier run
+    stored; then the greatest value, the latest dt_day and a set flag. The kept
+    rows carry ``n_removed``; the removed ones appear once per distinct row
+    with their number in ``n_rows``.
+    """
+    key = ["report_day", "kpi", "variation"]
+    row = F.struct("insert_time", "value", "dt_day", "anomaly")
+    best = history.groupBy(*key).agg(F.max(row).alias("_best"), (F.count("*") - 1).alias("n_removed"))
+    kept = best.select(*[F.col(f"_best.{c}" if c not in key else c).alias(c) for c in HISTORY_COLUMNS], "n_removed")
+    # Only keys with something to remove are joined back; equal rows are counted before the join.
+    distinct = history.groupBy(*HISTORY_COLUMNS).agg(F.count("*").alias("_n"))
+    removed = distinct.join(best.where(F.col("n_removed") > 0), key) \
+        .withColumn("n_rows", F.col("_n") - row.eqNullSafe(F.col("_best")).cast("int")) \
+        .where(F.col("n_rows") > 0).select(*HISTORY_COLUMNS, "n_rows")
+    return kept, removed

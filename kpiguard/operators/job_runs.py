@@ -18,6 +18,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates()
 
 
+def distinct_runs(records: DataFrame) -> DataFrame:
+    """As ``distinct_records`` for readers that need no summary: its digest stands in for the long text."""
+    return records.withColumn("summary", F.sha2("summary", 256)).dropDuplicates()
+
+
 def started_in_range(records: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
     """Records started on or after ``first`` 00:00 and before ``last`` + 1 day 00:00 (UTC)."""
     return records.where(day_in_range("date_started", first, last, is_timestamp=True))
@@ -105,6 +110,52 @@ def failure_history(records: DataFrame, kpi: str = "JOB_FAILURES") -> DataFrame:
     )
 
 
+def concurrency(records: DataFrame) -> DataFrame:
+    """Per day and project, and per day over all projects (null project), the most runs going on at once.
+
+    A run occupies [date_started, date_ended) and is cut at midnight; runs
+    without an end after their start occupy nothing, and runs without a project
+    count only towards the total. Starts and ends are summed
+    per instant first, and the running total is taken minute by minute with
+    each minute's opening count, so a crowded day is split over many tasks.
+    """
+    day = ["project_name", "run_day"]
+    runs = records.where(F.col("date_ended") > F.col("date_started"))
+    last = F.to_date(F.col("date_ended") - F.expr("INTERVAL '0.000001' SECOND"))
+    pieces = runs.select("project_name", "date_started", "date_ended",
+                         F.explode(F.sequence(F.to_date("date_started"), last)).alias("run_day"))
+    midnight = F.col("run_day").cast("timestamp_ntz")
+    day_end = F.date_add("run_day", 1).cast("timestamp_ntz")
+    # An end at or after the next midnight closes nothing within the day.
+    steps = pieces.select("*", F.explode(F.array(
+        F.struct(F.greatest("date_started", midnight).alias("at"), F.lit(1).alias("step"), F.lit(1).alias("begun")),
+        F.struct(F.when(F.col("date_ended") < day_end, F.col("date_ended")).alias("at"), F.lit(-1).alias("step"),
+                 F.lit(0).alias("begun")))).alias("_s")).select(*day, "_s.*").where(F.col("at").isNotNull())
+    steps = steps.groupBy(*day, "at").agg(F.sum("step").alias("step"), F.sum("begun").alias("begun"))
+    steps = steps.select(F.explode(F.array_distinct(F.array("project_name", F.lit(None).cast("string")))).alias("project_name"),
+                         "run_day", "at", "step", "begun")
+    steps = steps.groupBy(*day, "at").agg(F.sum("step").alias("step"), F.sum("begun").alias("begun")) \
+        .withColumn("minute", F.date_trunc("minute", "at").cast("timestamp_ntz"))
+
+    by_day = Window.partitionBy(*day).orderBy("minute")  # at most 1,440 rows
+    minutes = steps.groupBy(*day, "minute").agg(F.sum("step").alias("_net"), F.min("at").alias("_first")).select(
+        F.col("project_name").alias("_project"), F.col("run_day").alias("_day"), F.col("minute").alias("_minute"),
+        F.coalesce(F.sum("_net").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_open"),
+        F.lead("_first").over(by_day).alias("_following"))
+    within = Window.partitionBy(*day, "minute").orderBy("at")
+    counted = steps.join(minutes, F.col("project_name").eqNullSafe(F.col("_project"))
+                         & (F.col("run_day") == F.col("_day")) & (F.col("minute") == F.col("_minute"))).select(
+        *day, "at", "begun",
+        (F.col("_open") + F.sum("step").over(within)).alias("going"),
+        F.coalesce(F.lead("at").over(within), "_following", day_end).alias("until"))
+    busy = F.when(F.col("going") > 0, F.timestamp_diff("MICROSECOND", F.col("at"), F.col("until"))).otherwise(0)
+    return counted.groupBy(*day).agg(
+        F.sum("begun").alias("runs"),
+        F.min(F.struct((-F.col("going")).alias("n"), "at")).alias("_peak"),
+        (F.sum(busy) / F.lit(1_000_000.0)).alias("busy_seconds"),
+    ).select(*day, "runs", (-F.col("_peak.n")).alias("peak"), F.col("_peak.at").alias("peak_start"), "busy_seconds")
+
+
 # Marker of a null field in bulk-load text.
 NULL_MARKER = "\\N"
 

@@ -270,3 +270,33 @@ def new_ads_total(ads: DataFrame, pro_sellers: DataFrame, bulk_listings: DataFra
                                                                      F.col("n_ads").alias("n"))
     return approved.unionByName(listed).groupBy("dt_day", "platform").agg(F.sum("n").alias("value")) \
         .select(F.lit("new_adspripro").alias("kpi"), "dt_day", F.col("platform").alias("variation"), "value")
+
+
+# An alert is explained by comparing its day with the same weekday of this many weeks before.
+COMPARED_WEEKS = 4
+
+
+def approved_ads_drilldown(ads: DataFrame, check_day: dt.date) -> DataFrame:
+    """Which platforms, categories and sellers account for a change in the daily count of approved ads.
+
+    The day is compared with the mean of the same weekday in the four weeks
+    before; days without ads count as 0. Ads are counted once per combination
+    of the three ids, then added up per dimension; a null id is a segment of
+    its own.
+    """
+    ids = {"platform": "platform_id_fk", "category": "category_id_fk", "seller": "seller_id_fk"}
+    earlier = [check_day - dt.timedelta(weeks=w) for w in range(1, COMPARED_WEEKS + 1)]
+    day = F.to_date("approval_date")
+    counted = ads.where(day_in_range("approval_date", earlier[-1], check_day, is_timestamp=True)
+                        & day.isin([check_day, *earlier]) & F.col("platform_id_fk").isin(MAIN_PLATFORM_IDS))
+    now = F.count(F.when(day == F.lit(check_day), 1))
+    sums = counted.groupBy(*ids.values()).agg(now.alias("now"), (F.count("*") - now).alias("before"))
+    segments = sums.select("now", "before", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(c).cast("string").alias("segment")) for name, c in ids.items()
+    ])).alias("_s")).groupBy("_s.dimension", "_s.segment").agg(F.sum("now").alias("actual"), F.sum("before").alias("before"))
+    change = F.col("actual") - F.col("before") / COMPARED_WEEKS
+    totals = segments.groupBy("dimension").agg(F.sum(change).alias("_total"))  # three rows
+    return segments.join(F.broadcast(totals), "dimension").select(
+        F.lit(check_day).alias("check_day"), "dimension", "segment", "actual",
+        (F.col("before") / COMPARED_WEEKS).alias("expected"), change.alias("change"),
+        F.when(F.col("_total") != 0, change / F.col("_total")).alias("share"))

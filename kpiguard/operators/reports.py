@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kpiguard.functions.verdicts import COMPARE_DECIMALS
 from kpiguard.operators.detector import SERIES, fit_forecasts
-from kpiguard.operators.sizing import broadcast_if_bounded
 from kpiguard.sinks.tables import stage
 
 FITTED = ["ok", "anomaly"]
@@ -30,37 +29,55 @@ def anomaly_report_series(grid: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.select(*SERIES, "report_day", "value", expected.alias("expected"))
 
 
-def alert_ranking(verdicts: DataFrame, n_check_days: int) -> DataFrame:
+def alert_ranking(verdicts: DataFrame) -> DataFrame:
     """Counts alerting days per series and ranks the series.
 
     Active series come before silenced ones, then by times descending, first
-    alert day, kpi and variation. Series that never alert are absent. The rank
-    is computed without moving all series to one task: series are grouped by
-    (silenced, times, first_alert_day), whose number is bounded by
-    2 * n_check_days^2; the groups' offsets come from that small table and each
-    series adds its position within its group. The alert counts (one row per
-    alerting series) are staged once, so the detector behind them runs once.
+    alert day, kpi and variation. Series that never alert are absent. The rows
+    are range-partitioned by that whole order, so any number of series that tie
+    on all but their names still spread over many tasks; each row's position is
+    its place in its partition plus the rows of the partitions before.
     """
-    alerts = stage(verdicts.where(F.col("is_anomaly")).groupBy("kpi", "variation").agg(
+    order = ["silenced", F.col("times").desc(), "first_alert_day", "kpi", "variation"]
+    alerts = verdicts.where(F.col("is_anomaly")).groupBy("kpi", "variation").agg(
         F.first("kpi_variation").alias("kpi_variation"),
         F.max("silenced").alias("silenced"),
         F.count("*").alias("times"),
         F.min("check_day").alias("first_alert_day"),
-    ))
-    group_keys = ["silenced", "times", "first_alert_day"]
-    groups = alerts.groupBy(*group_keys).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("silenced", F.col("times").desc(), "first_alert_day") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = groups.select(*group_keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = broadcast_if_bounded(offsets, row_bound=2 * n_check_days * n_check_days)
-    within = Window.partitionBy(*group_keys).orderBy("kpi", "variation")
-    ranked = alerts.join(offsets, group_keys)
-    return ranked.select(
-        (F.col("_offset") + F.row_number().over(within)).cast("int").alias("position"),
+    )
+    # Staged, so that the partition numbers below are the same for every reader.
+    placed = stage(alerts.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("_id", F.monotonically_increasing_id()))
+    # The id holds the partition number above its low 33 bits and the place in the partition within them.
+    placed = placed.withColumns({"_part": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND(F.lit(2**33 - 1))})
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_n")) \
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per shuffle partition.
+    return placed.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + F.col("_place") + 1).cast("int").alias("position"),
         "kpi", "variation", "kpi_variation", "silenced", "times", "first_alert_day",
     )
 
 
+def new_alerts(verdicts: DataFrame, stored_verdicts: DataFrame) -> DataFrame:
+    """Every alert of ``verdicts``, with what earlier runs had stored about its series.
+
+    ``is_new``: no alert is stored for the series on that check day;
+    ``previous_alert_day``: the latest earlier check day with a stored alert.
+    Repeated stored rows count once, and one stored alert outweighs stored
+    rows of the same key without one.
+    """
+    days = verdicts.where(F.col("is_anomaly")).select(*SERIES, "actual", "expected", F.lit(True).alias("_fresh")).unionByName(
+        stored_verdicts.where(F.col("is_anomaly")).select(*SERIES, F.lit(False).alias("_fresh")), allowMissingColumns=True)
+    days = days.groupBy(*SERIES).agg(F.max("actual").alias("actual"), F.max("expected").alias("expected"),
+                                     F.max("_fresh").alias("_fresh"), F.min("_fresh").alias("is_new"))
+    earlier = Window.partitionBy("kpi", "variation").orderBy("check_day").rowsBetween(Window.unboundedPreceding, -1)
+    stored_day = F.when(~F.col("is_new"), F.col("check_day"))
+    return days.withColumn("previous_alert_day", F.max(stored_day).over(earlier)).where(F.col("_fresh")).select(
+        *SERIES, "actual", "expected", "is_new", "previous_alert_day")
+
+
 def alert_digest(verdicts: DataFrame, stale_suffix: bool = False) -> DataFrame:
     """One alert message per check day with alerts.
 
@@ -200,3 +217,37 @@ def seasonality_selection(grid: DataFrame, candidates: Sequence[int] = CANDIDATE
     best = near.groupBy("kpi", "variation").agg(F.min(F.struct("candidate", "mae", "n_checks")).alias("_b"))
     return best.select("kpi", "variation", F.col("_b.candidate").cast("int").alias("seasonality"),
                        F.col("_b.mae").alias("mae"), F.col("_b.n_checks").alias("n_checks"))
+
+
+# Mean errors this close to the least one count as equal when a KPI's seasonality is chosen.
+EQUAL_ERROR = 0.000001
+
+
+def seasonality_per_kpi(grid: DataFrame, candidates: Sequence[int] = CANDIDATE_SEASONALITIES) -> DataFrame:
+    """Per KPI, the candidate seasonality whose backtest forecasts erred least over all its series.
+
+    The seasonality now in force is fitted beside the candidates, so that its
+    error can be compared even when it is none of them. Ties go to the
+    smallest candidate.
+    """
+    kept = grid.where(F.col("kept")).withColumnRenamed("seasonality", "current") \
+        .withColumn("seasonality", F.explode(F.array_distinct(
+            F.array(*[F.lit(int(c)) for c in candidates], F.col("current")))))
+    forecasts = fit_forecasts(kept.withColumn("tried", F.col("seasonality")), extra_keys=["current", "tried"])
+    fitted = forecasts.where(F.col("expected").isNotNull())
+    # Per series first: a KPI with very many series reaches the second step as partial sums.
+    per_series = fitted.groupBy("kpi", "variation", "current", "tried").agg(
+        F.sum(F.abs(F.col("actual") - F.col("expected"))).alias("error"), F.count("*").alias("n"))
+    per_kpi = per_series.groupBy("kpi", "current", "tried").agg(
+        (F.sum("error") / F.sum("n")).alias("mae"), F.count("*").alias("n_series"), F.sum("n").alias("n_checks"))
+    # At most one entry per candidate and one for the present seasonality.
+    errors = per_kpi.groupBy("kpi", "current").agg(
+        F.sort_array(F.collect_list(F.struct("tried", "mae"))).alias("errors"),
+        F.max("n_series").alias("n_series"), F.max("n_checks").alias("n_checks"))
+    offered = F.filter("errors", lambda e: e["tried"].isin([int(c) for c in candidates]))
+    least = F.array_min(F.transform(offered, lambda e: e["mae"]))
+    best = F.filter("_offered", lambda e: e["mae"] <= F.col("_least") + EQUAL_ERROR)[0]
+    now = F.filter("errors", lambda e: e["tried"] == F.col("current"))[0]
+    return errors.withColumns({"_offered": offered, "_least": least}).select(
+        "kpi", best["tried"].alias("seasonality"), best["mae"].alias("mae"),
+        F.col("current").alias("current_seasonality"), now["mae"].alias("current_mae"), "n_series", "n_checks")

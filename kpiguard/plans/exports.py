@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
-from kpiguard.operators.history import history_problems, history_window_scan
+from kpiguard.operators.history import best_rows, history_problems, history_window_scan
 from kpiguard.operators.job_runs import bulk_load_lines
 from kpiguard.sinks.tables import export_csv, export_text
 
@@ -52,3 +52,15 @@ def quarantine_history_problems(history: DataFrame, path: str) -> DataFrame:
     problems.write.mode("overwrite").partitionBy("problem").parquet(path)
     # The schema is given, so a clean history reads back as an empty table.
     return history.sparkSession.read.schema(problems.schema).parquet(path).select(problems.columns)
+
+
+def repair_history(history: DataFrame, path: str, quarantine_path: str) -> DataFrame:
+    """Writes the history with one row per series and day, and the rows it leaves out to a quarantine table.
+
+    Both folders must be new. Returns the repaired history, read back, with
+    the number of rows removed per key.
+    """
+    kept, removed = best_rows(history)
+    removed.write.parquet(quarantine_path)
+    kept.write.parquet(path)
+    return history.sparkSession.read.schema(kept.schema).parquet(path)

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from kpiguard.functions.columns import calendar_columns as add_calendar_columns
 from kpiguard.operators import catalog, job_runs as runs, kpis, reports, text_tables
-from kpiguard.operators.detector import DEFAULTS, detect_range, detection_grid, fit_forecasts, verdict_rows
+from kpiguard.operators.detector import DEFAULTS, DetectorSettings, detect_range, detection_grid, fit_forecasts, verdict_rows
 from kpiguard.operators.history import history_matrix, history_problems, missing_report_days as missing_days
 from kpiguard.operators.history import stale_series
 from kpiguard.operators.history import history_window_scan as window_scan
 from kpiguard.operators.history import series_directory as directory
-from kpiguard.plans.job_runs_load import job_runs_in_range
 from kpiguard.plans.populate import recompute_drift
 from kpiguard.sinks.tables import stage
 from kpiguard.sources.tables import Tables
@@ -171,7 +170,7 @@ def alert_backtest(spark: SparkSession, tables_dir: str, first: dt.date | None =
     lo, hi = _check_range(t, first, last)
     verdicts = detect_range(t.kpi_history, lo, hi, t.kpi_params, DEFAULTS, selected, None, silenced,
                             keep_silenced=True)
-    return reports.alert_ranking(verdicts, (hi - lo).days + 1)
+    return reports.alert_ranking(verdicts)
 
 
 def seasonal_forecast(spark: SparkSession, tables_dir: str, check_day: dt.date | None = None,
@@ -196,50 +195,88 @@ def anomaly_report_series(spark: SparkSession, tables_dir: str, check_day: dt.da
 
 
 def alert_digest(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None,
-                 stale_suffix: bool = False):
+                 stale_suffix: bool = False,
+                 selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
+                 silenced: Iterable[tuple[str, str]] = (), settings: DetectorSettings = DEFAULTS):
     """One alert message per check day with alerts, over a range of check days."""
     t = Tables(spark, tables_dir)
     lo, hi = _check_range(t, first, last)
-    return reports.alert_digest(detect_range(t.kpi_history, lo, hi, t.kpi_params), stale_suffix)
+    return reports.alert_digest(detect_range(t.kpi_history, lo, hi, t.kpi_params, settings, selected, ignored, silenced), stale_suffix)
 
 
 def ok_digest(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None,
-              stale_suffix: bool = False):
+              stale_suffix: bool = False,
+              selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
+              silenced: Iterable[tuple[str, str]] = (), settings: DetectorSettings = DEFAULTS):
     """One all-clear message per check day without alerts, over a range of check days."""
     t = Tables(spark, tables_dir)
     lo, hi = _check_range(t, first, last)
-    return reports.ok_digest(detect_range(t.kpi_history, lo, hi, t.kpi_params), stale_suffix)
+    return reports.ok_digest(detect_range(t.kpi_history, lo, hi, t.kpi_params, settings, selected, ignored, silenced), stale_suffix)
 
 
 def forecast_accuracy(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
-                      last: dt.date | None = None):
+                      last: dt.date | None = None,
+                      selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
+                      silenced: Iterable[tuple[str, str]] = (), settings: DetectorSettings = DEFAULTS):
     """Per series, how close the backtest forecasts came to the actual values."""
     t = Tables(spark, tables_dir)
     lo, hi = _check_range(t, first, last)
-    return reports.forecast_accuracy(detect_range(t.kpi_history, lo, hi, t.kpi_params))
+    return reports.forecast_accuracy(detect_range(t.kpi_history, lo, hi, t.kpi_params, settings, selected, ignored, silenced))
 
 
 def tolerance_calibration(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
-                          last: dt.date | None = None, budget: int = 3):
+                          last: dt.date | None = None, budget: int = 3,
+                          selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
+                          silenced: Iterable[tuple[str, str]] = (), settings: DetectorSettings = DEFAULTS):
     """Per KPI, the smallest tolerance keeping backtest alerts within a budget."""
     t = Tables(spark, tables_dir)
     lo, hi = _check_range(t, first, last)
-    verdicts = detect_range(t.kpi_history, lo, hi, t.kpi_params, keep_silenced=True)
+    verdicts = detect_range(t.kpi_history, lo, hi, t.kpi_params, settings, selected, ignored, silenced,
+                            keep_silenced=True)
     return reports.tolerance_calibration(verdicts, budget)
 
 
 def seasonality_selection(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
-                          last: dt.date | None = None):
+                          last: dt.date | None = None,
+                          selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
+                          silenced: Iterable[tuple[str, str]] = (), settings: DetectorSettings = DEFAULTS):
     """Per series, the seasonality (1, 7, 14 or 28) whose backtest forecasts erred least."""
     t = Tables(spark, tables_dir)
     lo, hi = _check_range(t, first, last)
-    return reports.seasonality_selection(detection_grid(t.kpi_history, lo, hi, t.kpi_params))
+    return reports.seasonality_selection(detection_grid(t.kpi_history, lo, hi, t.kpi_params, settings, selected, ignored, silenced))
+
+
+def seasonality_per_kpi(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
+                        last: dt.date | None = None, selected: Iterable[str] | None = None,
+                        ignored: Iterable[str] | None = None, silenced: Iterable[tuple[str, str]] = (),
+                        settings: DetectorSettings = DEFAULTS):
+    """Per KPI, the seasonality to put in its settings: the one whose backtest forecasts erred least."""
+    t = Tables(spark, tables_dir)
+    lo, hi = _check_range(t, first, last)
+    return reports.seasonality_per_kpi(detection_grid(t.kpi_history, lo, hi, t.kpi_params, settings, selected, ignored,
+                                                      silenced))
+
+
+def new_alerts(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+               selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
+               silenced: Iterable[tuple[str, str]] = (), settings: DetectorSettings = DEFAULTS):
+    """The alerts of a range, marked as new or already among the verdicts that earlier runs stored."""
+    t = Tables(spark, tables_dir)
+    lo, hi = _check_range(t, first, last)
+    verdicts = detect_range(t.kpi_history, lo, hi, t.kpi_params, settings, selected, ignored, silenced)
+    return reports.new_alerts(verdicts, t.stored_verdicts)
+
+
+def alert_drilldown(spark: SparkSession, tables_dir: str, check_day: dt.date | None = None):
+    """The platforms, categories and sellers behind a change in the daily count of approved ads."""
+    ads = Tables(spark, tables_dir).ads
+    return kpis.approved_ads_drilldown(ads, check_day or _latest_day(ads, "approval_date"))
 
 
 def job_failure_anomalies(spark: SparkSession, tables_dir: str, check_day: dt.date | None = None):
     """Daily failed-run counts per project, judged by the KPI detector."""
     t = Tables(spark, tables_dir)
-    history = runs.failure_history(runs.distinct_records(t.job_history))
+    history = runs.failure_history(runs.distinct_runs(t.job_history))
     day = check_day or _latest_day(t.job_history, "date_started")
     return detect_range(history, day, day, t.kpi_params)
 
@@ -249,11 +286,11 @@ def job_failure_backtest(spark: SparkSession, tables_dir: str, first: dt.date |
     """Failed-run counts replayed through the detector for every day of the job history, projects ranked
     by how often they would have alerted."""
     t = Tables(spark, tables_dir)
-    records = runs.distinct_records(t.job_history)
-    lo, hi = _span(records, "date_started")
+    records = runs.distinct_runs(t.job_history)
+    lo, hi = _span(t.job_history, "date_started")
     lo, hi = first or lo, last or hi
     verdicts = detect_range(runs.failure_history(records), lo, hi, t.kpi_params, keep_silenced=True)
-    return reports.alert_ranking(verdicts, (hi - lo).days + 1)
+    return reports.alert_ranking(verdicts)
 
 
 # History table queries.
@@ -320,18 +357,17 @@ def job_runs_latest(spark: SparkSession, tables_dir: str, n: int = 10_000, first
 
 def job_run_stats(spark: SparkSession, tables_dir: str):
     """Daily runs, failures and duration totals per project and job."""
-    return runs.run_stats(runs.distinct_records(Tables(spark, tables_dir).job_history))
+    return runs.run_stats(runs.distinct_runs(Tables(spark, tables_dir).job_history))
 
 
 def job_duration_percentiles(spark: SparkSession, tables_dir: str):
     """Approximate median and 95th percentile of run duration per project and job."""
-    return runs.duration_percentiles(runs.distinct_records(Tables(spark, tables_dir).job_history))
+    return runs.duration_percentiles(runs.distinct_runs(Tables(spark, tables_dir).job_history))
 
 
-def job_runs_of_range(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
-                      last: dt.date | None = None):
-    """Flat job runs of the records started in a range (all records by default)."""
-    return job_runs_in_range(Tables(spark, tables_dir).job_history, first, last)
+def job_concurrency(spark: SparkSession, tables_dir: str):
+    """Per day, the most runs going on at once, by project and over all projects."""
+    return runs.concurrency(runs.distinct_runs(Tables(spark, tables_dir).job_history))
 
 
 # Text tables.

@@ -424,7 +424,7 @@ _TWO_LEVEL = {
     "townzone": "townzone\\.([0-9]*)\\.([0-9]*)=(.*)$",
     "zone": "zone\\.([0-9]*)\\.([0-9]*)=(.*)$",
 }
-_GENERIC = "([^.]*)\\.([^.=]*)=(.*)$"
+_GENERIC = "([^.]*)\\.([^.]*)=(.*)$"
 _parts = [f"""SELECT regexp_extract(line, '{CONF}{_GENERIC}', 1) AS domain, NULL::VARCHAR AS parent,
   regexp_extract(line, '{CONF}{_GENERIC}', 2) AS code, regexp_extract(line, '{CONF}{_GENERIC}', 3) AS label, line_no
 FROM config_lines WHERE regexp_matches(line, '{CONF}{_GENERIC}')

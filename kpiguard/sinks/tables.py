@@ -90,15 +90,16 @@ def replace_days(new_rows: DataFrame, path: str, day_col: str, days: Iterable[dt
     return staged
 
 
-def replace_slices(new_rows: DataFrame, path: str, keys: list[str], slices: list[tuple[dt.date, str]]) -> DataFrame:
+def replace_slices(staged: DataFrame, path: str, keys: list[str], slices: list[tuple[dt.date, str]]) -> None:
     """Replaces the given (day, name) slices of a table partitioned by the two keys.
 
-    Only partitions of the given slices are written: those with new rows are
-    overwritten in one job, those without any are emptied. A rerun after a stop
-    therefore completes the same table. Returns the staged rows.
+    The new rows come staged (see ``stage``): they are read twice, and whatever
+    could fail in them has to fail before the table changes. Only partitions of
+    the given slices are written: those with new rows are overwritten in one
+    job, those without any are emptied. A rerun after a stop therefore
+    completes the same table.
     """
-    spark = new_rows.sparkSession
-    staged = stage(new_rows)
+    spark = staged.sparkSession
     (staged.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
     filled = {tuple(r) for r in staged.select(*keys).distinct().collect()}
@@ -109,7 +110,6 @@ def replace_slices(new_rows: DataFrame, path: str, keys: list[str], slices: list
     escaped = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     for day, name in sorted(stale):
         empty.write.mode("overwrite").parquet(f"{path}/{keys[0]}={day.isoformat()}/{keys[1]}={escaped(name)}")
-    return staged
 
 
 def append_rows(rows: DataFrame, path: str, keys: str | list[str]) -> None:

@@ -71,7 +71,7 @@ def test_ranking_orders_active_before_silenced(spark):
             (DAY, "b", "x", True, False, False), (later, "c", "x", True, False, False),
             (DAY, "d", "x", True, False, False), (later, "d", "x", True, False, False),
             (DAY, "e", "x", False, False, False)]
-    ranked = sorted((r.position, r.kpi, r.times, r.silenced) for r in alert_ranking(verdicts(spark, rows), 2).collect())
+    ranked = sorted((r.position, r.kpi, r.times, r.silenced) for r in alert_ranking(verdicts(spark, rows)).collect())
     assert ranked == [(1, "d", 2, False), (2, "b", 1, False), (3, "c", 1, False), (4, "a", 2, True)]
 
 
