@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from kpiguard.llm.hashing import PUNCTUATION, mix, text_blocks, word_hashes
 
-SLOTS = 1 << 19  # words share this many hash slots, which bounds the size of the model
 DISCOUNT = 2.0  # a word seen in one or two contexts says nothing about a class
 EXPRESSION_WORDS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of toxic to ordinary text per word slot, and the calibration of document features."""
+    """Log-likelihood ratio of toxic to ordinary text per word, and the calibration of document features.
 
+    words holds ascending hashes of the words that tell the classes apart, and ratios their
+    ratios; the last ratio is the one of all other words.
+    """
+
+    words: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
 
@@ -29,7 +33,7 @@ class ToxicityModel:
         n = np.diff(starts)
         found = np.zeros((len(n), 3))
         if len(words):
-            sums = np.concatenate([[0.0], np.cumsum(self.ratios[_slots(words)], dtype=float)])
+            sums = np.concatenate([[0.0], np.cumsum(self.ratios[_places(self.words, words)], dtype=float)])
             end = np.minimum(np.arange(len(words)) + EXPRESSION_WORDS, np.repeat(starts[1:], n))
             parts = (sums[end] - sums[:-1]) / EXPRESSION_WORDS
             full = n > 0
@@ -43,8 +47,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
-def _slots(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(SLOTS)).astype(np.int64)
+def _places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Place of each word among the known ones (ascending), len(known) for all others."""
+    if not len(known):
+        return np.zeros(len(words), np.int64)
+    place = np.searchsorted(known, words)
+    return np.where(known[np.minimum(place, len(known) - 1)] == words, place, len(known))
 
 
 def fold(doc_id: Column | str) -> Column:
@@ -63,7 +71,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2, most_lab
     A word counts as often as different words precede it, which keeps copied passages
     from making their words look typical of a class. What a class has not seen gets the
     share that discounting freed, dealt out by backoff counts that both classes share
-    and that come from all documents.
+    and that come from all documents. Words with no more than DISCOUNT contexts in either
+    class therefore all have the same ratio, and only the others are gathered: their
+    number depends on the labelled texts, not on the size of docs.
     """
     sample = (
         labels.where(F.col("toxic").isNotNull() & (fold("doc_id") != held_out)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -71,25 +81,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2, most_lab
     )
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("fold", fold("doc_id"))
     calibrating = (held_out + 1) % 4
-    contexts = known.where(F.col("fold") != calibrating).select("text", F.col("toxic").cast("int")).mapInArrow(_contexts, "slot int, before int, toxic int")
-    counts = contexts.distinct().groupBy("slot").agg(F.count_if(F.col("toxic") == 1).cast("int").alias("toxic"), F.count_if(F.col("toxic") == 0).cast("int").alias("ordinary")).toPandas()
-    shared = docs.select("text").mapInArrow(_document_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-
-    backoff = np.ones(SLOTS)
-    backoff[shared["slot"]] += shared["n"]
-    backoff /= backoff.sum()
+    contexts = known.where(F.col("fold") != calibrating).select("text", F.col("toxic").cast("int")).mapInArrow(_contexts, "word long, before int, toxic int")
+    counts = contexts.distinct().groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")).checkpoint()
+    sums = counts.agg(*(F.coalesce(F.sum(n), F.lit(0)) for c in ("toxic", "ordinary") for n in (F.col(c), F.least(c, F.lit(DISCOUNT))))).first()
+    telling = counts.where(F.greatest("toxic", "ordinary") > DISCOUNT).toArrow()
+    words = telling["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    words = words[order]
+
+    spread = docs.sparkSession.sparkContext.broadcast(words)
+    shared = docs.select("text").mapInArrow(lambda it: _document_counts(it, spread.value), "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    backoff = np.zeros(len(words) + 1)
+    backoff[shared["place"].to_numpy()] = shared["n"].to_numpy()
+    backoff /= max(1.0, backoff.sum())
     logs = []
-    for name in ("toxic", "ordinary"):
-        n = np.zeros(SLOTS)
-        n[counts["slot"]] = counts[name]
-        total = max(1.0, n.sum())
-        freed = (np.minimum(n, DISCOUNT).sum() + DISCOUNT) / (total + DISCOUNT)
-        logs.append(np.log(np.maximum(n - DISCOUNT, 0) / total + freed * backoff))
-    model = ToxicityModel((logs[0] - logs[1]).astype(np.float32), np.zeros(4))
+    for name, total, low in (("toxic", *sums[:2]), ("ordinary", *sums[2:])):
+        total = max(1.0, total)
+        freed = (low + DISCOUNT) / (total + DISCOUNT)
+        found = np.maximum(telling[name].to_numpy()[order] - DISCOUNT, 0) / total + freed * backoff[:-1]
+        logs.append(np.log(np.r_[found, freed]))  # in the ratio of all other words their backoff cancels out
+    model = ToxicityModel(words, (logs[0] - logs[1]).astype(np.float32), np.zeros(4))
 
     seen = known.where(F.col("fold") == calibrating).select("text", F.col("toxic").cast("int"))
     rows = seen.mapInArrow(lambda it: _features(it, model), "a double, b double, c double, toxic int").toPandas()
-    return ToxicityModel(model.ratios, _logistic(rows[["a", "b", "c"]].to_numpy(float), rows["toxic"].to_numpy(float)))
+    return ToxicityModel(words, model.ratios, _logistic(rows[["a", "b", "c"]].to_numpy(float), rows["toxic"].to_numpy(float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,7 +114,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     column that is already named score is replaced.
     """
     docs = docs.drop("score")
-    shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.ratios, model.weights))
     text = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,21 +138,25 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = np.concatenate([[np.uint64(0)], words[:-1]])
             before[at[:-1][at[:-1] < len(words)]] = 0  # a text's first word follows nothing
             label = np.repeat(toxic[first : first + len(at) - 1], np.diff(at)).astype(np.uint64)
-            packed = np.unique(_slots(words).astype(np.uint64) | (mix(before) >> np.uint64(33)) << np.uint64(22) | label << np.uint64(21))
-            columns = [packed % np.uint64(SLOTS), packed >> np.uint64(22), (packed >> np.uint64(21)) & np.uint64(1)]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int32)) for c in columns], names=["slot", "before", "toxic"])
+            _, one = np.unique(mix(words ^ mix(before + label)), return_index=True)
+            columns = [words[one].view(np.int64), (mix(before[one]) >> np.uint64(32)).astype(np.uint32).view(np.int32), label[one].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "before", "toxic"])
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of the partition hold each word."""
-    total = np.zeros(SLOTS, np.int64)
+def _document_counts(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How many documents of the partition hold each known word, by its place, and the sum of that over all other words."""
+    total = np.zeros(len(known) + 1, np.int64)
     for batch in batches:
         for _, data, starts in text_blocks(batch[0]):
             words, at = word_hashes(data, starts, PUNCTUATION)
-            doc = np.repeat(np.arange(len(at) - 1), np.diff(at)).astype(np.int64)
-            total += np.bincount(np.unique(doc * SLOTS + _slots(words)) % SLOTS, minlength=SLOTS)
+            doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
+            place = _places(known, words)
+            other = place == len(known)
+            held = np.unique(doc[~other] * len(known) + place[~other])
+            total[:-1] += np.bincount(held % max(1, len(known)), minlength=len(known))[: len(known)]
+            total[-1] += len(np.unique(mix(words[other] ^ mix(doc[other].astype(np.uint64)))))
     used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["slot", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["place", "n"])
 
 
 def _features(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:

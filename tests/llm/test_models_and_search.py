@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from kpiguard.llm.hashing import PrefixHashes
+from kpiguard.llm.hashing import PrefixHashes, word_hashes
 from kpiguard.llm.inner_products import quantised, top_inner_products
 from kpiguard.llm.licenses import find_licenses, fit_licenses
 from kpiguard.llm.mixing import mix_sources, poisson_steps, source_sizes, tempered_weights
@@ -81,6 +81,25 @@ def test_toxicity_on_held_out_made_up_texts(spark):
     assert sum(right) >= 0.97 * len(right) and 0 <= scores[5000] < 0.3 and len(scores) == 1202
 
 
+def test_toxic_words_keep_apart_from_words_with_similar_hashes(spark):
+    names = [f"x{i}" for i in range(6000)]
+    data = " ".join(names).encode()
+    low = (word_hashes(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0] % np.uint64(1 << 19)).tolist()
+    seen: dict = {}
+    pairs = [(names[seen[h]], n) for n, h in zip(names, low, strict=True) if seen.setdefault(h, names.index(n)) != names.index(n)][:12]
+    assert len(pairs) == 12
+    rng = random.Random(4)
+    rows = []  # made-up texts: the first word of a pair marks toxic ones, the second is an ordinary word
+    for i in range(2400):
+        text = rng.choices([f"w{k}" for k in range(300)], k=20)
+        text[rng.randrange(20)] = rng.choice(pairs)[i % 4 > 0]
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.where("doc_id < 2000").drop("text"))
+    found = score_toxicity(docs.where("doc_id >= 2000"), model).collect()
+    assert sum((r.score >= 0.3) == bool(r.toxic) for r in found) >= 0.97 * len(found)
+
+
 def test_license_notices_are_found_and_other_lines_are_not(spark):
     rng = random.Random(2)
     words = ["river", "stone", "under", "the", "version", "work", "of", "software", "and", "green", "house"]
