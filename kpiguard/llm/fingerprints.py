@@ -17,25 +17,55 @@ SKETCH_SIZE = 64
 RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
-def sketch(text: str) -> np.ndarray:
-    """The smallest distinct window hashes of a text, ascending; a shorter text has one window, an empty one none."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    hashes = PrefixHashes(data).windows(min(WINDOW_BYTES, len(data))) if len(data) else np.zeros(0, np.uint64)
-    few = 2 * SKETCH_SIZE
-    while len(hashes) > few:
-        low = np.unique(np.partition(hashes, few)[:few])
-        if len(low) >= SKETCH_SIZE:
-            return low[:SKETCH_SIZE]
-        few *= 4  # many repeated windows
-    return np.unique(hashes)[:SKETCH_SIZE]
-
-
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of windows that two texts have in common (Jaccard), 1 for two empty texts."""
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    union = np.union1d(a, b)[: max(len(a), len(b))]
-    return float((np.isin(union, a) & np.isin(union, b)).sum() / len(union))
+class Print:
+    """Prefix hashes of a text's UTF-8 bytes and its windows in hash order.
+
+    Windows are WINDOW_BYTES wide; a shorter text has one window, an empty one none.
+    """
+
+    def __init__(self, text: str):
+        self.hashes = PrefixHashes(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8))
+        self.n = self.hashes.n
+        self.width = min(WINDOW_BYTES, self.n)
+        self.windows = self.hashes.windows(self.width) if self.n else np.zeros(0, np.uint64)
+        self.order = np.argsort(self.windows, kind="stable")  # repeats keep their order, so that common runs stay whole
+        self.ranked = self.windows[self.order]
+
+    def hex(self) -> str:
+        """Hash of the whole text, its length in bytes and its smallest distinct window hashes, 16 digits each."""
+        few = SKETCH_SIZE
+        while len(low := np.unique(self.ranked[:few])) < SKETCH_SIZE and few < len(self.ranked):
+            few *= 4  # many repeated windows
+        whole = self.hashes.spans(np.array([0]), np.array([self.n]))
+        return np.concatenate([whole, np.array([self.n], np.uint64), low[:SKETCH_SIZE]]).astype(">u8").tobytes().hex()
+
+
+def shared_bytes(a: Print, b: Print, head: int) -> int:
+    """How many bytes of a lie in runs of at least a window that b holds too, wherever they stand there.
+
+    head is the length of their common beginning.
+    """
+    if a.width != b.width or not a.n:
+        return 0
+    head = head if head >= a.width else 0
+    first = max(0, head - a.width + 1)  # earlier windows lie in the common beginning
+    windows = a.windows[first:]
+    place = np.minimum(np.searchsorted(b.ranked, windows), len(b.ranked) - 1)
+    start = np.flatnonzero(b.ranked[place] == windows)
+    at = b.order[place[start]]
+    new = np.r_[True, (np.diff(start) != 1) | (np.diff(at) != 1)][: len(start)]  # others continue the run before them
+    start, at = start[new] + first, at[new]
+    end = start + a.hashes.common_extension(start, at, b.hashes)
+    reached = np.maximum.accumulate(np.r_[head, end])[:-1]
+    return head + int(np.maximum(end - np.maximum(start, reached), 0).sum())
+
+
+def likeness(a: Print, b: Print) -> float:
+    """Share of both texts' bytes that lie in common runs of at least a window, 1 for two empty texts."""
+    if not a.n + b.n:
+        return 1.0
+    head = int(a.hashes.common_extension([0], [0], b.hashes)[0])
+    return (shared_bytes(a, b, head) + shared_bytes(b, a, head)) / (a.n + b.n)
 
 
 def fingerprint_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -45,7 +75,9 @@ def fingerprint_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     first half; its last floor(n/2) code points are replaced by the first as many of
     the next document in ascending doc_id (all, if it has fewer; the first document
     follows the last). Null texts are empty, null ids come first, rows with the same
-    id are ordered by text. Returns one row per input row, see RESULT.
+    id are ordered by text. Returns one row per input row, see RESULT. Different texts
+    have different fingerprints; near_edited and near_next are the likeness of the
+    document to its edited text and to the next document.
 
     Documents are dealt into id ranges and read in order inside each range. The first
     document of a range is also sent to the range before it, so every text crosses
@@ -81,7 +113,7 @@ def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, at, edge in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if edge and (waiting is None or waiting[2] != at):
                 continue  # a repeated id at the start of the next range
-            current = sketch(text)
+            current = Print(text)
             if waiting is not None:
                 rows.append(_edited(*waiting[:2], waiting[3], text, current))
             waiting = None if edge else (doc_id, text, at, current)
@@ -92,13 +124,9 @@ def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _edited(doc_id: int | None, text: str, own: np.ndarray, after: str, after_sketch: np.ndarray) -> tuple:
+def _edited(doc_id: int | None, text: str, own: Print, after: str, after_print: Print) -> tuple:
     cut = len(text) // 2
     edited = text[: len(text) - cut] + after[:cut]
-    changed = sketch(edited)
+    changed = Print(edited)
     digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-    return doc_id, len(text), digest, _hex(own), _hex(changed), likeness(own, changed), likeness(own, after_sketch)
-
-
-def _hex(values: np.ndarray) -> str:
-    return values.astype(">u8").tobytes().hex()
+    return doc_id, len(text), digest, own.hex(), changed.hex(), likeness(own, changed), likeness(own, after_print)

@@ -50,7 +50,10 @@ class PrefixHashes:
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the spans [start, end); equal spans have equal hashes wherever they lie."""
-        return mix((self._sums[end] - self._sums[start]) * _powers(_INVERSE, self.n + 1)[start])
+        return mix(self._unmixed(start, end))
+
+    def _unmixed(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self._sums[end] - self._sums[start]) * _powers(_INVERSE, self.n + 1)[start]
 
     def windows(self, width: int) -> np.ndarray:
         """Hash of every window of the given width, by its first position."""
@@ -58,13 +61,14 @@ class PrefixHashes:
             return np.zeros(0, np.uint64)
         return mix((self._sums[width:] - self._sums[:-width]) * _powers(_INVERSE, self.n + 1 - width))
 
-    def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the longest common run that starts at a and at b, by binary search."""
+    def common_extension(self, a: np.ndarray, b: np.ndarray, other: PrefixHashes | None = None) -> np.ndarray:
+        """Length of the longest common run that starts at a and at b (in other, if given), by binary search."""
+        other = other or self
         a, b = np.broadcast_arrays(np.asarray(a, np.int64), np.asarray(b, np.int64))
-        low, high = np.zeros(a.shape, np.int64), self.n - np.maximum(a, b)
+        low, high = np.zeros(a.shape, np.int64), np.minimum(self.n - a, other.n - b)
         while (low < high).any():
             middle = (low + high + 1) // 2
-            same = self.spans(a, a + middle) == self.spans(b, b + middle)
+            same = self._unmixed(a, a + middle) == other._unmixed(b, b + middle)
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
         return low
 

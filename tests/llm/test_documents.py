@@ -147,6 +147,27 @@ def test_edited_texts_take_their_second_half_from_the_next_document(docs):
         assert 0 <= found[i * 3].near_edited <= 1
 
 
+def test_fingerprints_see_single_changes_and_short_shared_passages(spark):
+    rng = random.Random(8)
+    words = [f"{rng.getrandbits(40):x}" for _ in range(9000)]  # made-up texts of about 100,000 bytes
+    changed = [*words[:5000], "changed", *words[5001:]]
+    passage = " ".join(words[700:720])
+    other = " ".join(f"{rng.getrandbits(40):x}" for _ in range(9000)) + passage
+    texts = [" ".join(words), " ".join(changed), other, "ab" * 300 + passage, "short", "short"]
+    found = fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranges=2).orderBy("doc_id").collect()
+    assert len({r.fingerprint for r in found}) == 5
+
+    def shared(a: str, b: str) -> int:
+        known = {b[i : i + 24] for i in range(len(b) - 23)}
+        return len({k for i in range(len(a) - 23) if a[i : i + 24] in known for k in range(i, i + 24)})
+
+    for i, r in enumerate(found[:4]):
+        edited = texts[i][: len(texts[i]) - len(texts[i]) // 2] + texts[i + 1][: len(texts[i]) // 2]
+        for near, b in ((r.near_next, texts[i + 1]), (r.near_edited, edited)):
+            assert near == (shared(texts[i], b) + shared(b, texts[i])) / (len(texts[i]) + len(b))
+    assert found[1].near_next > 0 and found[4].near_next == 1
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (near_duplicate_groups, remove_repeated_spans, pack_documents, shard_documents, fingerprint_edits):
