@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kpiguard.llm.jobs import HELD_OUT_FOLD, TOXIC_SCORE
 from kpiguard.llm.mixing import mix_sources, source_sizes, tempered_weights
-from kpiguard.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
+from kpiguard.llm.near_duplicates import keep_one_of_each
 from kpiguard.llm.packing import pack_documents
 from kpiguard.llm.repeated_spans import remove_repeated_spans
 from kpiguard.llm.toxicity import fit_toxicity, score_toxicity
@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    return keep_one_of_each(docs, near_duplicate_groups(docs))
+    return keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

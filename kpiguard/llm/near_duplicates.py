@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiguard.llm.components import connected_components
@@ -69,10 +69,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     )
 
 
-def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Only the documents with the smallest id of their group; all columns are kept."""
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"] == F.col("_kept"), "left_semi")
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """One row of every group of near-duplicates, the one with the smallest doc_id; all columns are kept.
+
+    Ids may be null or repeated: rows are told apart by a hash of id and text, which does
+    not depend on their order, and of rows that agree in both one stays. Texts without
+    words are in no group, so all their rows stay.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), width, percent)
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id", (F.col("n_shingles") == 0).alias("_alone")).distinct()
+    rows = groups.join(keyed.select("_key", "doc_id").distinct(), "_key")
+    first = F.min_by(F.struct("_key", "_alone"), F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_key"))
+    kept = rows.groupBy("component_id", "_alone").agg(first.alias("first")).select("first.*")
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    found = keyed.join(kept.hint("shuffle_hash"), "_key").withColumn("_place", place)
+    return found.where(F.col("_alone") | (F.col("_place") == 1)).select(*docs.columns)
 
 
 def _each_block(width: int, make: Callable[..., dict]) -> Callable:

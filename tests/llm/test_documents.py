@@ -62,9 +62,10 @@ def test_near_duplicates_match_comparing_all_pairs(docs):
                     changed = True
     found = near_duplicate_groups(docs.where("doc_id IS NOT NULL"))
     assert sorted(map(tuple, found.collect())) == sorted((r[0], len(sets[r[0]]), group[r[0]]) for r in rows)
-    kept = keep_one_of_each(docs, found)
+    kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(group.values())
+    # one row each, also of the repeated row, and the row without an id
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [*set(group.values()), None]))
 
 
 def test_repeated_spans_match_counting_all_strings(docs):
