@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
@@ -30,6 +31,29 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Licensed under the GPL version 2",
     ],
+    "LGPL": [
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "Licensed under the LGPL version 3",
+    ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "Licensed under the AGPL version 3",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License",
+        "Licensed under the ISC License",
+    ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "Released under the Unlicense",
+    ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Released under the BSD 3-Clause License",
@@ -45,6 +69,7 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
     ],
 }
+DISTINCTIVE = ["Lesser", "Affero"]  # without these a notice is one of another family
 
 
 @dataclass(frozen=True)
@@ -72,6 +97,50 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "")
 
 
+def _notice_words(notice: str) -> list[str]:
+    return re.findall("[a-z0-9]+", notice.lower())
+
+
+def _notice_pairs(notice: str) -> list[str]:
+    """The distinct word_pairs of a notice."""
+    found = _notice_words(notice)
+    return list(dict.fromkeys([*map(" ".join, zip(found, found[1:], strict=False)), found[-1]]))
+
+
+def _telling_pairs(least_overlap: float) -> str:
+    """Pattern that every lower-case text with least_overlap of any notice's word pairs matches; long pairs first."""
+    chosen: set[str] = set()
+    for notice in (n for texts in NOTICES.values() for n in texts):
+        pairs = sorted(_notice_pairs(notice), key=lambda p: (-len(p), p))
+        for pair in pairs:
+            if len(set(pairs) - chosen) < least_overlap * len(pairs):
+                break
+            chosen.add(pair)
+    return "(?<![a-z0-9])(?:" + "|".join(p.replace(" ", "[^a-z0-9]+") for p in sorted(chosen)) + ")(?![a-z0-9])"
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Lines that are not blank, each alone and joined with those that a notice may continue on.
+
+    A line goes on with the next one when the words on both sides of the break follow
+    each other in a notice, directly or with one word between them. block identifies
+    lines that belong together, whole marks their joined text.
+    """
+    found = [_notice_words(n) for texts in NOTICES.values() for n in texts]
+    follow = sorted({f"{a} {b}" for w in found for step in (1, 2) for a, b in zip(w, w[step:], strict=False)})
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    lines = lines.withColumn("words", words(F.col("text")))
+    order = Window.partitionBy("row").orderBy("paragraph")
+    across = F.concat_ws(" ", F.lag(F.element_at("words", -1)).over(order), F.element_at("words", 1))
+    lines = lines.withColumn("starts", ~across.isin(follow)).where(F.trim("text") != "")
+    lines = lines.withColumn("first", F.max(F.when(F.col("starts"), F.col("paragraph"))).over(order))
+    blocks = lines.groupBy("row", "first").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("paragraph", "text", F.lit(False).alias("whole")))).alias("parts"))
+    joined = F.struct(F.col("first").alias("paragraph"), F.array_join("parts.text", "\n").alias("text"), F.lit(True).alias("whole"))
+    parts = F.when(F.size("parts") > 1, F.concat("parts", F.array(joined))).otherwise(F.col("parts"))
+    return blocks.select("doc_id", F.struct("row", "first").alias("block"), F.explode(parts).alias("part")).select("doc_id", "block", "part.*")
+
+
 def _vectors(rows: DataFrame) -> DataFrame:
     terms = rows.withColumn("terms", words(F.col("text"))).withColumn("terms", F.concat("terms", word_pairs(F.col("terms"))))
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms).drop("terms")
@@ -89,7 +158,7 @@ def fit_licenses(docs: DataFrame, copies: int = 40, ordinary: int = 4_000) -> Li
     families = [UNKNOWN, *NOTICES]
     notices = spark.createDataFrame([(float(families.index(f)), n) for f, texts in NOTICES.items() for n in texts], "label double, text string")
     copied = notices.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-    kept = F.filter(F.split("text", " "), lambda w, i: F.pmod(F.xxhash64("copy", i, w), F.lit(10)) > 0)
+    kept = F.filter(F.split("text", " "), lambda w, i: (F.pmod(F.xxhash64("copy", i, w), F.lit(10)) > 0) | w.isin(DISTINCTIVE))
     worn = copied.select("label", F.array_join(kept, " ").alias("text"), "copy")
     plain = (
         paragraphs(docs).where(~F.lower("text").rlike("licen[sc]e|copyright|permi")).select("text")
@@ -112,22 +181,28 @@ def find_licenses(docs: DataFrame, model: LicenseModel, least_overlap: float = 0
     """Paragraphs that name a licence: doc_id, paragraph, family, probability, overlap and text.
 
     docs needs doc_id and text; other columns are ignored, null and blank texts have no
-    paragraphs, repeated rows are reported each. A paragraph counts when the
-    classifier believes in a family at the model's threshold and at least least_overlap
-    of the word pairs of one of the family's notices occur in it.
+    paragraphs, repeated rows are reported each. A paragraph is a line, or several lines
+    over which a notice is wrapped; its number is that of its first line. It counts when
+    the classifier believes in a family at the model's threshold and at least
+    least_overlap of the word pairs of one of the family's notices occur in it. Joined
+    lines are reported instead of a single one if they hold more of a notice.
     """
-    scored = model.classifier.transform(_vectors(paragraphs(docs))).where("prediction > 0")
+    likely = docs.where(F.lower("text").rlike(_telling_pairs(least_overlap)))
+    pairs = F.col("pairs")
+    shared = lambda notice: F.size(F.array_intersect(F.array(*map(F.lit, _notice_pairs(notice))), pairs)) / len(_notice_pairs(notice))
+    overlaps = F.array(*(F.array_max(F.array(*map(shared, NOTICES[f]))) for f in model.families[1:]))
+    texts = _wrapped(likely).withColumn("pairs", word_pairs(words(F.col("text")))).withColumn("overlaps", overlaps).drop("pairs")
+    scored = model.classifier.transform(_vectors(texts.where(F.array_max("overlaps") >= least_overlap))).where("prediction > 0")
+    number = F.col("prediction").cast("int")
     scored = scored.select(
-        "doc_id", "paragraph", "text", F.array_max(vector_to_array("probability")).alias("probability"),
-        F.element_at(F.array(*map(F.lit, model.families)), F.col("prediction").cast("int") + 1).alias("family"),
-    ).where(F.col("probability") >= model.threshold)
-    pairs = word_pairs(words(F.col("text")))
-    overlaps = F.lit(0.0)
-    for family, texts in NOTICES.items():
-        for notice in texts:
-            known = F.array_distinct(word_pairs(words(F.lit(notice))))
-            shared = F.size(F.array_intersect(known, pairs)) / F.size(known)
-            overlaps = F.greatest(overlaps, F.when(F.col("family") == family, shared).otherwise(0.0))
-    return scored.withColumn("overlap", overlaps).where(F.col("overlap") >= least_overlap).select(
-        "doc_id", "paragraph", "family", "probability", "overlap", "text"
-    )
+        "doc_id", "paragraph", F.element_at(F.array(*map(F.lit, model.families)), number + 1).alias("family"),
+        F.array_max(vector_to_array("probability")).alias("probability"), F.element_at("overlaps", number).alias("overlap"), "text", "block", "whole",
+    ).where((F.col("probability") >= model.threshold) & (F.col("overlap") >= least_overlap))
+    block = Window.partitionBy("block")
+    single = F.when(~F.col("whole"), F.col("overlap"))
+    scored = scored.withColumns({
+        "lines": F.count(single).over(block), "best": F.coalesce(F.max(single).over(block), F.lit(0.0)),
+        "joined": F.coalesce(F.max(F.when(F.col("whole"), F.col("overlap"))).over(block), F.lit(0.0)),
+    })
+    better = (F.col("lines") < 2) & (F.col("joined") > F.col("best"))  # several lines with a notice each stay apart
+    return scored.where(F.col("whole") == better).select("doc_id", "paragraph", "family", "probability", "overlap", "text")

@@ -109,3 +109,22 @@ def test_license_notices_are_found_and_other_lines_are_not(spark):
     docs = spark.createDataFrame(plain + [(i, f"{plain[i - 900][1]}\n{t}") for i, (t, _) in notices.items()] + [(999, None), (998, "")], "doc_id long, text string")
     found = find_licenses(docs, fit_licenses(docs)).collect()
     assert {(r.doc_id, r.family, r.paragraph) for r in found} == {(i, f, 5) for i, (_, f) in notices.items()}
+
+
+def test_wrapped_notices_and_further_families_are_found(spark):
+    rng = random.Random(6)
+    words = ["river", "stone", "under", "the", "version", "work", "of", "software", "and", "green", "house"]
+    plain = [(i, "\n".join(" ".join(rng.choices(words, k=9)) for _ in range(5))) for i in range(200)]
+    # Made-up documents around notices that are wrapped as in source files.
+    notices = [
+        ("GPL", " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by"),
+        ("LGPL", "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General\n# Public License"),
+        ("AGPL", "Licensed under the AGPL version 3"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that"),
+        ("EPL", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0"),
+        ("Unlicense", "This is free and unencumbered software\nreleased into the public domain."),
+        ("MIT", "Released under the MIT License."),
+    ]
+    docs = spark.createDataFrame(plain + [(900 + i, f"green house\n\n{t}\n\nriver") for i, (_, t) in enumerate(notices)], "doc_id long, text string")
+    found = find_licenses(docs, fit_licenses(docs)).collect()
+    assert sorted((r.doc_id, r.family, r.paragraph, r.text) for r in found) == [(900 + i, f, 2, t) for i, (f, t) in enumerate(notices)]
