@@ -11,6 +11,7 @@ from kpiguard.llm.licenses import find_licenses, fit_licenses
 from kpiguard.llm.mixing import mix_sources, source_sizes, tempered_weights
 from kpiguard.llm.near_duplicates import near_duplicate_groups
 from kpiguard.llm.packing import pack_documents
+from kpiguard.llm.quality import fit_quality, judge_quality
 from kpiguard.llm.repeated_spans import remove_repeated_spans
 from kpiguard.llm.sharding import shard_documents
 from kpiguard.llm.toxicity import fit_toxicity, fold, score_toxicity
@@ -94,3 +95,10 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of the documents that names a licence, with the licence's family."""
     docs = _read(spark, tables_dir, "documents")
     return find_licenses(docs, fit_licenses(docs))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep, by counts and by how much they read like documents labelled good."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    trusted = _read(spark, tables_dir, "labels").where("quality = 1")
+    return judge_quality(docs, fit_quality(docs, trusted))
