@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from kpiguard.llm.hashing import SPACES, text_blocks
 
 MIN_REPEATS = 4
 MIN_WORDS = 6
-FOUND = StructType.fromDDL("runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string")
+RUN = StructType().add("start", LongType()).add("length", LongType()).add("period", LongType())
+FOUND = StructType().add("runs", ArrayType(RUN)).add("collapsed", StringType())
 
 
 def split_block(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
