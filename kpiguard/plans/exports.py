@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from kpiguard.operators.history import best_rows, history_problems, history_window_scan
 from kpiguard.operators.job_runs import bulk_load_lines
+from kpiguard.plans.populate import OUTPUT_COLUMNS
 from kpiguard.sinks.tables import export_csv, export_text
 
 WINDOW_EXPORT_SCHEMA = StructType([
@@ -63,4 +64,4 @@ def repair_history(history: DataFrame, path: str, quarantine_path: str) -> DataF
     kept, removed = best_rows(history)
     removed.write.parquet(quarantine_path)
     kept.write.parquet(path)
-    return history.sparkSession.read.schema(kept.schema).parquet(path)
+    return history.sparkSession.read.schema(kept.schema).parquet(path).select(*OUTPUT_COLUMNS, "insert_time", "n_removed")

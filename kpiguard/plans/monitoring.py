@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from kpiguard.operators.detector import DEFAULTS, DetectorSettings, detect_anomalies, detect_range
 from kpiguard.operators.reports import alert_digest
-from kpiguard.plans.populate import populate_kpi_day, read_history
+from kpiguard.plans.populate import populate_kpi_day
 from kpiguard.schemas import VERDICT_COLUMNS
+from kpiguard.sinks.history_store import read_history
 from kpiguard.sinks.tables import day_range, replace_days, stage, table_exists
 from kpiguard.sources.tables import Tables
 
@@ -46,7 +47,8 @@ def write_verdict_history(history: DataFrame, params: DataFrame | None, first: d
         replace_days(verdicts.where(F.col("check_day").isin(chunk)), table_path, "check_day", chunk)
     # The schema is given, so a range without any verdict reads back as an empty table.
     schema = detect_range(history, first, first, params, settings).select(*VERDICT_COLUMNS).schema
-    return spark.read.schema(schema).parquet(table_path).where(F.col("check_day").between(F.lit(first), F.lit(last)))
+    stored = spark.read.schema(schema).parquet(table_path).select(*VERDICT_COLUMNS)
+    return stored.where(F.col("check_day").between(F.lit(first), F.lit(last)))
 
 
 def daily_monitor_run(tables: Tables, history_path: str, run_date: dt.date | None = None,

@@ -438,7 +438,6 @@ LOOKUP_CATALOG_SQL = ("SELECT domain, parent, code, arg_max(label, line_no) AS l
                       + "\nUNION ALL\n".join(_parts) + "\n) GROUP BY domain, parent, code")
 
 _NAMES = list(KPI_SQL)
-_POPULATED = [n for n in _NAMES if n != "EVENTS_VIEWS"]
 
 RECOMPUTE_RANGE = "(SELECT min(report_day) AS lo, max(report_day) AS hi FROM kpi_history)"
 KPI_RECOMPUTE_DRIFT_SQL = f"""WITH r AS ({RECOMPUTE_RANGE}),
@@ -462,14 +461,14 @@ WHERE s.kpi IS NULL OR f.kpi IS NULL OR s.stored_value IS DISTINCT FROM f.recomp
 
 def _populated_rows(first: str, last: str) -> str:
     return f"""SELECT dt_day, kpi, variation, value, false AS anomaly, dt_day AS report_day
-FROM ({_all_kpis(_POPULATED)}) WHERE dt_day BETWEEN {first} AND {last}"""
+FROM ({_all_kpis(_NAMES)}) WHERE dt_day BETWEEN {first} AND {last} AND variation IS NOT NULL AND value IS NOT NULL"""
 
 
 POPULATE_KPI_DAY_SQL = _populated_rows(LATEST_REPORT_DAY, LATEST_REPORT_DAY)
 BACKFILL_KPI_PERIOD_SQL = _populated_rows(f"{LATEST_REPORT_DAY} - 2", LATEST_REPORT_DAY)
 
 _DAILY_HISTORY = f"""SELECT dt_day, kpi, variation, value, anomaly, report_day FROM kpi_history
-WHERE kpi <> 'EVENTS_VIEWS' AND NOT (report_day = {LATEST_REPORT_DAY} AND kpi IN ({_quoted(_POPULATED)}))
+WHERE NOT (report_day = {LATEST_REPORT_DAY} AND kpi IN ({_quoted(_NAMES)}))
 UNION ALL
 {_populated_rows(LATEST_REPORT_DAY, LATEST_REPORT_DAY)}"""
 DAILY_MONITOR_RUN_SQL = detector_ctes(_DAILY_HISTORY, f"SELECT {LATEST_REPORT_DAY} AS check_day") + VERDICT_SELECT

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiguard.plans.populate import OUTPUT_COLUMNS, conform_history_rows, run_timestamp, store_slices
+from kpiguard.plans.populate import OUTPUT_COLUMNS, conform_history_rows, run_timestamp
 from kpiguard.schemas import KPI_HISTORY
+from kpiguard.sinks.history_store import slices_of, store_run
 from kpiguard.sinks.tables import day_range, stage
 from kpiguard.sources.external import jdbc_query_source, sql_kpi_source
 from kpiguard.sources.tables import Tables
@@ -74,14 +75,13 @@ def user_kpi_result(tables: Tables, definition: KpiDefinition, day: dt.date) ->
 
 def populate_user_kpis(tables: Tables, history_path: str, first: dt.date, last: dt.date,
                        definitions: Sequence[KpiDefinition] = EXAMPLES, selected: Iterable[str] | None = None,
-                       ignored: Iterable[str] | None = None, run_time: dt.datetime | None = None,
-                       quarantine_path: str | None = None) -> DataFrame:
+                       ignored: Iterable[str] | None = None, run_time: dt.datetime | None = None) -> DataFrame:
     """Runs the chosen definitions for every day of [first, last] and replaces their history slices.
 
     Names are chosen as for the built-in KPIs: ``selected`` or ``ignored``, not
     both. ``report_day`` is the day a definition ran for, whatever day its rows
     carry. A failing text fails the run before anything is written. Returns the
-    rows written; see ``store_slices`` for empty results and rows with nulls.
+    rows written; see ``store_run`` for empty results and rows with nulls.
     """
     if selected is not None and ignored is not None:
         raise ValueError("give selected or ignored KPI names, not both")
@@ -103,5 +103,5 @@ def populate_user_kpis(tables: Tables, history_path: str, first: dt.date, last:
              for i in range(0, len(days), DAYS_PER_JOB)]
     if len(parts) > 1:
         parts = [stage(part) for part in parts]
-    return store_slices(reduce(DataFrame.unionByName, parts), history_path, [d.name for d in chosen], first, last,
-                        quarantine_path)
+    slices = slices_of(tables.spark, first, last, [d.name for d in chosen])
+    return store_run(reduce(DataFrame.unionByName, parts), history_path, slices).select(*OUTPUT_COLUMNS)

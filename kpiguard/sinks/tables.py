@@ -90,28 +90,6 @@ def replace_days(new_rows: DataFrame, path: str, day_col: str, days: Iterable[dt
     return staged
 
 
-def replace_slices(staged: DataFrame, path: str, keys: list[str], slices: list[tuple[dt.date, str]]) -> None:
-    """Replaces the given (day, name) slices of a table partitioned by the two keys.
-
-    The new rows come staged (see ``stage``): they are read twice, and whatever
-    could fail in them has to fail before the table changes. Only partitions of
-    the given slices are written: those with new rows are overwritten in one
-    job, those without any are emptied. A rerun after a stop therefore
-    completes the same table.
-    """
-    spark = staged.sparkSession
-    (staged.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
-    filled = {tuple(r) for r in staged.select(*keys).distinct().collect()}
-    days, names = ({s[i] for s in slices} for i in (0, 1))
-    stored = spark.read.schema(staged.schema).parquet(path).where(F.col(keys[0]).isin(*days) & F.col(keys[1]).isin(*names))
-    stale = {tuple(r) for r in stored.select(*keys).distinct().collect()} & set(slices) - filled
-    empty = spark.createDataFrame([], StructType([f for f in staged.schema.fields if f.name not in keys]))
-    escaped = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    for day, name in sorted(stale):
-        empty.write.mode("overwrite").parquet(f"{path}/{keys[0]}={day.isoformat()}/{keys[1]}={escaped(name)}")
-
-
 def append_rows(rows: DataFrame, path: str, keys: str | list[str]) -> None:
     """Appends rows to a table partitioned by the given columns without touching stored rows."""
     rows.write.mode("append").partitionBy(*([keys] if isinstance(keys, str) else keys)).parquet(path)

@@ -11,6 +11,8 @@ from kpiguard.operators.history import history_matrix
 from kpiguard.plans import monitoring, populate
 from kpiguard.plans.exports import export_history_window
 from kpiguard.schemas import KPI_HISTORY
+from kpiguard.sinks import history_store
+from kpiguard.sinks.history_store import create_history, read_history
 from kpiguard.sources.tables import Tables
 
 D = dt.date(2025, 4, 10)
@@ -45,24 +47,33 @@ def test_matrix_fails_on_conflicting_rows(spark, column):
         history_matrix(spark.createDataFrame(rows, KPI_HISTORY), D, column).collect()
 
 
-def test_a_rerun_completes_a_stopped_backfill(spark, tmp_path):
+def test_a_stopped_run_changes_nothing_and_its_rerun_completes(spark, tmp_path, monkeypatch):
     t = make_tables(spark, str(tmp_path), [content(day(1), "Desktop", 5), content(day(0), "Desktop", 9)])
     path = str(tmp_path / "history")
     other = [(day(n), "OTHER", "v", 1, False, T0, day(n)) for n in (0, 1)]
     gone = [(day(1), "SELLERS_BY_PLATFORM", "old", 1, False, T0, day(1))]
-    spark.createDataFrame(other + gone, KPI_HISTORY).write.partitionBy("report_day", "kpi").parquet(path)
-    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "history").rglob("kpi=OTHER/*.parquet")}
+    before = create_history(spark.createDataFrame(other + gone, KPI_HISTORY), path).collect()
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "history").rglob("*.parquet")}
     run = lambda: populate.backfill_kpi_period(t, path, day(1), D, ["NAA_BY_PLATFORM", "SELLERS_BY_PLATFORM"], run_time=T0)
-    read = lambda: sorted(map(tuple, populate.read_history(spark, path).collect()))
+    read = lambda: sorted(map(tuple, read_history(spark, path).collect()))
+    with monkeypatch.context() as m:
+        # The run stops after its rows are written and before they count.
+        m.setattr(history_store, "read_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run()
+    assert read() == sorted(map(tuple, before))
     run()
     clean = read()
     assert len(clean) == 6 and all(row[2] != "old" for row in clean)
-    # A stop between the removal of a slice and its replacement leaves the slice without files.
-    for f in (tmp_path / "history" / f"report_day={D}" / "kpi=NAA_BY_PLATFORM").iterdir():
-        f.unlink()
     run()
     assert read() == clean
-    assert files == {f: f.stat().st_mtime_ns for f in (tmp_path / "history").rglob("kpi=OTHER/*.parquet")}
+    assert files.items() <= {f: f.stat().st_mtime_ns for f in (tmp_path / "history").rglob("*.parquet")}.items()
+
+
+def test_a_run_writes_few_files(spark, tmp_path):
+    rows = [(day(n), f"K{k}", "v", k, False, T0, day(n)) for n in range(60) for k in range(30)]
+    create_history(spark.createDataFrame(rows, KPI_HISTORY).repartition(40), str(tmp_path / "history"))
+    assert len(list((tmp_path / "history").rglob("*.parquet"))) <= 10
 
 
 def make_tables(spark, folder, rows):
@@ -92,17 +103,15 @@ def test_drift_reports_each_kind_of_mismatch(spark, tmp_path):
 
 
 def test_daily_run_checks_the_stored_history_when_populating_fails(spark, tmp_path):
-    # Made-up content rows: the check day has a row without a platform, so populating fails.
-    rows = [content(day(i), "Desktop", 10 + i) for i in range(1, 12)] + [content(D, None, 3)]
-    t = make_tables(spark, str(tmp_path / "tables"), rows)
+    # The visits table is missing, so its KPI cannot be computed.
+    t = make_tables(spark, str(tmp_path / "tables"), [content(D, "Desktop", 3)])
     stored = [(day(i), "NAA_BY_PLATFORM", "NAA - Desktop", 10 + i, False, T0, day(i)) for i in range(1, 12)]
     stored.append((D, "NAA_BY_PLATFORM", "NAA - Desktop", 40, False, T0, D))
     path = str(tmp_path / "history")
-    spark.createDataFrame(stored, KPI_HISTORY).write.partitionBy("report_day", "kpi").parquet(path)
-    before = sorted(tuple(r) for r in spark.read.parquet(path).collect())
-    verdicts = monitoring.daily_monitor_run(t, path, D + dt.timedelta(days=1), selected=["NAA_BY_PLATFORM"],
+    create_history(spark.createDataFrame(stored, KPI_HISTORY), path)
+    verdicts = monitoring.daily_monitor_run(t, path, D + dt.timedelta(days=1), selected=["NAA_BY_PLATFORM", "VISITS"],
                                             digest_path=str(tmp_path / "digest")).collect()
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == before
+    assert sorted(tuple(r) for r in read_history(spark, path).collect()) == sorted(stored)
     assert [(v.check_day, v.actual, v.is_anomaly) for v in verdicts] == [(D, 40, True)]
     assert spark.read.parquet(str(tmp_path / "digest")).count() == 1
 
