@@ -102,6 +102,24 @@ def _pairs_frame(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataF
     return spark.createDataFrame(rows, "kpi string, variation string")
 
 
+def series_cells(rows: DataFrame, first_day: dt.date, last_day: dt.date, params: DataFrame | None,
+                 settings: DetectorSettings, silenced: Iterable[tuple[str, str]] = (),
+                 keep_silenced: bool = False) -> DataFrame:
+    """History cells of a range of report days with their KPI's settings.
+
+    Silenced series are left out or, with ``keep_silenced``, marked in a column ``silenced``.
+    """
+    cells = _attach_settings(history_cells(rows, first_day, last_day), kpi_settings(params), settings)
+    pairs = list(silenced)
+    if pairs:
+        quiet = broadcast_if_bounded(_pairs_frame(rows.sparkSession, pairs), row_bound=len(pairs))
+        if keep_silenced:
+            return cells.join(quiet.withColumn("silenced", F.lit(True)), ["kpi", "variation"], "left") \
+                .withColumn("silenced", F.coalesce("silenced", F.lit(False)))
+        return cells.join(quiet, ["kpi", "variation"], "left_anti")
+    return cells.withColumn("silenced", F.lit(False)) if keep_silenced else cells
+
+
 def detection_grid(
     history: DataFrame,
     first_check: dt.date,
@@ -134,18 +152,7 @@ def detection_grid(
     axis = broadcast_if_bounded(day_axis(rows, first_check, last_check, lookback),
                                 row_bound=n_checks * (lookback + 1))
 
-    cells = history_cells(rows, first_day, last_check)
-    cells = _attach_settings(cells, kpi_settings(params), settings)
-    pairs = list(silenced)
-    if pairs:
-        quiet = broadcast_if_bounded(_pairs_frame(spark, pairs), row_bound=len(pairs))
-        if keep_silenced:
-            cells = cells.join(quiet.withColumn("silenced", F.lit(True)), ["kpi", "variation"], "left") \
-                .withColumn("silenced", F.coalesce("silenced", F.lit(False)))
-        else:
-            cells = cells.join(quiet, ["kpi", "variation"], "left_anti")
-    elif keep_silenced:
-        cells = cells.withColumn("silenced", F.lit(False))
+    cells = series_cells(rows, first_day, last_check, params, settings, silenced, keep_silenced)
     carried = ["tolerance", "seasonality", "history_length"] + (["silenced"] if keep_silenced else [])
 
     # The one shuffle of the detector: all later steps are keyed by the series.

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiguard.operators.detector import DEFAULTS, DetectorSettings, detect_anomalies, detect_range
+from kpiguard.operators.flag_replay import replay_alerts
 from kpiguard.operators.reports import alert_digest
 from kpiguard.plans.populate import populate_kpi_day
 from kpiguard.schemas import VERDICT_COLUMNS
-from kpiguard.sinks.history_store import read_history
+from kpiguard.sinks.history_store import read_history, store_run
 from kpiguard.sinks.tables import day_range, replace_days, stage, table_exists
 from kpiguard.sources.tables import Tables
 
@@ -76,3 +77,24 @@ def daily_monitor_run(tables: Tables, history_path: str, run_date: dt.date | Non
         verdicts = stage(verdicts)
         alert_digest(verdicts).write.mode("overwrite").parquet(digest_path)
     return verdicts
+
+
+def backfill_flags(history_path: str, first: dt.date, last: dt.date, params: DataFrame,
+                   settings: DetectorSettings = DEFAULTS, selected: Iterable[str] | None = None,
+                   ignored: Iterable[str] | None = None, silenced: Iterable[tuple[str, str]] = ()) -> DataFrame:
+    """Replays the checks of [first, last] and flags every anomaly in the stored history.
+
+    Later checks, in this replay and in the future, no longer train on the flagged days. Only the slices
+    that get a new flag are written again, with all their rows and values; flags already set stay.
+    Returns the alerts (see ``replay_alerts``).
+    """
+    history = read_history(params.sparkSession, history_path)
+    # Staged, because flags are set by the same alerts that are returned.
+    alerts = stage(replay_alerts(history, first, last, params, settings, selected, ignored, silenced))
+    found = alerts.where("flagged").select("kpi", "variation", F.col("target_day").alias("report_day")).distinct()
+    slices = found.select("report_day", "kpi").distinct()
+    rows = history.join(slices, ["report_day", "kpi"], "left_semi") \
+        .join(found.withColumn("found", F.lit(True)), ["report_day", "kpi", "variation"], "left") \
+        .withColumn("anomaly", F.col("anomaly") | F.coalesce("found", F.lit(False)))
+    store_run(rows, history_path, slices)
+    return alerts
