@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from kpiguard.functions.columns import calendar_columns as add_calendar_columns
 from kpiguard.operators import catalog, job_runs as runs, kpis, reports, text_tables
 from kpiguard.operators.detector import DEFAULTS, DetectorSettings, detect_range, detection_grid, fit_forecasts, verdict_rows
+from kpiguard.operators import job_trends
+from kpiguard.operators import level_shifts as shifts
+from kpiguard.operators.listing_reach import listing_reach as reach
 from kpiguard.operators.history import history_matrix, history_problems, missing_report_days as missing_days
 from kpiguard.operators.history import stale_series
 from kpiguard.operators.history import history_window_scan as window_scan
@@ -143,6 +146,13 @@ def approx_distinct_bulk_listed(spark: SparkSession, tables_dir: str, first: dt.
         .withColumnRenamed("n_ads", "n_ads_approx")
 
 
+def listing_reach(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None):
+    """Different ads and sellers bulk-listed within the last 1, 7 and 28 days, for every day and platform."""
+    t = Tables(spark, tables_dir)
+    lo, hi = _span(t.bulk_listings, "list_time")
+    return reach(t.ads, t.bulk_listings, first or lo, last or hi)
+
+
 # Detector checks and backtests.
 
 def detect_anomalies(spark: SparkSession, tables_dir: str, check_day: dt.date | None = None,
@@ -315,6 +325,14 @@ def stale_series_report(spark: SparkSession, tables_dir: str, check_day: dt.date
     return stale_series(t.kpi_history, _check_day(t, check_day), selected)
 
 
+def kpi_level_shifts(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+                     selected: Iterable[str] | None = None, tolerance: float = DEFAULTS.tolerance):
+    """Days on which a KPI series moved to a new level for good."""
+    t = Tables(spark, tables_dir)
+    lo, hi = _check_range(t, first, last)
+    return shifts.level_shifts(t.kpi_history, t.kpi_params, lo, hi, selected, tolerance)
+
+
 def missing_report_days(spark: SparkSession, tables_dir: str, first: dt.date | None = None,
                         last: dt.date | None = None):
     """Report days inside each KPI's active span on which nothing was stored for it."""
@@ -355,6 +373,19 @@ def job_runs_latest(spark: SparkSession, tables_dir: str, n: int = 10_000, first
     return runs.flatten_runs(runs.latest_runs(records, n))
 
 
+def job_slowdowns(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None):
+    """Run durations of each job in the last week beside those of the four weeks before, for every day."""
+    records = Tables(spark, tables_dir).job_history
+    lo, hi = _span(records, "date_started")
+    return job_trends.job_slowdowns(runs.distinct_runs(records), first or lo, last or hi)
+
+
+def missing_day_causes(spark: SparkSession, tables_dir: str):
+    """The scheduler jobs that had failed or were unfinished when the values of a missing KPI day were due."""
+    t = Tables(spark, tables_dir)
+    return job_trends.missing_day_causes(t.kpi_history, t.job_history)
+
+
 def job_run_stats(spark: SparkSession, tables_dir: str):
     """Daily runs, failures and duration totals per project and job."""
     return runs.run_stats(runs.distinct_runs(Tables(spark, tables_dir).job_history))

@@ -486,8 +486,37 @@ SQL_KPI_SOURCE_SQL = f"SELECT * FROM ({KPI_SQL['NAA']}) WHERE dt_day = {LATEST_R
 
 JDBC_QUERY_SOURCE_SQL = "SELECT kpi, tolerance, seasonality, history_length FROM kpi_params"
 
+LISTING_REACH_SQL = f"""WITH listed AS (
+  SELECT DISTINCT CAST(bl.list_time AS DATE) AS day, {PLATFORM_CASE.format(c='ad.platform_id_fk')} AS platform, ad.ad_id_pk,
+    ad.seller_id_fk
+  FROM bulk_listings bl JOIN ads ad ON TRY_CAST(trim(bl.ad_id_nk) AS BIGINT) = ad.ad_id_nk
+  WHERE ad.platform_id_fk IN (1, 2, 7, 8) AND bl.list_time IS NOT NULL
+), days AS (
+  SELECT CAST(unnest(generate_series(min(list_time)::DATE, max(list_time)::DATE, INTERVAL 1 DAY)) AS DATE) AS report_day FROM bulk_listings
+), both_ways AS (SELECT * FROM listed UNION ALL SELECT day, NULL, ad_id_pk, seller_id_fk FROM listed)
+SELECT report_day, platform, """ + ", ".join(
+    f"CAST(count(DISTINCT {c}) FILTER (WHERE day > report_day - {n}) AS BIGINT) AS {name}_{n}"
+    for name, c in (("ads", "ad_id_pk"), ("sellers", "seller_id_fk")) for n in (1, 7, 28)) + """
+FROM days JOIN both_ways ON day BETWEEN report_day - 27 AND report_day GROUP BY report_day, platform"""
+
+MISSING_DAY_CAUSES_SQL = f"""WITH missing AS ({MISSING_REPORT_DAYS_SQL}),
+due AS (SELECT kpi, report_day, CAST(report_day + 1 AS TIMESTAMP) + INTERVAL '10 hours 30 minutes' AS due FROM missing),
+last_runs AS (
+  SELECT d.kpi, d.report_day, d.due, j.*, rank() OVER (PARTITION BY d.kpi, d.report_day, j.project_name, j.title ORDER BY date_started DESC) AS r
+  FROM due d JOIN job_history j ON j.date_started BETWEEN d.due - INTERVAL 24 HOURS AND d.due
+), causes AS (
+  SELECT kpi, report_day, project_name, title, max(date_started) AS last_start,
+    bool_or(status NOT IN ('succeeded', 'running')) AS failed, bool_or(date_ended IS NULL OR date_ended > due) AS unfinished
+  FROM last_runs WHERE r = 1 GROUP BY kpi, report_day, project_name, title
+)
+SELECT m.kpi, m.report_day, c.project_name, c.title AS job_name, c.last_start,
+  CASE WHEN failed THEN 'failed' WHEN unfinished THEN 'unfinished' END AS problem
+FROM missing m LEFT JOIN causes c ON c.kpi = m.kpi AND c.report_day = m.report_day AND (failed OR unfinished)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "listing_reach": LISTING_REACH_SQL,
+    "missing_day_causes": MISSING_DAY_CAUSES_SQL,
     **{f"kpi_{n.lower()}": sql for n, sql in KPI_SQL.items()},
     "ads_class_counts": ADS_CLASS_COUNTS_SQL,
     "bulk_listed_ads": BULK_LISTED_ADS_SQL,
