@@ -78,6 +78,47 @@ def new_alerts(verdicts: DataFrame, stored_verdicts: DataFrame) -> DataFrame:
         *SERIES, "actual", "expected", "is_new", "previous_alert_day")
 
 
+def alert_incidents(stored_verdicts: DataFrame) -> DataFrame:
+    """Merges the daily alerts of each series into incidents.
+
+    An incident is a longest run of alerting check days of one series that no verdict without an alert
+    interrupts; days without a verdict neither end it nor count. ``ongoing``: the series has no later
+    verdict. ``n_series``: series with an incident that covers first_day, this one included. Repeated
+    verdicts count once, and one with an alert outweighs others of its day.
+    """
+    days = stored_verdicts.groupBy(*SERIES).agg(F.max("is_anomaly").alias("alert"))
+    own = Window.partitionBy("kpi", "variation")
+    calm = F.count(F.when(~F.col("alert"), 1)).over(own.orderBy("check_day"))
+    runs = days.select("*", calm.alias("_calm"), F.max("check_day").over(own).alias("_last")).where("alert")
+    incidents = runs.groupBy("kpi", "variation", "_calm").agg(
+        F.min("check_day").alias("first_day"), F.max("check_day").alias("last_day"), F.count("*").alias("n_alerts"),
+        (F.max("check_day") == F.max("_last")).alias("ongoing"))
+    # A series has one incident at a time at most: those begun by a day less those ended before it. One row per day.
+    steps = incidents.select(F.explode(F.array(F.struct(F.col("first_day").alias("day"), F.lit(1).alias("step")), F.struct(
+        F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("step")))).alias("s")).groupBy("s.day").agg(F.sum("s.step").alias("step"))
+    open_on = steps.select(F.col("day").alias("first_day"), F.sum("step").over(Window.orderBy("day")).alias("n_series"))
+    return incidents.join(open_on, "first_day").select(
+        "kpi", "variation", "first_day", "last_day", "n_alerts", "ongoing", "n_series")
+
+
+def alert_quality(verdicts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per KPI, how well the alerts agree with the days that people flagged in the history.
+
+    Counted are fitted verdicts on the check day's own value. ``precision`` is the share of alerts on flagged
+    days, ``recall`` the share of flagged days with an alert; null without any.
+    """
+    counted = verdicts.where(F.col("status").isin(FITTED) & (F.col("target_day") == F.col("check_day")))
+    marks = history.where("anomaly").select(F.col("report_day").alias("check_day"), "kpi", "variation").distinct()
+    judged = counted.select(*SERIES, "is_anomaly").join(marks.withColumn("marked", F.lit(True)), SERIES, "left")
+    marked = F.col("marked").isNotNull()
+    number = lambda condition: F.count(F.when(condition, 1))
+    sums = judged.groupBy("kpi").agg(
+        F.count("*").alias("n_checks"), number(marked & F.col("is_anomaly")).alias("hits"),
+        number(marked & ~F.col("is_anomaly")).alias("missed"), number(~marked & F.col("is_anomaly")).alias("false_alerts"))
+    return sums.select("*", F.try_divide("hits", F.col("hits") + F.col("false_alerts")).alias("precision"),
+                       F.try_divide("hits", F.col("hits") + F.col("missed")).alias("recall"))
+
+
 def alert_digest(verdicts: DataFrame, stale_suffix: bool = False) -> DataFrame:
     """One alert message per check day with alerts.
 

@@ -22,6 +22,7 @@ from kpiguard.operators.detector import DEFAULTS, DetectorSettings, detect_range
 from kpiguard.operators import job_trends
 from kpiguard.operators import level_shifts as shifts
 from kpiguard.operators.listing_reach import listing_reach as reach
+from kpiguard.operators.total_forecast import total_forecasts
 from kpiguard.operators.history import history_matrix, history_problems, missing_report_days as missing_days
 from kpiguard.operators.history import stale_series
 from kpiguard.operators.history import history_window_scan as window_scan
@@ -277,6 +278,27 @@ def new_alerts(spark: SparkSession, tables_dir: str, first: dt.date | None = Non
     return reports.new_alerts(verdicts, t.stored_verdicts)
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str):
+    """The daily alerts that earlier runs stored, merged into incidents per series."""
+    return reports.alert_incidents(Tables(spark, tables_dir).stored_verdicts)
+
+
+def alert_quality(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+                  selected: Iterable[str] | None = None, settings: DetectorSettings = DEFAULTS):
+    """Per KPI, how well the alerts of a backtest agree with the days that people flagged."""
+    t = Tables(spark, tables_dir)
+    lo, hi = _check_range(t, first, last)
+    return reports.alert_quality(detect_range(t.kpi_history, lo, hi, t.kpi_params, settings, selected), t.kpi_history)
+
+
+def kpi_total_forecast(spark: SparkSession, tables_dir: str, check_day: dt.date | None = None,
+                       selected: Iterable[str] | None = None, ignored: Iterable[str] | None = None,
+                       silenced: Iterable[tuple[str, str]] = (), settings: DetectorSettings = DEFAULTS):
+    """Forecasts of each KPI's variations and of their total that add up."""
+    t = Tables(spark, tables_dir)
+    return total_forecasts(t.kpi_history, _check_day(t, check_day), t.kpi_params, settings, selected, ignored, silenced)
+
+
 def alert_drilldown(spark: SparkSession, tables_dir: str, check_day: dt.date | None = None):
     """The platforms, categories and sellers behind a change in the daily count of approved ads."""
     ads = Tables(spark, tables_dir).ads

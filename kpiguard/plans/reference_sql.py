@@ -513,8 +513,41 @@ SELECT m.kpi, m.report_day, c.project_name, c.title AS job_name, c.last_start,
   CASE WHEN failed THEN 'failed' WHEN unfinished THEN 'unfinished' END AS problem
 FROM missing m LEFT JOIN causes c ON c.kpi = m.kpi AND c.report_day = m.report_day AND (failed OR unfinished)"""
 
+_DAILY_VERDICTS = """WITH days AS (
+  SELECT check_day, kpi, variation, bool_or(is_anomaly) AS alert FROM stored_verdicts GROUP BY check_day, kpi, variation
+)"""
+ALERT_INCIDENTS_SQL = _DAILY_VERDICTS + """, incidents AS (
+  SELECT a.kpi, a.variation, min(a.check_day) AS first_day, max(a.check_day) AS last_day, count(*) AS n_alerts
+  FROM days a WHERE a.alert
+  GROUP BY a.kpi, a.variation, (SELECT count(*) FROM days c WHERE c.kpi = a.kpi AND c.variation = a.variation
+                                AND NOT c.alert AND c.check_day < a.check_day)
+)
+SELECT i.*, NOT EXISTS (SELECT 1 FROM days d WHERE d.kpi = i.kpi AND d.variation = i.variation AND d.check_day > i.last_day) AS ongoing,
+  (SELECT count(*) FROM incidents o WHERE i.first_day BETWEEN o.first_day AND o.last_day) AS n_series
+FROM incidents i"""
+
+ALERT_QUALITY_SQL = detector_ctes("SELECT * FROM kpi_history", ALL_REPORT_DAYS) + """, compared AS (
+  SELECT v.kpi, v.status = 'anomaly' AS is_anomaly, EXISTS (SELECT 1 FROM kpi_history h WHERE h.kpi = v.kpi AND h.variation = v.variation
+    AND h.report_day = v.check_day AND h.anomaly) AS marked
+  FROM verdicts v WHERE status IN ('ok', 'anomaly') AND target_day = check_day
+), sums AS (
+  SELECT kpi, count(*) AS n_checks, count(*) FILTER (WHERE marked AND is_anomaly) AS hits,
+    count(*) FILTER (WHERE marked AND NOT is_anomaly) AS missed, count(*) FILTER (WHERE NOT marked AND is_anomaly) AS false_alerts
+  FROM compared GROUP BY kpi
+)
+SELECT *, hits / nullif(hits + false_alerts, 0) AS precision, hits / nullif(hits + missed, 0) AS recall FROM sums"""
+
+STREAMING_EVENT_VERDICTS_SQL = detector_ctes(
+    f"SELECT kpi, variation, dt_day AS report_day, dt_day, value, false AS anomaly FROM ({STREAMING_EVENT_KPIS_SQL}) "
+    "WHERE variation IS NOT NULL AND value IS NOT NULL",
+    "SELECT CAST(unnest(generate_series(min(event_date)::DATE, max(event_date)::DATE, INTERVAL 1 DAY)) AS DATE) AS check_day FROM event_counts",
+) + " SELECT check_day, kpi, variation, target_day, actual, expected, status, status = 'anomaly' AS is_anomaly FROM verdicts"
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "alert_incidents": ALERT_INCIDENTS_SQL,
+    "alert_quality": ALERT_QUALITY_SQL,
+    "streaming_event_verdicts": STREAMING_EVENT_VERDICTS_SQL,
     "listing_reach": LISTING_REACH_SQL,
     "missing_day_causes": MISSING_DAY_CAUSES_SQL,
     **{f"kpi_{n.lower()}": sql for n, sql in KPI_SQL.items()},

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["ads", "pro_sellers", "bulk_listings", "site_traffic", "site_leads", "content_daily", "event_counts",
-          "kpi_history", "kpi_params", "job_history", "search_dumps", "config_lines"]
+          "kpi_history", "kpi_params", "job_history", "search_dumps", "config_lines", "stored_verdicts"]
 
 
 def data_dir(scale: str) -> str:

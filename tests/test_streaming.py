@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from kpiguard.streaming.event_kpis import event_kpi_totals, start_event_kpi_stream
+from kpiguard.operators.detector import detect_range
+from kpiguard.streaming.event_kpis import event_kpi_totals, read_event_kpis, start_event_kpi_stream
+from kpiguard.streaming.event_verdicts import read_verdicts, start_event_verdict_stream, totals_as_history
 from kpiguard.streaming.job_runs import start_job_runs_stream
-from tests.helpers import data_dir
+from tests.helpers import data_dir, same_rows
 
 EVENTS = ("event_date timestamp_ntz, event_type string, event_name string, object_type string, device string, "
           "amount_events bigint")
@@ -27,18 +29,35 @@ def test_event_stream_keeps_totals_current_across_restarts(spark, tmp_path):
     spark.createDataFrame(first[:3], EVENTS).write.parquet(str(source / "part1"))
     spark.createDataFrame(first[3:], EVENTS).write.parquet(str(source / "part2"))
     start_event_kpi_stream(spark, str(source) + "/*/*.parquet", schema, out, ckpt).awaitTermination()
-    after_first = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    after_first = sorted(tuple(r) for r in read_event_kpis(spark, out).collect())
     assert after_first == sorted(tuple(r) for r in event_kpi_totals(spark.createDataFrame(first, EVENTS)).collect())
     # Rows that arrive days late, in a later file, after a restart from the same checkpoint.
     spark.createDataFrame(late, EVENTS).write.parquet(str(source / "part3"))
     start_event_kpi_stream(spark, str(source) + "/*/*.parquet", schema, out, ckpt).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in read_event_kpis(spark, out).collect())
     want = sorted(tuple(r) for r in event_kpi_totals(spark.createDataFrame(first + late, EVENTS)).collect())
     assert got == want
+    # The second run wrote only the totals that its rows changed.
+    assert spark.read.parquet(out).count() == len(after_first) + len(set(want) - set(after_first))
     views = [r for r in got if r[0] == "EVENTS_VIEWS"]
     assert views == [("EVENTS_VIEWS", dt.date(2025, 4, 10), None, 7)]
 
 
+def test_verdicts_are_revised_by_late_events_and_after_a_restart(spark, tmp_path):
+    events = spark.read.parquet(f"{data_dir('sf0.001')}/event_counts.parquet").where("event_date < TIMESTAMP_NTZ'2025-03-01 00:00:00'")
+    # The second delivery holds late rows of every day, and one day that was missing as a whole.
+    late = "amount_events % 5 = 0 or to_date(event_date) = date'2025-02-10'"
+    source, args = tmp_path / "events", [str(tmp_path / n) for n in ("kpis", "verdicts", "checkpoint")]
+    first, last = dt.date(2025, 2, 1), dt.date(2025, 2, 25)
+    for name, part in (("a", events.where(f"not coalesce({late}, false)")), ("b", events.where(late))):
+        part.write.parquet(str(source / name))
+        start_event_verdict_stream(spark, f"{source}/*/*.parquet", events.schema, *args, first, last).awaitTermination()
+    expected = detect_range(totals_as_history(event_kpi_totals(events)), first, last)
+    got = read_verdicts(spark, args[1])
+    assert got.count() > 200
+    assert same_rows(got.collect(), expected.select(*got.columns).collect()) == (True, "")
+
+
 def test_job_runs_stream_stores_each_execution_once(spark, tmp_path):
     source, table, ckpt = tmp_path / "records", str(tmp_path / "runs"), str(tmp_path / "ckpt")
     records = spark.read.parquet(f"{data_dir('sf0.01')}/job_history.parquet")
