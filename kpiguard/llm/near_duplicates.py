@@ -3,8 +3,9 @@
 Candidates come from a pigeonhole over a partition of the shingle universe. Sets are
 put into size bands. In a band, hashing deals every set's shingles into the same number
 of segments. Two similar sets differ in few shingles, so most of their segments are
-equal, and each set needs to publish only its cheapest segments: the ones holding most
-shingles, which few other sets share. In bands of short documents, where single segments
+equal, and each set needs to publish only its cheapest segments: those that the fewest
+sets of the corpus have, so that documents which merely share a common passage do not
+meet. In bands of short documents, where single segments
 would say little, segments are larger and published with their one-deletion
 neighbourhood, which allows one difference per segment.
 """
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ SHORT_SET = 26  # bands up to this size use one-deletion neighbourhoods
 BUCKET_TEXT_BYTES = 16 << 20
 FLUSHED_SIGNATURES = 1 << 21
 CHUNK_MEMBERS = 2_000
-PROFILE_PARTS = 256
+LEADER_ROUNDS = 3
 TOKEN_BYTES = 5
 FILTER_BITS = 1 << 26
+COUNT_BITS = 20  # segments are counted by this many bits of their signature
+COUNT_BLOCK = 1 << 12
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -42,22 +46,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     doc_id of the group. Every link between different texts is found.
 
     Equal sets are one node, identified by a 64-bit hash, whatever their number. In the
-    first pass every member of a group of equal segments is compared with one other
-    member; in the second only members that are still in different components are.
+    first passes every member of a group of equal segments is compared with one leader
+    of the group, each time another; in the last one only members that are still in
+    different components are.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_TEXT_BYTES + 1
     table = docs.mapInArrow(_each_block(width, _nodes), "doc_id long, n_shingles long, node long, profile binary").checkpoint()
     nodes = table.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("profile").alias("profile")).checkpoint()
+    rarity = docs.sparkSession.sparkContext.broadcast(_segment_counts(docs, width, percent))
     groups = (
-        docs.mapInArrow(_signatures(width, percent, buckets), "bucket int, nodes binary, counts binary, signatures binary")
+        docs.mapInArrow(_signatures(width, percent, buckets, rarity), "bucket int, nodes binary, counts binary, signatures binary")
         .groupBy("bucket").applyInArrow(_equal_segments, "group_id long, leader long, node long, times long")
         .groupBy("group_id", "leader", "node").agg(F.sum("times").alias("times")).checkpoint()
     )
-    pairs = groups.where("leader != node").groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).agg(F.sum("times").alias("times"))
-    pairs = _possible(pairs, nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
-    links = _verified(docs, pairs.select("a", "b"), width, percent)
+    links = None
+    for seed in range(LEADER_ROUNDS):
+        pairs = _leader_pairs(groups, links, seed)
+        closest = _possible(pairs, nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
+        found = _verified(docs, closest.select("a", "b"), width, percent)
+        links = found if links is None else links.union(found)
     rest = _open_pairs(groups, connected_components(links), nodes, percent)
     links = links.union(_verified(docs, rest, width, percent))
 
@@ -106,16 +115,80 @@ def _node_ids(values: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _nodes(ids: pa.Array, values: np.ndarray, at: np.ndarray) -> dict:
-    """Size and id of each set, and how many of its shingles lie in each of 256 parts of the universe."""
-    part = np.repeat(np.arange(len(at) - 1), np.diff(at)) * PROFILE_PARTS + (values % np.uint64(PROFILE_PARTS)).astype(np.int64)
-    profile = np.minimum(np.bincount(part, minlength=(len(at) - 1) * PROFILE_PARTS), 255).astype(np.uint8).reshape(-1, PROFILE_PARTS)
-    return {
-        "doc_id": ids, "n_shingles": np.diff(at), "node": _node_ids(values, at),
-        "profile": pa.array([p.tobytes() for p in profile], pa.binary()),
-    }
+    """Size, id and parities of each set."""
+    return {"doc_id": ids, "n_shingles": np.diff(at), "node": _node_ids(values, at), "profile": pa.array(parities(values, at), pa.binary())}
 
 
-def _signatures(width: int, percent: int, buckets: int) -> Callable:
+def parities(values: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """One bit per part of the universe for every set: whether it holds an odd number of shingles there.
+
+    Every shingle that only one of two sets has changes one bit, so two sets differ in at least as many
+    shingles as their parities in bits. A set of n shingles has the next power of two from 8 n on as its
+    number of parts, so that few differences cancel out; the larger of two can be folded to the other's length.
+    """
+    size = np.diff(at)
+    parts = 8 << np.ceil(np.log2(np.maximum(size, 8))).astype(np.int64)
+    first = np.cumsum(parts) - parts
+    place = np.repeat(first, size) + (values & np.repeat(parts - 1, size).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(place, minlength=int(parts.sum())) & 1).astype(np.uint8)).tobytes()
+    return [bits[a : a + n] for a, n in zip((first // 8).tolist(), (parts // 8).tolist(), strict=True)]
+
+
+class Parities:
+    """Parities of several sets, folded to every length that occurs among them."""
+
+    def __init__(self, packed: list[bytes]):
+        self.length = np.array([len(p) for p in packed])
+        self.folded: dict[int, np.ndarray] = {}
+        for short in np.unique(self.length).tolist():
+            matrix = np.zeros((len(packed), short // 8), np.uint64)
+            for long in np.unique(self.length[self.length >= short]).tolist():
+                rows = np.flatnonzero(self.length == long)
+                bits = np.frombuffer(b"".join(packed[i] for i in rows), np.uint64).reshape(len(rows), -1, short // 8)
+                matrix[rows] = np.bitwise_xor.reduce(bits, axis=1)
+            self.folded[short] = matrix
+
+    def apart(self, x: int, others: np.ndarray) -> np.ndarray:
+        """In how many bits set x differs from each of the others."""
+        found = np.zeros(len(others), np.int64)
+        common = np.minimum(self.length[others], self.length[x])
+        for short in np.unique(common).tolist():
+            here = common == short
+            matrix = self.folded[short]
+            found[here] = np.bitwise_count(matrix[others[here]] ^ matrix[x]).sum(axis=1)
+        return found
+
+
+def _segment_counts(docs: DataFrame, width: int, percent: int) -> np.ndarray:
+    """How common the segments of all sets are, as the logarithm of their number, by the first bits of the signature.
+
+    The table has a fixed size. Segments that share an entry are ranked alike, which costs a little
+    selectivity and no link.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for _, data, starts in text_blocks(batch[0]):
+                values, at = shingles(*word_hashes(data, starts), width)
+                _, first = np.unique(_node_ids(values, at), return_index=True)
+                wanted = np.zeros(len(at) - 1, bool)
+                wanted[first] = True
+                _, signatures = published_segments(values, at, wanted, percent)
+                total += np.bincount((signatures >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+        blocks = [b.tobytes() for b in total.reshape(-1, COUNT_BLOCK)]
+        yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks), dtype=np.int32), "counts": pa.array(blocks, pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.int64) for c in table["counts"].to_pylist())
+        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "block int, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toPandas().sort_values("block")
+    total = np.frombuffer(b"".join(map(bytes, found["counts"])), np.int64) if len(found) else np.zeros(1 << COUNT_BITS, np.int64)
+    return np.round(8 * np.log2(total + 1)).astype(np.uint16)
+
+
+def _signatures(width: int, percent: int, buckets: int, rarity: Broadcast) -> Callable:
     """Published segments of each distinct set of a partition, packed by bucket of the signature."""
 
     def pack(nodes: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
@@ -144,7 +217,7 @@ def _signatures(width: int, percent: int, buckets: int) -> Callable:
                     if node not in seen:
                         seen.add(node)
                         fresh[i] = True
-                doc, signatures = published_segments(values, at, fresh, percent)
+                doc, signatures = published_segments(values, at, fresh, percent, rarity.value)
                 waiting.append((nodes[doc], signatures))
                 if sum(len(w[0]) for w in waiting) >= FLUSHED_SIGNATURES:
                     yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
@@ -155,8 +228,10 @@ def _signatures(width: int, percent: int, buckets: int) -> Callable:
     return run
 
 
-def published_segments(values: np.ndarray, at: np.ndarray, wanted: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, signature) of the segments that the wanted sets publish.
+def published_segments(
+    values: np.ndarray, at: np.ndarray, wanted: np.ndarray, percent: int, rarity: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """(set number, signature) of the segments that the wanted sets publish, or could publish without a rarity table.
 
     A set of n shingles differs from a similar set of at most N in at most
     (100 - percent) / (100 + percent) * (n + N) shingles. It publishes its segments in
@@ -180,11 +255,11 @@ def published_segments(values: np.ndarray, at: np.ndarray, wanted: np.ndarray, p
             sets = np.flatnonzero(use & ((high <= SHORT_SET) == short))
             if len(sets):
                 segments = np.where(short, most // 2 + 1, high // 3 + 2)[sets]
-                found.append(_segments(values, at, sets, segments, band[sets], differ[sets], short))
+                found.append(_segments(values, at, sets, segments, band[sets], differ[sets], short, rarity))
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
-def _segments(values, at, sets, segments, band, differ, short) -> tuple[np.ndarray, np.ndarray]:
+def _segments(values, at, sets, segments, band, differ, short, rarity) -> tuple[np.ndarray, np.ndarray]:
     size = (at[1:] - at[:-1])[sets]
     row = np.repeat(np.arange(len(sets)), size)
     token = values[np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + at[sets][row]]
@@ -200,8 +275,11 @@ def _segments(values, at, sets, segments, band, differ, short) -> tuple[np.ndarr
     if short:
         return sets[np.r_[owner, row]], mix(np.r_[content, content[place] - weight] ^ np.r_[name, name[place]])
     signature = mix(content ^ name)
-    cost = (np.uint64(255) - np.minimum(held, 255).astype(np.uint64) << np.uint64(56)) | signature >> np.uint64(8)
-    dearest = np.array([  # most shingles first, then by signature: the same order for all sets
+    if rarity is None:
+        return sets[owner], signature
+    common = rarity[(signature >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
+    cost = common << np.uint64(54) | signature >> np.uint64(10)
+    dearest = np.array([  # rarest first, then by signature: the same order for all sets
         np.partition(cost[a : a + n], d)[d] if d < n else np.iinfo(np.uint64).max
         for a, n, d in zip(first.tolist(), segments.tolist(), differ.tolist(), strict=True)
     ], np.uint64)
@@ -236,8 +314,22 @@ def _equal_segments(table: pa.Table) -> pa.Table:
     return pa.table({"group_id": group.astype(np.int64)[row], "leader": nodes[first][row], "node": nodes[member], "times": times.astype(np.int64)[row]})
 
 
+def _leader_pairs(groups: DataFrame, links: DataFrame | None, seed: int) -> DataFrame:
+    """Pairs (a, b, times) of a group's leader and each member that no link has joined with it yet."""
+    if links is None:
+        rows = groups.where("leader != node").select(F.col("leader").alias("a"), F.col("node").alias("b"), "times")
+    else:
+        members = groups.select("group_id", "node", "times").join(connected_components(links), "node", "left") \
+            .withColumn("component", F.coalesce("component", "node"))
+        leader = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(seed)))
+        leaders = members.groupBy("group_id").agg(leader.alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+        rows = members.join(leaders.where("low != high").select("group_id", "leader"), "group_id") \
+            .where("component != leader.component").select(F.col("leader.node").alias("a"), F.col("node").alias("b"), "times")
+    return rows.groupBy("a", "b").agg(F.sum("times").alias("times"))
+
+
 def _open_pairs(groups: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of group members in different components that size and profile do not rule out.
+    """Pairs of group members in different components that size and parities do not rule out.
 
     Large groups are cut into chunks, and each pair of chunks is one task's work.
     """
@@ -254,16 +346,13 @@ def _open_pairs(groups: DataFrame, components: DataFrame, nodes: DataFrame, perc
 
     def compare(table: pa.Table) -> pa.Table:
         node, component, n, chunk = (table[c].to_numpy() for c in ("node", "component", "n", "chunk"))
-        profile = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE_PARTS).astype(np.int16)
-        coarse = profile.reshape(len(profile), -1, 8).sum(axis=2, dtype=np.int16)
+        profiles = Parities(table["profile"].to_pylist())
         left = np.flatnonzero(chunk == table["i"][0].as_py())
         right = np.flatnonzero(chunk == table["j"][0].as_py())
         found = []
         for x in left:
             y = right[(component[right] != component[x]) & (100 * np.minimum(n[right], n[x]) >= percent * np.maximum(n[right], n[x]))]
-            for counts in (coarse, profile):
-                apart = np.abs(counts[y] - counts[x]).sum(axis=1)
-                y = y[(100 + percent) * apart <= (100 - percent) * (n[y] + n[x])]
+            y = y[(100 + percent) * profiles.apart(x, y) <= (100 - percent) * (n[y] + n[x])]
             found.append(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])]))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -272,13 +361,12 @@ def _open_pairs(groups: DataFrame, components: DataFrame, nodes: DataFrame, perc
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, times) that size and profile do not rule out."""
+    """The pairs (a, b, times) that size and parities do not rule out."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, m = (batch[c].to_numpy() for c in ("n", "m"))
-            p, q = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, PROFILE_PARTS).astype(np.int16) for c in ("p", "q"))
-            apart = np.abs(p - q).sum(axis=1)
+            apart = np.array([Parities([p, q]).apart(0, np.array([1]))[0] for p, q in zip(batch["p"].to_pylist(), batch["q"].to_pylist(), strict=True)])
             close = (100 + percent) * apart <= (100 - percent) * (n + m)
             yield batch.select([0, 1, 2]).filter(pa.array(close & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))))
 
