@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiguard.llm.columns import with_plain_names
 from kpiguard.llm.components import connected_components
 from kpiguard.llm.hashing import mix, shingles, stable_order, text_blocks, word_hashes
 
@@ -85,6 +86,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     not depend on their order, and of rows that agree in both one stays. Texts without
     words are in no group, so all their rows stay.
     """
+    original, docs = docs.columns, with_plain_names(docs)
     keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
     groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), width, percent)
     groups = groups.select(F.col("doc_id").alias("_key"), "component_id", (F.col("n_shingles") == 0).alias("_alone")).distinct()
@@ -93,7 +95,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     kept = rows.groupBy("component_id", "_alone").agg(first.alias("first")).select("first.*")
     place = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     found = keyed.join(kept.hint("shuffle_hash"), "_key").withColumn("_place", place)
-    return found.where(F.col("_alone") | (F.col("_place") == 1)).select(*docs.columns)
+    return found.where(F.col("_alone") | (F.col("_place") == 1)).select(*[f"`{c}`" for c in docs.columns]).toDF(*original)
 
 
 def _each_block(width: int, make: Callable[..., dict]) -> Callable:

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiguard.llm.columns import with_plain_names
 from kpiguard.llm.hashing import PrefixHashes, stable_order
 
 SAMPLE_BUCKET_BYTES = 100 << 20
-STRING_BUCKET_BYTES = 40 << 20
+STRING_BUCKET_BYTES = 10 << 20  # a bucket takes about ten times as much memory
 FLUSHED_HASHES = 1 << 20
 HASH_BYTES = 7
 PACKED = "bucket int, owners binary, counts binary, hashes binary"
@@ -38,7 +39,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, as_text: bool = Fa
     Equal texts are compared once. The text crosses the network once: the pass that
     compares strings and the pass that cuts them read the same shuffled documents.
     """
-    docs = docs.drop(*ADDED, "owner")
+    docs = docs.drop(*ADDED)
+    original, docs = docs.columns, with_plain_names(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     samples, strings = size // SAMPLE_BUCKET_BYTES + 1, size // STRING_BUCKET_BYTES + 1
     docs = docs.withColumn("owner", F.xxhash64(F.coalesce("text", F.lit(""))))
@@ -88,7 +90,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, as_text: bool = Fa
 
     types = ["long"] * 3 + ["string" if as_text else "binary"]
     schema = docs.select(*names, *[F.lit(None).cast(t).alias(c) for c, t in zip(ADDED, types, strict=True)]).schema
-    return rows.mapInArrow(cut, schema)
+    return rows.mapInArrow(cut, schema).toDF(*original, *ADDED)
 
 
 def _with(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:

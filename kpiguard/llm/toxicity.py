@@ -110,8 +110,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2, most_lab
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of docs and score, the probability that the whole text is toxic (0 to 1).
 
-    Null texts count as empty; empty texts get the score of a text without any sign. A
-    column that is already named score is replaced.
+    Null texts count as empty; empty texts get the score of a text without any sign.
+    Without labels to calibrate with, every score is about 0. A column that is already
+    named score is replaced.
     """
     docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.ratios, model.weights))
@@ -170,7 +171,9 @@ def _features(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterat
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Intercept and weights of a lightly regularised logistic regression, by Newton's method."""
-    if len(y) == 0 or y.min() == y.max():  # nothing to tell apart: everyone gets the share of toxic labels
+    if len(y) == 0:  # nothing is known to be toxic
+        return np.array([-30.0, *np.zeros(x.shape[1])])
+    if y.min() == y.max():  # nothing to tell apart: everyone gets the share of toxic labels
         return np.array([np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)), *np.zeros(x.shape[1])])
     centre, spread = x.mean(0), x.std(0) + 1e-9
     z = np.column_stack([np.ones(len(x)), (x - centre) / spread])

@@ -82,7 +82,7 @@ def test_repeated_spans_match_counting_all_strings(docs):
         kept = bytes(b for i, b in enumerate(data) if i not in gone)
         expected.append((str(row[0]), len(gone), len([i for i in gone if i - 1 not in gone]), kept.hex()))
     found = remove_repeated_spans(docs, length)
-    assert found.columns == ["doc_id", "text", "source", "bucket", "n_bytes", "n_removed", "n_spans", "kept"]
+    assert found.columns == ["doc_id", "text", "source", "owner", "bucket", "n_bytes", "n_removed", "n_spans", "kept"]
     assert sorted((str(r.doc_id), r.n_removed, r.n_spans, r.kept.hex()) for r in found.collect()) == sorted(expected)
 
 
