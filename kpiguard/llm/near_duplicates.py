@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiguard.llm.bounds import broadcast_if_small
 from kpiguard.llm.columns import with_plain_names
 from kpiguard.llm.components import connected_components
 from kpiguard.llm.hashing import mix, shingles, stable_order, text_blocks, word_hashes
@@ -29,6 +30,8 @@ SHORT_SET = 26  # bands up to this size use one-deletion neighbourhoods
 BUCKET_TEXT_BYTES = 16 << 20
 FLUSHED_SIGNATURES = 1 << 21
 CHUNK_MEMBERS = 2_000
+SLOT_MEMBERS = 5_000  # members of small groups that are compared in one call
+COMPARED_BYTES = 1 << 23
 LEADER_ROUNDS = 3
 TOKEN_BYTES = 5
 FILTER_BITS = 1 << 26
@@ -51,11 +54,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     of the group, each time another; in the last one only members that are still in
     different components are.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_TEXT_BYTES + 1
-    table = docs.mapInArrow(_each_block(width, _nodes), "doc_id long, n_shingles long, node long, profile binary").checkpoint()
-    nodes = table.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("profile").alias("profile")).checkpoint()
+    schema = "doc_id long, text_key long, n long, node long, outline binary, profile binary"
+    table = docs.mapInArrow(_each_block(width, _nodes), schema).checkpoint()
+    nodes = table.groupBy("node").agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.first("outline").alias("outline")).checkpoint()
     rarity = docs.sparkSession.sparkContext.broadcast(_segment_counts(docs, width, percent))
     groups = (
         docs.mapInArrow(_signatures(width, percent, buckets, rarity), "bucket int, nodes binary, counts binary, signatures binary")
@@ -66,16 +70,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     for seed in range(LEADER_ROUNDS):
         pairs = _leader_pairs(groups, links, seed)
         closest = _possible(pairs, nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
-        found = _verified(docs, closest.select("a", "b"), width, percent)
+        found = _verified(docs, closest.select("a", "b"), nodes, width, percent)
         links = found if links is None else links.union(found)
-    rest = _open_pairs(groups, connected_components(links), nodes, percent)
-    links = links.union(_verified(docs, rest, width, percent))
+    rest = _open_pairs(groups, connected_components(links), nodes, table, percent)
+    links = links.union(_verified(docs, rest, nodes, width, percent))
 
     found = connected_components(links)
     rows = table.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    smallest = rows.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
@@ -105,7 +109,7 @@ def _each_block(width: int, make: Callable[..., dict]) -> Callable:
         for batch in batches:
             for first, data, starts in text_blocks(batch[1]):
                 values, at = shingles(*word_hashes(data, starts), width)
-                yield pa.RecordBatch.from_pydict(make(batch[0].slice(first, len(at) - 1), values, at))
+                yield pa.RecordBatch.from_pydict(make(batch.slice(first, len(at) - 1), values, at))
 
     return run
 
@@ -116,20 +120,25 @@ def _node_ids(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64)).astype(np.int64)
 
 
-def _nodes(ids: pa.Array, values: np.ndarray, at: np.ndarray) -> dict:
-    """Size, id and parities of each set."""
-    return {"doc_id": ids, "n_shingles": np.diff(at), "node": _node_ids(values, at), "profile": pa.array(parities(values, at), pa.binary())}
+def _nodes(docs: pa.RecordBatch, values: np.ndarray, at: np.ndarray) -> dict:
+    """Size, id and parities of each set, coarse (outline) and fine (profile)."""
+    return {
+        "doc_id": docs["doc_id"], "text_key": docs["text_key"], "n": np.diff(at), "node": _node_ids(values, at),
+        "outline": pa.array(parities(values, at, 1), pa.binary()), "profile": pa.array(parities(values, at, 4), pa.binary()),
+    }
 
 
-def parities(values: np.ndarray, at: np.ndarray) -> list[bytes]:
+def parities(values: np.ndarray, at: np.ndarray, fineness: int) -> list[bytes]:
     """One bit per part of the universe for every set: whether it holds an odd number of shingles there.
 
     Every shingle that only one of two sets has changes one bit, so two sets differ in at least as many
-    shingles as their parities in bits. A set of n shingles has the next power of two from 8 n on as its
-    number of parts, so that few differences cancel out; the larger of two can be folded to the other's length.
+    shingles as their parities in bits. A set of n shingles has the next power of two from fineness * n on
+    as its number of parts, 64 at least; the larger of two can be folded to the other's length. The finer the
+    parts, the fewer differences cancel out: one part a shingle tells sets below a similarity of about 0.6
+    from similar ones, four parts tell those just below the limit too.
     """
     size = np.diff(at)
-    parts = 8 << np.ceil(np.log2(np.maximum(size, 8))).astype(np.int64)
+    parts = fineness << np.ceil(np.log2(np.maximum(size, 64 // fineness))).astype(np.int64)
     first = np.cumsum(parts) - parts
     place = np.repeat(first, size) + (values & np.repeat(parts - 1, size).astype(np.uint64)).astype(np.int64)
     bits = np.packbits((np.bincount(place, minlength=int(parts.sum())) & 1).astype(np.uint8)).tobytes()
@@ -137,27 +146,31 @@ def parities(values: np.ndarray, at: np.ndarray) -> list[bytes]:
 
 
 class Parities:
-    """Parities of several sets, folded to every length that occurs among them."""
+    """Parities of several sets, folded to every shorter length that occurs among them."""
 
     def __init__(self, packed: list[bytes]):
-        self.length = np.array([len(p) for p in packed])
-        self.folded: dict[int, np.ndarray] = {}
+        self.length = np.array([len(p) for p in packed], np.int64)
+        self.folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for short in np.unique(self.length).tolist():
-            matrix = np.zeros((len(packed), short // 8), np.uint64)
+            parts, rows = [], []
             for long in np.unique(self.length[self.length >= short]).tolist():
-                rows = np.flatnonzero(self.length == long)
-                bits = np.frombuffer(b"".join(packed[i] for i in rows), np.uint64).reshape(len(rows), -1, short // 8)
-                matrix[rows] = np.bitwise_xor.reduce(bits, axis=1)
-            self.folded[short] = matrix
-
-    def apart(self, x: int, others: np.ndarray) -> np.ndarray:
-        """In how many bits set x differs from each of the others."""
-        found = np.zeros(len(others), np.int64)
-        common = np.minimum(self.length[others], self.length[x])
+                rows.append(np.flatnonzero(self.length == long))
+                bits = np.frombuffer(b"".join(packed[i] for i in rows[-1]), np.uint64).reshape(len(rows[-1]), -1, short // 8)
+                parts.append(np.bitwise_xor.reduce(bits, axis=1))
+            place = np.zeros(len(packed), np.int64)
+            place[np.concatenate(rows)] = np.arange(sum(map(len, rows)))
+            self.folded[short] = place, np.concatenate(parts)
+
+    def apart(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """In how many bits the sets x differ from the sets y, pair by pair."""
+        found = np.zeros(len(x), np.int64)
+        common = np.minimum(self.length[x], self.length[y])
         for short in np.unique(common).tolist():
-            here = common == short
-            matrix = self.folded[short]
-            found[here] = np.bitwise_count(matrix[others[here]] ^ matrix[x]).sum(axis=1)
+            place, matrix = self.folded[short]
+            here, step = np.flatnonzero(common == short), max(1, COMPARED_BYTES // short)
+            for at in range(0, len(here), step):
+                part = here[at : at + step]
+                found[part] = np.bitwise_count(matrix[place[x[part]]] ^ matrix[place[y[part]]]).sum(axis=1)
         return found
 
 
@@ -330,77 +343,121 @@ def _leader_pairs(groups: DataFrame, links: DataFrame | None, seed: int) -> Data
     return rows.groupBy("a", "b").agg(F.sum("times").alias("times"))
 
 
-def _open_pairs(groups: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(groups: DataFrame, components: DataFrame, nodes: DataFrame, table: DataFrame, percent: int) -> DataFrame:
     """Pairs of group members in different components that size and parities do not rule out.
 
-    Large groups are cut into chunks, and each pair of chunks is one task's work.
+    The coarse parities find the members that have such a partner at all; only theirs are compared by the fine ones.
     """
     members = groups.select("group_id", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    outlines = nodes.select("node", "n", F.col("outline").alias("profile"))
+    near = _compared(members, outlines, groups.count(), percent, as_pairs=False).distinct().checkpoint()
+    wanted = broadcast_if_small(near.select("node").distinct().checkpoint())
+    profiles = table.join(wanted, "node", "left_semi").select("node", "n", "profile").dropDuplicates(["node"])
+    return _compared(near, profiles, near.count(), percent, as_pairs=True).distinct()
+
+
+def _compared(members: DataFrame, profiles: DataFrame, n_members: int, percent: int, as_pairs: bool) -> DataFrame:
+    """Compare the members (group_id, node, component) of every group that lie in different components.
+
+    Returns the possible pairs (a, b), or only the members that are in one. Small groups
+    are compared many in a call; large ones are cut into chunks, with a call for each pair of chunks.
+    """
+    slots = n_members // SLOT_MEMBERS + 1
+    partitions = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), slots // 16)
     mixed = members.groupBy("group_id").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.where("low != high").withColumn("chunks", F.ceil(F.col("members") / CHUNK_MEMBERS).cast("int"))
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     other = F.sequence(F.lit(0), F.col("chunks") - 1)
+    slot = F.when(F.col("chunks") == 1, F.pmod("group_id", F.lit(slots))).otherwise(F.col("group_id"))
     rows = (
-        members.join(mixed.select("group_id", "chunks"), "group_id").join(nodes.select("node", "n", "profile"), "node")
-        .withColumn("chunk", chunk).withColumn("other", F.explode(other))
-        .select("group_id", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "node", "component", "n", "profile")
+        members.join(mixed.select("group_id", "chunks"), "group_id").join(profiles, "node")
+        .withColumn("slot", slot).withColumn("chunk", chunk).withColumn("other", F.explode(other))
+        .withColumn("i", F.least("chunk", "other")).withColumn("j", F.greatest("chunk", "other"))
+        .select("slot", "i", "j", "group_id", "chunk", "node", "component", "n", "profile")
+        .repartition(partitions, "slot", "i", "j")
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        node, component, n, chunk = (table[c].to_numpy() for c in ("node", "component", "n", "chunk"))
+        group, node, component, n, chunk = (table[c].to_numpy() for c in ("group_id", "node", "component", "n", "chunk"))
+        i, j = table["i"][0].as_py(), table["j"][0].as_py()
         profiles = Parities(table["profile"].to_pylist())
-        left = np.flatnonzero(chunk == table["i"][0].as_py())
-        right = np.flatnonzero(chunk == table["j"][0].as_py())
-        found = []
-        for x in left:
-            y = right[(component[right] != component[x]) & (100 * np.minimum(n[right], n[x]) >= percent * np.maximum(n[right], n[x]))]
-            y = y[(100 + percent) * profiles.apart(x, y) <= (100 - percent) * (n[y] + n[x])]
-            found.append(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])]))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return rows.groupBy("group_id", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+        close = [np.zeros((0, 2), np.int64)]
+        waiting: list[np.ndarray] = []
+
+        def judge() -> None:
+            x, y = np.concatenate(waiting).T
+            near = (100 + percent) * profiles.apart(x, y) <= (100 - percent) * (n[x] + n[y])
+            close.append(np.column_stack([x[near], y[near]]))
+            waiting.clear()
+
+        order = np.argsort(group, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            left, right = members[chunk[members] == i], members[chunk[members] == j]
+            for x in np.array_split(left, len(left) * len(right) // COMPARED_BYTES + 1):
+                small, large = np.minimum(n[x, None], n[right]), np.maximum(n[x, None], n[right])
+                open_ = (component[x, None] != component[right]) & (100 * small >= percent * large)
+                if i == j:
+                    open_ &= node[x, None] < node[right]
+                at, to = np.nonzero(open_)
+                waiting.append(np.column_stack([x[at], right[to]]))
+                if len(waiting) + len(at) > 1000:
+                    judge()
+        if waiting:
+            judge()
+        x, y = np.concatenate(close).T
+        if as_pairs:
+            pairs = np.unique(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])]), axis=0)
+            return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        return table.select(["group_id", "node", "component"]).take(pa.array(np.union1d(x, y)))
+
+    schema = "a long, b long" if as_pairs else "group_id long, node long, component long"
+    return rows.groupBy("slot", "i", "j").applyInArrow(compare, schema)
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, times) that size and parities do not rule out."""
+    """The pairs (a, b, times) that size and coarse parities do not rule out."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, m = (batch[c].to_numpy() for c in ("n", "m"))
-            apart = np.array([Parities([p, q]).apart(0, np.array([1]))[0] for p, q in zip(batch["p"].to_pylist(), batch["q"].to_pylist(), strict=True)])
+            row = np.arange(len(n))
+            apart = Parities(batch["p"].to_pylist() + batch["q"].to_pylist()).apart(row, row + len(n))
             close = (100 + percent) * apart <= (100 - percent) * (n + m)
             yield batch.select([0, 1, 2]).filter(pa.array(close & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))))
 
-    a = nodes.select(F.col("node").alias("a"), "n", F.col("profile").alias("p"))
-    b = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("profile").alias("q"))
+    a = nodes.select(F.col("node").alias("a"), "n", F.col("outline").alias("p"))
+    b = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("outline").alias("q"))
     rows = pairs.join(a, "a").join(b, "b").select("a", "b", "times", "n", "m", "p", "q")
     return rows.mapInArrow(compare, "a long, b long, times long")
 
 
-def _sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Shingle sets of the given nodes, and a few others, as ascending 40-bit hashes.
+def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Shingle sets of the wanted nodes (with text_key, the hash of a text that has the set), and a few others.
 
-    A Bloom filter of fixed size keeps most other sets from being shuffled.
+    A set is returned as ascending 40-bit hashes. A Bloom filter of fixed size keeps most
+    other texts from being cut into shingles again.
     """
-    slot = F.pmod("node", F.lit(FILTER_BITS))
-    words = nodes.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int))")).alias("bits")).toPandas()
+    slot = F.pmod("text_key", F.lit(FILTER_BITS))
+    words = wanted.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(text_key, {FILTER_BITS}) % 64 as int))")).alias("bits")).toPandas()
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[words["word"]] = words["bits"]
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def pick(ids: pa.Array, values: np.ndarray, at: np.ndarray) -> dict:
-        node = _node_ids(values, at)
-        place = node % FILTER_BITS
-        use = np.flatnonzero(shared.value[place >> 6] >> (place & 63) & 1)
+    def pick(docs: pa.RecordBatch, values: np.ndarray, at: np.ndarray) -> dict:
         packed = (values >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
-        tokens = [packed[TOKEN_BYTES * a : TOKEN_BYTES * b] for a, b in zip(at[use].tolist(), at[use + 1].tolist(), strict=True)]
-        return {"node": node[use], "tokens": pa.array(tokens, pa.binary())}
+        tokens = [packed[TOKEN_BYTES * a : TOKEN_BYTES * b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+        return {"node": _node_ids(values, at), "tokens": pa.array(tokens, pa.binary())}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["text_key"].to_numpy() % FILTER_BITS
+            use = shared.value[place >> 6] >> (place & 63) & 1
+            yield from _each_block(width, pick)([batch.filter(pa.array(use.astype(bool)))])
 
-    return docs.mapInArrow(_each_block(width, pick), "node long, tokens binary").dropDuplicates(["node"])
+    return docs.mapInArrow(run, "node long, tokens binary").dropDuplicates(["node"])
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by exact intersection."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -414,7 +471,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = pairs.checkpoint()
-    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), width)  # both joins read one shuffle
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    sets = _sets_of(docs, nodes.select("node", "text_key").join(ends, "node"), width)  # both joins read one shuffle
     a = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     b = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
