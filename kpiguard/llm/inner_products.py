@@ -10,22 +10,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEADING = 16  # rotated dimensions whose partial sums are formed first
+NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantised(vector: Column, scale: float) -> Column:
-    """floor(scale * x) of every component as integers; null if the vector or any component is null or not finite."""
+    """floor(scale * x) of every component as integers; null if the vector or any component is null or not finite.
+
+    Beyond 64 bits a component becomes the nearest 64-bit integer.
+    """
     values = F.transform(vector, lambda x: x.cast("double"))
     odd = F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(~odd, F.transform(values, lambda x: F.floor(x * scale).cast("int")))
+    return F.when(~odd, F.transform(values, lambda x: F.floor(x * scale).cast("long")))
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int, block_rows: int = 4096) -> DataFrame:
     """The k vectors with the highest inner product for every query, exact, ties to the smaller id.
 
-    vectors has vec_id (unique) and ints (array<int>; rows with null or empty ints
+    vectors has vec_id (unique) and ints (array<long>; rows with null or empty ints
     take no part); other columns are ignored. Queries are the rows where is_query
     holds; a query is never its own candidate. Returns query_id, rank (from 1),
-    vec_id and score; a query with fewer than k candidates gets them all.
+    vec_id and score; a query with fewer than k candidates gets them all. Scores are exact;
+    one beyond 64 bits becomes the nearest 64-bit integer.
 
     Candidates are dealt into blocks by descending length. The block of the longest
     vectors is searched first and gives every query a k-th best score. In the other
@@ -35,7 +40,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, block_rows:
     """
     spark = vectors.sparkSession
     vectors = vectors.where(F.size("ints") > 0).select("vec_id", "ints", is_query.alias("is_query"))
-    squares = F.aggregate("ints", F.lit(0).cast("long"), lambda a, x: a + x.cast("long") * x)
+    squares = F.aggregate("ints", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     vectors = vectors.withColumn("length", F.sqrt(squares))
     n, width = vectors.agg(F.count("*"), F.max(F.size("ints"))).first()
     if not n:
@@ -79,7 +84,7 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((width, width))
         for b in batches:
-            x = _matrix(b["ints"], width)
+            x = _matrix(b["ints"], width).astype(float)
             total += x.T @ x
         yield pd.DataFrame({"i": np.repeat(np.arange(width), width), "j": np.tile(np.arange(width), width), "x": total.ravel()})
 
@@ -91,12 +96,29 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
 
 def _matrix(rows: pd.Series, width: int) -> np.ndarray:
     """Rows as one matrix; shorter vectors are filled up with zeros."""
-    out = np.zeros((len(rows), width))
+    out = np.zeros((len(rows), width), np.int64)
     for i, row in enumerate(rows):
         out[i, : len(row)] = row
     return out
 
 
+def _narrow(ints: np.ndarray) -> np.ndarray:
+    """The same numbers in four bytes each, if all of them fit."""
+    return ints.astype(np.int32) if (ints == ints.astype(np.int32)).all() else ints
+
+
+def _wide(packed: bytes, rows: int, width: int) -> np.ndarray:
+    """The int64 matrix behind the bytes of a _narrow one."""
+    kind = np.int32 if len(packed) == 4 * rows * width else np.int64
+    return np.frombuffer(packed, kind).reshape(rows, width).astype(np.int64)
+
+
+def _exact(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products row by row in unbounded integers, cut to what 64 bits hold."""
+    most = np.iinfo(np.int64).max
+    return np.array([max(-most, min(most, sum(map(int.__mul__, a, b)))) for a, b in zip(q.tolist(), c.tolist(), strict=True)], np.int64)
+
+
 def _packed(vectors: DataFrame, block: str, width: int) -> DataFrame:
     """One row per block: ids, components and score floors (null: none yet) as little-endian binary."""
     has_floor = "floor" in vectors.columns
@@ -106,7 +128,7 @@ def _packed(vectors: DataFrame, block: str, width: int) -> DataFrame:
         return pd.DataFrame({
             "at": rows["at"].iloc[:1].to_numpy(),
             "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
-            "ints": [_matrix(rows["ints"], width).astype(np.int32).tobytes()],
+            "ints": [_narrow(_matrix(rows["ints"], width)).tobytes()],
             "floors": [rows["floor"].fillna(-np.inf).to_numpy(float).tobytes()],
         })
 
@@ -118,8 +140,9 @@ def _search(batches: Iterator[pd.DataFrame], k: int, width: int, rotation: np.nd
     for batch in batches:
         for row in batch.itertuples():
             q_ids, c_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.c_ids, np.int64)
-            q = np.frombuffer(row.ints, np.int32).reshape(-1, width).astype(float)
-            c = np.frombuffer(row.c_ints, np.int32).reshape(-1, width).astype(float)
+            q_ints, c_ints = _wide(row.ints, len(q_ids), width), _wide(row.c_ints, len(c_ids), width)
+            q, c = q_ints.astype(float), c_ints.astype(float)
+            q_length, c_length = np.linalg.norm(q, axis=1), np.linalg.norm(c, axis=1)
             floors = np.frombuffer(row.floors)
             q_turned, c_turned = q @ rotation, c @ rotation
             rest_q = np.linalg.norm(q_turned[:, LEADING:], axis=1)
@@ -128,17 +151,20 @@ def _search(batches: Iterator[pd.DataFrame], k: int, width: int, rotation: np.nd
             for at in range(0, len(q), 256):
                 part = slice(at, at + 256)
                 bound = q_turned[part, :LEADING] @ c_turned[:, :LEADING].T + np.outer(rest_q[part], rest_c)
-                bound += 1e-6 * (1 + np.abs(bound))  # rounding must not lose a candidate
+                product = np.outer(q_length[part], c_length)
+                bound += 1e-6 + 1e-9 * product  # rounding must not lose a candidate
                 alive = (bound >= floors[part, None]) & (q_ids[part, None] != c_ids)
                 use = np.flatnonzero(alive.any(axis=0))
-                scores = np.where(alive[:, use], q[part] @ c[use].T, -np.inf)  # sums of integers: exact in doubles
+                alive, large = alive[:, use], product[:, use] >= 2**53
+                scores = np.where(large, 0, q[part] @ c[use].T).astype(np.int64)  # smaller sums of integers are exact in doubles
+                if large.any():
+                    x, y = np.nonzero(large & alive)
+                    scores[x, y] = _exact(q_ints[part][x], c_ints[use][y])
+                scores[~alive] = NO_SCORE
                 for i, s in enumerate(scores):
-                    if len(s) > k:
-                        near = np.flatnonzero(s >= -np.partition(-s, k - 1)[k - 1])
-                    else:
-                        near = np.arange(len(s))
-                    near = near[np.isfinite(s[near])]
+                    near = np.flatnonzero(s >= np.partition(s, -k)[-k]) if len(s) > k else np.arange(len(s))
+                    near = near[s[near] != NO_SCORE]
                     near = near[np.lexsort((c_ids[use][near], -s[near]))][:k]
-                    found.append((np.full(len(near), q_ids[at + i]), c_ids[use][near], s[near].astype(np.int64)))
+                    found.append((np.full(len(near), q_ids[at + i]), c_ids[use][near], s[near]))
             if found:
                 yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)), strict=True)))
