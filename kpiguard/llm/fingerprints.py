@@ -32,12 +32,13 @@ class Print:
         self.ranked = self.windows[self.order]
 
     def hex(self) -> str:
-        """Hash of the whole text, its length in bytes and its smallest distinct window hashes, 16 digits each."""
+        """Both hashes of the whole text, its length in bytes and its smallest distinct window hashes, 16 digits each."""
         few = SKETCH_SIZE
         while len(low := np.unique(self.ranked[:few])) < SKETCH_SIZE and few < len(self.ranked):
             few *= 4  # many repeated windows
-        whole = self.hashes.spans(np.array([0]), np.array([self.n]))
-        return np.concatenate([whole, np.array([self.n], np.uint64), low[:SKETCH_SIZE]]).astype(">u8").tobytes().hex()
+        start, end = np.array([0]), np.array([self.n])
+        whole = [self.hashes.spans(start, end), self.hashes.prime_spans(start, end)]
+        return np.concatenate([*whole, np.array([self.n], np.uint64), low[:SKETCH_SIZE]]).astype(">u8").tobytes().hex()
 
 
 def shared_bytes(a: Print, b: Print, head: int) -> int:

@@ -3,11 +3,16 @@
 A prefix array holds, for every position, the running sum of symbol * BASE**position
 modulo 2**64. The hash of any span is one subtraction and one multiplication by an
 inverse power, so two spans can be compared without looking at their symbols.
+
+Modulo a power of two some long texts collide whatever the base is (the Thue-Morse
+sequence and its opposite, for one). Where long spans are compared, sums modulo the
+prime 2**31 - 1 confirm them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +20,9 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _POWERS = {b: np.ones(1, np.uint64) for b in (BASE, pow(BASE, -1, 2**64))}
 _INVERSE = pow(BASE, -1, 2**64)
+PRIME = 2**31 - 1
+_PRIME_BASE = BASE % PRIME
+_PRIME_POWERS = {b: np.ones(1, np.uint64) for b in (_PRIME_BASE, pow(_PRIME_BASE, -1, PRIME))}
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -33,6 +41,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return p[:n]
 
 
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo PRIME, kept like _powers."""
+    p = _PRIME_POWERS[base]
+    while len(p) < n:
+        p = np.concatenate([p, p * np.uint64(pow(base, len(p), PRIME)) % np.uint64(PRIME)])
+    _PRIME_POWERS[base] = p
+    return p[:n]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -46,8 +63,20 @@ class PrefixHashes:
     def __init__(self, symbols: np.ndarray):
         self.n = len(symbols)
         self._sums = np.zeros(self.n + 1, np.uint64)
+        self._symbols = symbols
         np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * _powers(BASE, self.n), out=self._sums[1:])
 
+    @cached_property
+    def _prime_sums(self) -> np.ndarray:
+        """Sums of terms below PRIME; they stay exact for 2**33 symbols."""
+        terms = (self._symbols.astype(np.uint64) % np.uint64(PRIME) + np.uint64(1)) * _prime_powers(_PRIME_BASE, self.n)
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms % np.uint64(PRIME))])
+
+    def prime_spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the spans [start, end) modulo PRIME."""
+        inverse = _prime_powers(pow(_PRIME_BASE, -1, PRIME), self.n + 1)[start]
+        return (self._prime_sums[end] - self._prime_sums[start]) % np.uint64(PRIME) * inverse % np.uint64(PRIME)
+
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the spans [start, end); equal spans have equal hashes wherever they lie."""
         return mix(self._unmixed(start, end))
@@ -65,12 +94,22 @@ class PrefixHashes:
         """Length of the longest common run that starts at a and at b (in other, if given), by binary search."""
         other = other or self
         a, b = np.broadcast_arrays(np.asarray(a, np.int64), np.asarray(b, np.int64))
-        low, high = np.zeros(a.shape, np.int64), np.minimum(self.n - a, other.n - b)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            same = self._unmixed(a, a + middle) == other._unmixed(b, b + middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
+        most = np.minimum(self.n - a, other.n - b)
+        from_a, from_b = self._sums[a], other._sums[b]
+        by_a, by_b = _powers(_INVERSE, self.n + 1)[a], _powers(_INVERSE, other.n + 1)[b]
+        found = _longest(most, lambda n: (self._sums[a + n] - from_a) * by_a == (other._sums[b + n] - from_b) * by_b)
+        same = lambda n: self.prime_spans(a, a + n) == other.prime_spans(b, b + n)
+        return found if same(found).all() else _longest(found, same)
+
+
+def _longest(most: np.ndarray, same: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The largest lengths up to most for which same holds, by binary search."""
+    low, high = np.zeros(most.shape, np.int64), most
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        equal = same(middle)
+        low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
+    return low
 
 
 def stable_order(bucket: np.ndarray) -> np.ndarray:

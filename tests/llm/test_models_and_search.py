@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from kpiguard.llm.fingerprints import Print
 from kpiguard.llm.hashing import PrefixHashes, word_hashes
 from kpiguard.llm.inner_products import quantised, top_inner_products
 from kpiguard.llm.licenses import find_licenses, fit_licenses
@@ -51,6 +52,31 @@ def test_prefix_hashes_find_common_extensions():
     assert hashes.common_extension([0, 0, 1], [13, 1, 1]).tolist() == [8, 0, 23]
 
 
+def test_long_texts_that_collide_modulo_powers_of_two_are_told_apart():
+    bits = np.array([i.bit_count() & 1 for i in range(2048)], np.uint8)
+    one, other = PrefixHashes(97 + bits), PrefixHashes(98 - bits)
+    assert one.common_extension([0], [0], other).tolist() == [0]
+    assert one.common_extension([0], [1024], other).tolist() == [1024]  # its second half is the first half of the other
+    texts = ["".join(map(chr, x[:1024])) for x in (97 + bits, 98 - bits)]
+    assert Print(texts[0]).hex() != Print(texts[1]).hex()
+
+
+def test_inner_products_of_large_components_are_exact(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(i, [float(x) for x in rng.integers(-9, 9, 6) * 10.0 ** rng.integers(0, 8) + rng.integers(0, 64, 6) / 64]) for i in range(60)]
+    vectors += [(60, [1e8] * 6), (61, [2.0**24 + 1, 1.0, -(2.0**24), 0.0, 0.0, 3.0]), (62, [1e300] * 6)]
+    frame = spark.createDataFrame(vectors, "vec_id long, e array<double>").select("vec_id", quantised(F.col("e"), 64.0).alias("ints"))
+    ints = {i: row for i, row in frame.collect()}
+    assert ints[60] == [6_400_000_000] * 6
+    found = top_inner_products(frame, F.col("vec_id") % 4 == 0, 5, block_rows=16).collect()
+    limit = 2**63 - 1
+    wanted = []
+    for q in range(0, 63, 4):
+        scores = [(-max(-limit, min(limit, sum(a * b for a, b in zip(ints[q], ints[c], strict=True)))), c) for c in ints if c != q]
+        wanted += [(q, rank, c, -score) for rank, (score, c) in enumerate(sorted(scores)[:5], 1)]
+    assert sorted(map(tuple, found)) == wanted
+
+
 def test_poisson_steps_have_the_right_mean():
     for mean in (0.01, 1.0, 7.5, 2000.0):
         assert abs((1 - poisson_steps(mean)).sum() - mean) < 1e-3 * max(1, mean)
