@@ -21,6 +21,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _POWERS = {b: np.ones(1, np.uint64) for b in (BASE, pow(BASE, -1, 2**64))}
 _INVERSE = pow(BASE, -1, 2**64)
 PRIME = 2**31 - 1
+LONG_SPAN = 256  # the shortest texts that collide whatever the symbols are have 1024
 _PRIME_BASE = BASE % PRIME
 _PRIME_POWERS = {b: np.ones(1, np.uint64) for b in (_PRIME_BASE, pow(_PRIME_BASE, -1, PRIME))}
 
@@ -98,6 +99,8 @@ class PrefixHashes:
         from_a, from_b = self._sums[a], other._sums[b]
         by_a, by_b = _powers(_INVERSE, self.n + 1)[a], _powers(_INVERSE, other.n + 1)[b]
         found = _longest(most, lambda n: (self._sums[a + n] - from_a) * by_a == (other._sums[b + n] - from_b) * by_b)
+        if found.max(initial=0) < LONG_SPAN:
+            return found
         same = lambda n: self.prime_spans(a, a + n) == other.prime_spans(b, b + n)
         return found if same(found).all() else _longest(found, same)
 
