@@ -18,6 +18,12 @@ def event(day, hour, event_type, name, object_type, amount):
     return (dt.datetime(2025, 4, day, hour), event_type, name, object_type, "web", amount)
 
 
+def tasks_per_stage(spark, query):
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    return {tracker.getStageInfo(s).numTasks for s in stages}
+
+
 def test_event_stream_keeps_totals_current_across_restarts(spark, tmp_path):
     source, out, ckpt = tmp_path / "events", str(tmp_path / "kpis"), str(tmp_path / "ckpt")
     first = [event(10, 1, "Click", "Ad saved", "ad", 3), event(10, 2, "Click", "Ad saved", "ad", 4),
@@ -43,6 +49,15 @@ def test_event_stream_keeps_totals_current_across_restarts(spark, tmp_path):
     assert views == [("EVENTS_VIEWS", dt.date(2025, 4, 10), None, 7)]
 
 
+def test_event_stream_updates_each_part_of_its_state_in_a_task_of_its_own(spark, tmp_path):
+    spark.createDataFrame([event(10, 1, "Click", "Ad saved", "ad", 3)], EVENTS).write.parquet(str(tmp_path / "events"))
+    schema = spark.createDataFrame([], EVENTS).schema
+    query = start_event_kpi_stream(spark, str(tmp_path / "events"), schema, str(tmp_path / "kpis"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks_per_stage(spark, query)
+    assert len(list((tmp_path / "kpis").glob("*.parquet"))) == 1
+
+
 def test_verdicts_are_revised_by_late_events_and_after_a_restart(spark, tmp_path):
     events = spark.read.parquet(f"{data_dir('sf0.001')}/event_counts.parquet").where("event_date < TIMESTAMP_NTZ'2025-03-01 00:00:00'")
     # The second delivery holds late rows of every day, and one day that was missing as a whole.
