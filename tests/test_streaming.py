@@ -58,6 +58,15 @@ def test_event_stream_updates_each_part_of_its_state_in_a_task_of_its_own(spark,
     assert len(list((tmp_path / "kpis").glob("*.parquet"))) == 1
 
 
+def test_verdict_stream_updates_each_part_of_its_state_in_a_task_of_its_own(spark, tmp_path):
+    spark.createDataFrame([event(10, 1, "Click", "Ad saved", "ad", 3)], EVENTS).write.parquet(str(tmp_path / "events"))
+    schema, day = spark.createDataFrame([], EVENTS).schema, dt.date(2025, 4, 10)
+    args = [str(tmp_path / n) for n in ("kpis", "verdicts", "checkpoint")]
+    query = start_event_verdict_stream(spark, str(tmp_path / "events"), schema, *args, day, day)
+    query.awaitTermination()
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks_per_stage(spark, query)
+
+
 def test_verdicts_are_revised_by_late_events_and_after_a_restart(spark, tmp_path):
     events = spark.read.parquet(f"{data_dir('sf0.001')}/event_counts.parquet").where("event_date < TIMESTAMP_NTZ'2025-03-01 00:00:00'")
     # The second delivery holds late rows of every day, and one day that was missing as a whole.
