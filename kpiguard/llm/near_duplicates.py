@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kpiguard.llm.bounds import broadcast_if_small
 from kpiguard.llm.columns import with_plain_names
-from kpiguard.llm.components import connected_components
+from kpiguard.llm.components import connected_components, smallest_reachable
 from kpiguard.llm.hashing import mix, shingles, stable_order, text_blocks, word_hashes
 
 BAND_RATIO = 3
@@ -31,6 +31,7 @@ BUCKET_TEXT_BYTES = 16 << 20
 FLUSHED_SIGNATURES = 1 << 21
 CHUNK_MEMBERS = 2_000
 SLOT_MEMBERS = 5_000  # members of small groups that are compared in one call
+CHUNK_SHINGLES = 4_000_000  # of the sets that are compared in one call
 COMPARED_BYTES = 1 << 23
 LEADER_ROUNDS = 3
 TOKEN_BYTES = 5
@@ -72,8 +73,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         closest = _possible(pairs, nodes, percent).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
         found = _verified(docs, closest.select("a", "b"), nodes, width, percent)
         links = found if links is None else links.union(found)
-    rest = _open_pairs(groups, connected_components(links), nodes, table, percent)
-    links = links.union(_verified(docs, rest, nodes, width, percent))
+    links = links.union(_open_links(docs, groups, connected_components(links), nodes, table, width, percent))
 
     found = connected_components(links)
     rows = table.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -343,29 +343,48 @@ def _leader_pairs(groups: DataFrame, links: DataFrame | None, seed: int) -> Data
     return rows.groupBy("a", "b").agg(F.sum("times").alias("times"))
 
 
-def _open_pairs(groups: DataFrame, components: DataFrame, nodes: DataFrame, table: DataFrame, percent: int) -> DataFrame:
-    """Pairs of group members in different components that size and parities do not rule out.
+def _open_links(
+    docs: DataFrame, groups: DataFrame, components: DataFrame, nodes: DataFrame, table: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """Links (a, b) that join the components of all group members that are similar enough.
 
-    The coarse parities find the members that have such a partner at all; only theirs are compared by the fine ones.
+    The coarse parities find the members that may have a partner in another component. The fine ones put those that still
+    may into clusters, each node into one. Only within clusters are sets compared, and only links that join components
+    are returned: fewer than members.
     """
     members = groups.select("group_id", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     outlines = nodes.select("node", "n", F.col("outline").alias("profile"))
-    near = _compared(members, outlines, groups.count(), percent, as_pairs=False).distinct().checkpoint()
+    near = _compared(members.withColumn("held", F.lit(0)), outlines, groups.count(), 0, percent).distinct().withColumn("held", F.lit(0)).checkpoint()
     wanted = broadcast_if_small(near.select("node").distinct().checkpoint())
     profiles = table.join(wanted, "node", "left_semi").select("node", "n", "profile").dropDuplicates(["node"])
-    return _compared(near, profiles, near.count(), percent, as_pairs=True).distinct()
+    clusters = connected_components(_compared(near, profiles, near.count(), 0, percent, as_clusters=True))
+    near = (
+        clusters.select(F.col("component").alias("group_id"), "node").join(components, "node", "left")
+        .join(nodes.select("node", F.col("n").alias("held")), "node")
+        .select("group_id", "node", F.coalesce("component", "node").alias("component"), "held").checkpoint()
+    )
+    wanted = broadcast_if_small(near.select("node").distinct().checkpoint())
+    profiles = table.join(wanted, "node", "left_semi").select("node", "n", "profile").dropDuplicates(["node"])
+    sets = _sets_of(docs, nodes.select("node", "text_key").join(wanted, "node"), width).join(wanted, "node", "left_semi")
+    size = near.agg(F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
+    return _compared(near, profiles.join(sets, "node"), *size, percent).distinct().checkpoint()
 
 
-def _compared(members: DataFrame, profiles: DataFrame, n_members: int, percent: int, as_pairs: bool) -> DataFrame:
-    """Compare the members (group_id, node, component) of every group that lie in different components.
+def _compared(members: DataFrame, profiles: DataFrame, n_members: int, n_held: int, percent: int, as_clusters: bool = False) -> DataFrame:
+    """Compare the members (group_id, node, component, held) of every group that lie in different components.
 
-    Returns the possible pairs (a, b), or only the members that are in one. Small groups
-    are compared many in a call; large ones are cut into chunks, with a call for each pair of chunks.
+    Returns the members (group_id, node, component) that are in a possible pair, or as clusters, edges (a, b) that
+    connect what possible pairs connect. If profiles has the sets as tokens, returns links (a, b) that join the
+    components of all similar members instead. Small groups
+    are compared many in a call; large ones are cut into chunks, with a call for each pair of chunks. A call
+    gets a bounded number of members and, on average, of shingles (held, n_held in all).
     """
-    slots = n_members // SLOT_MEMBERS + 1
+    with_sets = "tokens" in profiles.columns
+    slots = max(n_members // SLOT_MEMBERS, n_held // CHUNK_SHINGLES) + 1
     partitions = max(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), slots // 16)
-    mixed = members.groupBy("group_id").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low != high").withColumn("chunks", F.ceil(F.col("members") / CHUNK_MEMBERS).cast("int"))
+    chunks = F.ceil(F.greatest(F.count("*") / CHUNK_MEMBERS, F.sum("held") / CHUNK_SHINGLES)).cast("int")
+    mixed = members.groupBy("group_id").agg(chunks.alias("chunks"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where("low != high")
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     other = F.sequence(F.lit(0), F.col("chunks") - 1)
     slot = F.when(F.col("chunks") == 1, F.pmod("group_id", F.lit(slots))).otherwise(F.col("group_id"))
@@ -373,7 +392,7 @@ def _compared(members: DataFrame, profiles: DataFrame, n_members: int, percent:
         members.join(mixed.select("group_id", "chunks"), "group_id").join(profiles, "node")
         .withColumn("slot", slot).withColumn("chunk", chunk).withColumn("other", F.explode(other))
         .withColumn("i", F.least("chunk", "other")).withColumn("j", F.greatest("chunk", "other"))
-        .select("slot", "i", "j", "group_id", "chunk", "node", "component", "n", "profile")
+        .select("slot", "i", "j", "group_id", "chunk", "node", "component", *profiles.drop("node").columns)
         .repartition(partitions, "slot", "i", "j")
     )
 
@@ -405,15 +424,36 @@ def _compared(members: DataFrame, profiles: DataFrame, n_members: int, percent:
         if waiting:
             judge()
         x, y = np.concatenate(close).T
-        if as_pairs:
-            pairs = np.unique(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])]), axis=0)
-            return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        if with_sets:
+            _, first = np.unique(np.column_stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y])]), axis=0, return_index=True)
+            links = _joining(x[first], y[first], component, table["tokens"].combine_chunks(), percent)
+            return pa.table({"a": node[links[:, 0]], "b": node[links[:, 1]]})
+        if as_clusters:
+            return pa.table(dict(zip("ab", smallest_reachable(node[x], node[y]), strict=True)))
         return table.select(["group_id", "node", "component"]).take(pa.array(np.union1d(x, y)))
 
-    schema = "a long, b long" if as_pairs else "group_id long, node long, component long"
+    schema = "a long, b long" if with_sets or as_clusters else "group_id long, node long, component long"
     return rows.groupBy("slot", "i", "j").applyInArrow(compare, schema)
 
 
+def _joining(x: np.ndarray, y: np.ndarray, component: np.ndarray, tokens: pa.Array, percent: int) -> np.ndarray:
+    """Those of the pairs x, y that are similar enough and join two components which no pair before them has joined."""
+    above: dict[int, int] = {}
+
+    def top(c: int) -> int:
+        while c in above:
+            above[c] = c = above.get(above[c], above[c])
+        return c
+
+    links = []
+    for a, b in zip(x.tolist(), y.tolist(), strict=True):
+        p, q = top(int(component[a])), top(int(component[b]))
+        if p != q and _similar(tokens[a], tokens[b], percent):
+            above[p] = q
+            links.append((a, b))
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, times) that size and coarse parities do not rule out."""
 
@@ -462,12 +502,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch[2], batch[3], strict=True):
-                both = np.concatenate([_unpacked(x.as_buffer()), _unpacked(y.as_buffer())])
-                both.sort()
-                same = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * same >= percent * (len(both) - same))
+            keep = [_similar(x, y, percent) for x, y in zip(batch[2], batch[3], strict=True)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = pairs.checkpoint()
@@ -478,6 +513,14 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
 
 
+def _similar(x: pa.BinaryScalar, y: pa.BinaryScalar, percent: int) -> bool:
+    """Whether 100 * intersection >= percent * union of two packed sets."""
+    both = np.concatenate([_unpacked(x.as_buffer()), _unpacked(y.as_buffer())])
+    both.sort()
+    same = int((both[1:] == both[:-1]).sum())
+    return 100 * same >= percent * (len(both) - same)
+
+
 def _unpacked(tokens: pa.Buffer) -> np.ndarray:
     wide = np.zeros((len(tokens) // TOKEN_BYTES, 8), np.uint8)
     wide[:, :TOKEN_BYTES] = np.frombuffer(tokens, np.uint8).reshape(-1, TOKEN_BYTES)

@@ -9,10 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kpiguard.llm.components import connected_components, smallest_reachable
 from kpiguard.llm.fingerprints import fingerprint_edits
-from kpiguard.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
+from kpiguard.llm.near_duplicates import _joining, keep_one_of_each, near_duplicate_groups
 from kpiguard.llm.packing import WordTokenizer, pack_documents, pack_lengths
 from kpiguard.llm.repeated_spans import remove_repeated_spans
 from kpiguard.llm.sharding import quotas, shard_documents
@@ -68,6 +70,26 @@ def test_near_duplicates_match_comparing_all_pairs(docs):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [*set(group.values()), None]))
 
 
+def test_many_similar_members_give_few_links():
+    rng = np.random.default_rng(3)
+    shared = np.sort(rng.integers(0, 1 << 40, 90, np.uint64))
+    sets = [np.sort(np.r_[shared, rng.integers(0, 1 << 40, 10, np.uint64)]) for _ in range(60)] + [rng.integers(0, 1 << 40, 100, np.uint64)]
+    tokens = pa.array([s.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for s in sets], pa.binary())
+    x, y = np.triu_indices(len(sets), 1)
+    links = _joining(x, y, np.arange(len(sets)) // 2, tokens, 75)
+    assert len(links) == 29  # 30 components of similar sets become one; the last set is like none of them
+    assert set(smallest_reachable(*links.T // 2)[1].tolist()) == {0}
+
+
+@pytest.mark.parametrize("block_edges", [8, 1 << 19])
+def test_components_do_not_depend_on_the_size_of_blocks(spark, block_edges):
+    chain = [(i + 1, i) for i in range(40)]
+    random.Random(1).shuffle(chain)
+    edges = [*chain, (50, 60), (60, 50), (70, 60), (80, 80), (None, 90)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(3), block_edges)
+    assert sorted(map(tuple, found.collect())) == [*((i, 0) for i in range(41)), (50, 50), (60, 50), (70, 50), (80, 80)]
+
+
 def test_repeated_spans_match_counting_all_strings(docs):
     length = 40
     rows = made_up_documents()
