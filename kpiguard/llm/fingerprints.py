@@ -34,13 +34,18 @@ class Print:
     def hex(self) -> str:
         """Both hashes of the whole text, its length in bytes and its smallest distinct window hashes, 16 digits each."""
         few = SKETCH_SIZE
-        while len(low := np.unique(self.ranked[:few])) < SKETCH_SIZE and few < len(self.ranked):
+        while len(low := _distinct(self.ranked[:few])) < SKETCH_SIZE and few < len(self.ranked):
             few *= 4  # many repeated windows
         start, end = np.array([0]), np.array([self.n])
         whole = [self.hashes.spans(start, end), self.hashes.prime_spans(start, end)]
         return np.concatenate([*whole, np.array([self.n], np.uint64), low[:SKETCH_SIZE]]).astype(">u8").tobytes().hex()
 
 
+def _distinct(ranked: np.ndarray) -> np.ndarray:
+    """Sorted values without their repeats."""
+    return ranked[np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)])]
+
+
 def shared_bytes(a: Print, b: Print, head: int) -> int:
     """How many bytes of a lie in runs of at least a window that b holds too, wherever they stand there.
 
@@ -50,14 +55,21 @@ def shared_bytes(a: Print, b: Print, head: int) -> int:
         return 0
     head = head if head >= a.width else 0
     first = max(0, head - a.width + 1)  # earlier windows lie in the common beginning
-    windows = a.windows[first:]
+    order = a.order[a.order >= first] if first else a.order
+    windows = a.windows[order]  # in hash order, which is much faster to look up
     place = np.minimum(np.searchsorted(b.ranked, windows), len(b.ranked) - 1)
-    start = np.flatnonzero(b.ranked[place] == windows)
-    at = b.order[place[start]]
-    new = np.r_[True, (np.diff(start) != 1) | (np.diff(at) != 1)][: len(start)]  # others continue the run before them
-    start, at = start[new] + first, at[new]
+    found = b.ranked[place] == windows
+    if not found.any():
+        return head
+    match = np.full(len(a.windows), -1)
+    match[order[found]] = b.order[place[found]]
+    start = np.flatnonzero(match >= 0)
+    at = match[start]
+    new = np.ones(len(start), bool)
+    new[1:] = (np.diff(start) != 1) | (np.diff(at) != 1)  # others continue the run before them
+    start, at = start[new], at[new]
     end = start + a.hashes.common_extension(start, at, b.hashes)
-    reached = np.maximum.accumulate(np.r_[head, end])[:-1]
+    reached = np.maximum.accumulate(np.concatenate([[head], end]))[:-1]
     return head + int(np.maximum(end - np.maximum(start, reached), 0).sum())
 
 
@@ -65,7 +77,7 @@ def likeness(a: Print, b: Print) -> float:
     """Share of both texts' bytes that lie in common runs of at least a window, 1 for two empty texts."""
     if not a.n + b.n:
         return 1.0
-    head = int(a.hashes.common_extension([0], [0], b.hashes)[0])
+    head = a.hashes.common_beginning(b.hashes)
     return (shared_bytes(a, b, head) + shared_bytes(b, a, head)) / (a.n + b.n)
 
 

@@ -69,9 +69,13 @@ class PrefixHashes:
 
     @cached_property
     def _prime_sums(self) -> np.ndarray:
-        """Sums of terms below PRIME; they stay exact for 2**33 symbols."""
-        terms = (self._symbols.astype(np.uint64) % np.uint64(PRIME) + np.uint64(1)) * _prime_powers(_PRIME_BASE, self.n)
-        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms % np.uint64(PRIME))])
+        """Sums that have the right remainders modulo PRIME: terms below PRIME stay exact for 2**33 symbols, products of bytes for 2**25."""
+        powers = _prime_powers(_PRIME_BASE, self.n)
+        if self._symbols.dtype == np.uint8 and self.n <= 1 << 25:
+            terms = (self._symbols.astype(np.uint64) + np.uint64(1)) * powers
+        else:
+            terms = (self._symbols.astype(np.uint64) % np.uint64(PRIME) + np.uint64(1)) * powers % np.uint64(PRIME)
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
 
     def prime_spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the spans [start, end) modulo PRIME."""
@@ -91,6 +95,15 @@ class PrefixHashes:
             return np.zeros(0, np.uint64)
         return mix((self._sums[width:] - self._sums[:-width]) * _powers(_INVERSE, self.n + 1 - width))
 
+    def common_beginning(self, other: PrefixHashes) -> int:
+        """Length of the longest common run at the start of both, always exact.
+
+        BASE is odd, so the first symbols that differ give different sums.
+        """
+        n = min(self.n, other.n)
+        same = self._sums[1 : n + 1] == other._sums[1 : n + 1]
+        return n if same.all() else int(same.argmin())
+
     def common_extension(self, a: np.ndarray, b: np.ndarray, other: PrefixHashes | None = None) -> np.ndarray:
         """Length of the longest common run that starts at a and at b (in other, if given), by binary search."""
         other = other or self

@@ -61,6 +61,16 @@ def test_long_texts_that_collide_modulo_powers_of_two_are_told_apart():
     assert Print(texts[0]).hex() != Print(texts[1]).hex()
 
 
+def test_common_beginnings_end_at_the_first_difference():
+    text = np.frombuffer(b"abcab" * 300, np.uint8)
+    for at in (0, 1, 700, 1499):
+        changed = text.copy()
+        changed[at] ^= 128
+        assert PrefixHashes(text).common_beginning(PrefixHashes(changed)) == at
+    assert PrefixHashes(text).common_beginning(PrefixHashes(text[:1000])) == 1000
+    assert PrefixHashes(text).common_beginning(PrefixHashes(text[:0])) == 0
+
+
 def test_inner_products_of_large_components_are_exact(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in rng.integers(-9, 9, 6) * 10.0 ** rng.integers(0, 8) + rng.integers(0, 64, 6) / 64]) for i in range(60)]
