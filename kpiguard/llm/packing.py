@@ -9,8 +9,8 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,14 +111,24 @@ def pack_documents(
     pieces = token_pieces(docs, tokenizer_path, end_id, capacity, with_ids)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.monotonically_increasing_id()), F.lit(groups)))
 
-    def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
-        bins = pack_lengths(frame["length"].to_numpy(), capacity)
-        frame = frame.assign(sequence_id=bins + (int(key[0]) << 32)).sort_values("sequence_id", kind="stable")
-        offset = frame.groupby("sequence_id")["length"].cumsum() - frame["length"]
-        return frame.assign(offset=offset).drop(columns="group")
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        return place_pieces(group.drop_columns("group"), capacity, key[0].as_py() << 32)
 
-    return dealt.groupBy("group").applyInPandas(pack, PIECE + ", ids binary" * with_ids + ", sequence_id long, offset long")
+    return dealt.groupBy("group").applyInArrow(pack, PIECE + ", ids binary" * with_ids + ", sequence_id long, offset long")
+
+
+def place_pieces(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    """Add sequence_id (from first_id) and offset to a group of pieces; the ids, by far the most of it, are not copied."""
+    order = pc.sort_indices(pieces, [(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")]).to_numpy()
+    lengths = pieces["length"].to_numpy()[order]
+    bins = pack_lengths(lengths, capacity)
+    by_bin = np.argsort(bins, kind="stable")
+    order, lengths, bins = order[by_bin], lengths[by_bin], bins[by_bin]
+    start = np.cumsum(lengths) - lengths
+    sequence_id, offset = np.empty((2, len(bins)), np.int64)
+    sequence_id[order] = first_id + bins
+    offset[order] = start - start[np.searchsorted(bins, bins)]
+    return pieces.append_column("sequence_id", pa.array(sequence_id)).append_column("offset", pa.array(offset))
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:

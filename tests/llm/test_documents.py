@@ -15,7 +15,7 @@ import pytest
 from kpiguard.llm.components import connected_components, smallest_reachable
 from kpiguard.llm.fingerprints import fingerprint_edits
 from kpiguard.llm.near_duplicates import _joining, keep_one_of_each, near_duplicate_groups
-from kpiguard.llm.packing import WordTokenizer, pack_documents, pack_lengths
+from kpiguard.llm.packing import WordTokenizer, pack_documents, pack_lengths, place_pieces
 from kpiguard.llm.repeated_spans import remove_repeated_spans
 from kpiguard.llm.sharding import quotas, shard_documents
 
@@ -125,6 +125,15 @@ def test_packed_pieces_restore_every_document(docs):
     assert max(places.values()) <= 64 and len(places) <= 1.02 * total / 64 + 1
 
 
+def test_pieces_get_their_places_without_copies_of_their_ids():
+    lengths = [3, 5, 2, 4, 1]
+    pieces = pa.table({"doc_id": [5, 4, None, 2, 1], "piece": [0] * 5, "ids_crc32": [0] * 5, "length": lengths, "ids": [b"1234" * n for n in lengths]})
+    placed = place_pieces(pieces, capacity=8, first_id=100)
+    assert placed["ids"].chunk(0).buffers()[2].address == pieces["ids"].chunk(0).buffers()[2].address
+    taken = Counter((r["sequence_id"], r["offset"] + i) for r in placed.to_pylist() for i in range(r["length"]))
+    assert set(taken) == {(100, i) for i in range(8)} | {(101, i) for i in range(7)} and max(taken.values()) == 1
+
+
 def test_words_are_tokenized_as_whole_texts_are():
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["Don't stop, it's 12.5% (maybe)... ok?!", "Été ÀÉÎ straße, ÄÖ;", "a b\x1fc", "x<|endoftext|>y", "İstanbul é", "日本語 text", "", "''s 's'"]
