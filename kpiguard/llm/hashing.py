@@ -133,7 +133,7 @@ def stable_order(bucket: np.ndarray) -> np.ndarray:
     return np.argsort(bucket.astype(np.uint16 if bucket.max(initial=0) < 1 << 16 else np.int64), kind="stable")
 
 
-def text_blocks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into blocks of whole documents of about size bytes.
 
     Yields (first row, UTF-8 bytes of the block, start of each document and the end

@@ -28,7 +28,7 @@ from kpiguard.llm.hashing import mix, shingles, stable_order, text_blocks, word_
 BAND_RATIO = 3
 SHORT_SET = 26  # bands up to this size use one-deletion neighbourhoods
 BUCKET_TEXT_BYTES = 16 << 20
-FLUSHED_SIGNATURES = 1 << 21
+FLUSHED_SIGNATURES = 1 << 19
 CHUNK_MEMBERS = 2_000
 SLOT_MEMBERS = 5_000  # members of small groups that are compared in one call
 CHUNK_SHINGLES = 4_000_000  # of the sets that are compared in one call

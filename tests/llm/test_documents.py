@@ -6,7 +6,9 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pytest
 
 from kpiguard.llm.components import connected_components, smallest_reachable
 from kpiguard.llm.fingerprints import fingerprint_edits
-from kpiguard.llm.near_duplicates import _joining, keep_one_of_each, near_duplicate_groups
+from kpiguard.llm.near_duplicates import _joining, _signatures, keep_one_of_each, near_duplicate_groups
 from kpiguard.llm.packing import WordTokenizer, pack_documents, pack_lengths, place_pieces
 from kpiguard.llm.repeated_spans import remove_repeated_spans
 from kpiguard.llm.sharding import quotas, shard_documents
@@ -204,3 +206,19 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (near_duplicate_groups, remove_repeated_spans, pack_documents, shard_documents, fingerprint_edits):
         assert run(none).count() == 0, run.__name__
+
+
+def test_workers_hold_little_beside_their_texts():
+    """Workers share an executor's memory, so their working arrays stay small however many texts arrive at once."""
+    rng = np.random.default_rng(11)
+    letters = rng.integers(97, 123, (12_000, 80 * 7), np.uint8)
+    letters[:, 6::7] = 32  # 80 random words a text
+    texts = pa.array([row.tobytes().decode() for row in letters])
+    docs = pa.RecordBatch.from_pydict({"doc_id": np.arange(len(texts)), "text": texts})
+    rarity = SimpleNamespace(value=np.zeros(1 << 20, np.uint16))
+    tracemalloc.start()
+    held = sum(len(counts) for batch in _signatures(5, 75, 4, rarity)(iter([docs])) for counts in batch["counts"].to_pylist()) // 4
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held >= len(texts)
+    assert most < 60 << 20, most >> 20
