@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kpiguard.llm.fingerprints import Print
@@ -13,7 +15,7 @@ from kpiguard.llm.hashing import PrefixHashes, word_hashes
 from kpiguard.llm.inner_products import quantised, top_inner_products
 from kpiguard.llm.licenses import find_licenses, fit_licenses
 from kpiguard.llm.mixing import mix_sources, poisson_steps, source_sizes, tempered_weights
-from kpiguard.llm.toxicity import fit_toxicity, score_toxicity
+from kpiguard.llm.toxicity import _contexts, fit_toxicity, score_toxicity
 from kpiguard.llm.url_rules import judge_urls
 
 
@@ -164,3 +166,17 @@ def test_wrapped_notices_and_further_families_are_found(spark):
     docs = spark.createDataFrame(plain + [(900 + i, f"green house\n\n{t}\n\nriver") for i, (_, t) in enumerate(notices)], "doc_id long, text string")
     found = find_licenses(docs, fit_licenses(docs)).collect()
     assert sorted((r.doc_id, r.family, r.paragraph, r.text) for r in found) == [(900 + i, f, 2, t) for i, (f, t) in enumerate(notices)]
+
+
+def test_toxicity_workers_hold_little_beside_their_texts():
+    """Workers share an executor's memory, so their working arrays stay small however many texts arrive at once."""
+    letters = np.random.default_rng(12).integers(97, 123, (8_000, 80 * 7), np.uint8)
+    letters[:, 6::7] = 32  # 80 random words a text
+    texts = pa.array([row.tobytes().decode() for row in letters])
+    docs = pa.RecordBatch.from_pydict({"text": texts, "toxic": np.zeros(len(texts), np.int32)})
+    tracemalloc.start()
+    found = sum(batch.num_rows for batch in _contexts(iter([docs])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 80 * len(texts)
+    assert most < 40 << 20, most >> 20
