@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiguard.llm.memory import tidy_batches
+
 BLOCK_EDGES = 1 << 19  # edges that one call joins in memory
 
 
@@ -23,7 +25,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     allowed; rows with a null are ignored.
     """
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna()
-    reduce = _block_stars(block_edges)
+    reduce = tidy_batches(_block_stars(block_edges))
     edges = edges.coalesce(edges.sparkSession.sparkContext.defaultParallelism).mapInArrow(reduce, "a long, b long").checkpoint()
     if edges.count() <= block_edges:
         return F.broadcast(edges.coalesce(1).mapInArrow(reduce, "a long, b long").checkpoint().toDF("node", "component"))

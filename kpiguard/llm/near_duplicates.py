@@ -24,6 +24,7 @@ from kpiguard.llm.bounds import broadcast_if_small
 from kpiguard.llm.columns import with_plain_names
 from kpiguard.llm.components import connected_components, smallest_reachable
 from kpiguard.llm.hashing import mix, shingles, stable_order, text_blocks, word_hashes
+from kpiguard.llm.memory import tidy_batches, tidy_group
 
 BAND_RATIO = 3
 SHORT_SET = 26  # bands up to this size use one-deletion neighbourhoods
@@ -59,12 +60,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_TEXT_BYTES + 1
     schema = "doc_id long, text_key long, n long, node long, outline binary, profile binary"
-    table = docs.mapInArrow(_each_block(width, _nodes), schema).checkpoint()
+    table = docs.mapInArrow(tidy_batches(_each_block(width, _nodes)), schema).checkpoint()
     nodes = table.groupBy("node").agg(F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.first("outline").alias("outline")).checkpoint()
     rarity = docs.sparkSession.sparkContext.broadcast(_segment_counts(docs, width, percent))
     groups = (
-        docs.mapInArrow(_signatures(width, percent, buckets, rarity), "bucket int, nodes binary, counts binary, signatures binary")
-        .groupBy("bucket").applyInArrow(_equal_segments, "group_id long, leader long, node long, times long")
+        docs.mapInArrow(tidy_batches(_signatures(width, percent, buckets, rarity)), "bucket int, nodes binary, counts binary, signatures binary")
+        .groupBy("bucket").applyInArrow(tidy_group(_equal_segments), "group_id long, leader long, node long, times long")
         .groupBy("group_id", "leader", "node").agg(F.sum("times").alias("times")).checkpoint()
     )
     links = None
@@ -198,7 +199,7 @@ def _segment_counts(docs: DataFrame, width: int, percent: int) -> np.ndarray:
         return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "block int, counts binary"
-    found = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toPandas().sort_values("block")
+    found = docs.select("text").mapInArrow(tidy_batches(count), schema).groupBy("block").applyInArrow(add, schema).toPandas().sort_values("block")
     total = np.frombuffer(b"".join(map(bytes, found["counts"])), np.int64) if len(found) else np.zeros(1 << COUNT_BITS, np.int64)
     return np.round(8 * np.log2(total + 1)).astype(np.uint16)
 
@@ -433,7 +434,7 @@ def _compared(members: DataFrame, profiles: DataFrame, n_members: int, n_held: i
         return table.select(["group_id", "node", "component"]).take(pa.array(np.union1d(x, y)))
 
     schema = "a long, b long" if with_sets or as_clusters else "group_id long, node long, component long"
-    return rows.groupBy("slot", "i", "j").applyInArrow(compare, schema)
+    return rows.groupBy("slot", "i", "j").applyInArrow(tidy_group(compare), schema)
 
 
 def _joining(x: np.ndarray, y: np.ndarray, component: np.ndarray, tokens: pa.Array, percent: int) -> np.ndarray:
@@ -468,7 +469,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     a = nodes.select(F.col("node").alias("a"), "n", F.col("outline").alias("p"))
     b = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("outline").alias("q"))
     rows = pairs.join(a, "a").join(b, "b").select("a", "b", "times", "n", "m", "p", "q")
-    return rows.mapInArrow(compare, "a long, b long, times long")
+    return rows.mapInArrow(tidy_batches(compare), "a long, b long, times long")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -494,7 +495,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             use = shared.value[place >> 6] >> (place & 63) & 1
             yield from _each_block(width, pick)([batch.filter(pa.array(use.astype(bool)))])
 
-    return docs.mapInArrow(run, "node long, tokens binary").dropDuplicates(["node"])
+    return docs.mapInArrow(tidy_batches(run), "node long, tokens binary").dropDuplicates(["node"])
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -510,7 +511,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     sets = _sets_of(docs, nodes.select("node", "text_key").join(ends, "node"), width)  # both joins read one shuffle
     a = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     b = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(tidy_batches(compare), "a long, b long").checkpoint()
 
 
 def _similar(x: pa.BinaryScalar, y: pa.BinaryScalar, percent: int) -> bool:

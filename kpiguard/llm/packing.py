@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiguard.llm.memory import tidy_batches
+
 # Letters, digits and signs up to U+024F without separators U+001C-U+001F, U+0085 and U+00A0 and without U+0130:
 # here lower() and split() do what the tokenizer's own normaliser and splitter do.
 PLAIN = re.compile("[\t-\r -~¡-įı-ɏ]*")
@@ -60,9 +62,6 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-_LOADED: dict[str, WordTokenizer] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
     """Tokenize documents, end each with end_id and cut those longer than capacity.
 
@@ -71,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _LOADED.get(tokenizer_path) or _LOADED.setdefault(tokenizer_path, WordTokenizer(tokenizer_path))
+        tokenizer = WordTokenizer(tokenizer_path)  # with the words it keeps it goes when the task ends
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -87,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types[: 5 + with_ids], strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=names[: 5 + with_ids])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE + ", ids binary" * with_ids)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy_batches(cut), PIECE + ", ids binary" * with_ids)
 
 
 def pack_documents(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kpiguard.llm.columns import with_plain_names
 from kpiguard.llm.hashing import PrefixHashes, stable_order
+from kpiguard.llm.memory import tidy_batches, tidy_group
 
 SAMPLE_BUCKET_BYTES = 100 << 20
 STRING_BUCKET_BYTES = 10 << 20  # a bucket takes about ten times as much memory
@@ -90,7 +91,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, as_text: bool = Fa
 
     types = ["long"] * 3 + ["string" if as_text else "binary"]
     schema = docs.select(*names, *[F.lit(None).cast(t).alias(c) for c, t in zip(ADDED, types, strict=True)]).schema
-    return rows.mapInArrow(cut, schema).toDF(*original, *ADDED)
+    return rows.mapInArrow(tidy_batches(cut), schema).toDF(*original, *ADDED)
 
 
 def _with(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
@@ -225,9 +226,9 @@ def _repeated(texts: DataFrame, hashes_of, buckets: int) -> DataFrame:
         return pa.table({"owner": owner[new], "found": pa.ListArray.from_arrays(pa.array(np.r_[new, len(owner)], pa.int32()), found)})
 
     return (
-        texts.mapInArrow(emit, PACKED)
-        .groupBy("bucket").applyInArrow(match, "part long, bucket int, answers array<struct<owner: long, bits: binary>>")
-        .groupBy("part").applyInArrow(gather, "owner long, found array<struct<bucket: int, bits: binary>>")
+        texts.mapInArrow(tidy_batches(emit), PACKED)
+        .groupBy("bucket").applyInArrow(tidy_group(match), "part long, bucket int, answers array<struct<owner: long, bits: binary>>")
+        .groupBy("part").applyInArrow(tidy_group(gather), "owner long, found array<struct<bucket: int, bits: binary>>")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiguard.llm.hashing import PUNCTUATION, mix, text_blocks, word_hashes
+from kpiguard.llm.memory import tidy_batches
 
 DISCOUNT = 2.0  # a word seen in one or two contexts says nothing about a class
 EXPRESSION_WORDS = 3
@@ -81,7 +82,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2, most_lab
     )
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("fold", fold("doc_id"))
     calibrating = (held_out + 1) % 4
-    contexts = known.where(F.col("fold") != calibrating).select("text", F.col("toxic").cast("int")).mapInArrow(_contexts, "word long, before int, toxic int")
+    contexts = known.where(F.col("fold") != calibrating).select("text", F.col("toxic").cast("int")).mapInArrow(tidy_batches(_contexts), "word long, before int, toxic int")
     counts = contexts.distinct().groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")).checkpoint()
     sums = counts.agg(*(F.coalesce(F.sum(n), F.lit(0)) for c in ("toxic", "ordinary") for n in (F.col(c), F.least(c, F.lit(DISCOUNT))))).first()
     telling = counts.where(F.greatest("toxic", "ordinary") > DISCOUNT).toArrow()
@@ -90,7 +91,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2, most_lab
     words = words[order]
 
     spread = docs.sparkSession.sparkContext.broadcast(words)
-    shared = docs.select("text").mapInArrow(lambda it: _document_counts(it, spread.value), "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    shared = docs.select("text").mapInArrow(tidy_batches(lambda it: _document_counts(it, spread.value)), "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     backoff = np.zeros(len(words) + 1)
     backoff[shared["place"].to_numpy()] = shared["n"].to_numpy()
     backoff /= max(1.0, backoff.sum())
@@ -103,7 +104,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2, most_lab
     model = ToxicityModel(words, (logs[0] - logs[1]).astype(np.float32), np.zeros(4))
 
     seen = known.where(F.col("fold") == calibrating).select("text", F.col("toxic").cast("int"))
-    rows = seen.mapInArrow(lambda it: _features(it, model), "a double, b double, c double, toxic int").toPandas()
+    rows = seen.mapInArrow(tidy_batches(lambda it: _features(it, model)), "a double, b double, c double, toxic int").toPandas()
     return ToxicityModel(words, model.ratios, _logistic(rows[["a", "b", "c"]].to_numpy(float), rows["toxic"].to_numpy(float)))
 
 
@@ -125,7 +126,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             column = pa.array(np.concatenate(found) if found else [], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "score"])
 
-    return docs.mapInArrow(score, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(tidy_batches(score), docs.withColumn("score", F.lit(0.0)).schema)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
