@@ -22,10 +22,19 @@ def give_back() -> None:
 
 
 def tidy_batches(work: Callable) -> Callable:
-    """A function for mapInArrow that gives back memory at the end of its task."""
+    """A function for mapInArrow that gives back memory at the end of its task.
+
+    Whoever reads the results holds on to one until the next one comes, so an empty one follows the last.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
+        schema = None
+        for found in work(batches):
+            schema = found.schema
+            yield found
+            del found
+        if schema is not None:
+            yield pa.RecordBatch.from_pylist([], schema=schema)
         give_back()
 
     return run

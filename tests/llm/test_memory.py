@@ -27,7 +27,19 @@ def test_freed_memory_goes_back_to_the_system():
 
     batch = pa.RecordBatch.from_pydict({"n": [1]})
     before = resident_mb()
-    assert list(tidy_batches(lambda batches: map(work, batches))(iter([batch]))) == [batch]
+    assert [b for b in tidy_batches(lambda batches: map(work, batches))(iter([batch])) if b.num_rows] == [batch]
     assert resident_mb() < before + 30
     assert tidy_group(work)(batch) == batch
     assert resident_mb() < before + 30
+
+
+def test_the_last_result_is_gone_when_a_task_ends():
+    def work(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": np.ones(12_000_000)})
+
+    before, rows = resident_mb(), 0
+    for batch in tidy_batches(work)(iter([None, None])):
+        rows += batch.num_rows
+    assert rows == 24_000_000 and batch.num_rows == 0
+    assert resident_mb() < before + 30
