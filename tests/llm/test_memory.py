@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from kpiguard.llm.memory import tidy_batches, tidy_group
+from kpiguard.llm.memory import give_back, tidy_batches, tidy_group
 
 
 def resident_mb() -> int:
@@ -26,6 +26,7 @@ def test_freed_memory_goes_back_to_the_system():
         return data if arrays else None
 
     batch = pa.RecordBatch.from_pydict({"n": [1]})
+    give_back()  # what earlier work has freed would be used again
     before = resident_mb()
     assert [b for b in tidy_batches(lambda batches: map(work, batches))(iter([batch])) if b.num_rows] == [batch]
     assert resident_mb() < before + 30
@@ -38,6 +39,7 @@ def test_the_last_result_is_gone_when_a_task_ends():
         for _ in batches:
             yield pa.RecordBatch.from_pydict({"n": np.ones(12_000_000)})
 
+    give_back()
     before, rows = resident_mb(), 0
     for batch in tidy_batches(work)(iter([None, None])):
         rows += batch.num_rows
